@@ -1,0 +1,119 @@
+"""Small file operations on any Hadoop file system, and scratch space in the shared folder."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import SparkSession
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly inside a folder; none if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().toString() for status in system.listStatus(location)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that appears complete or not at all. False if the path is taken."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not system.exists(location) and system.rename(draft, location)
+
+
+class FreshFolder:
+    """A folder under a newly drawn name. It is the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now and remove it when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, which the cluster names in spark.checkpoint.dir."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lobbycard-"))
+    return context.getCheckpointDir()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    with _run_folders_lock:
+        shared = shared_folder(spark)
+        if shared not in _run_folders:
+            folder = FreshFolder(spark, shared, "lobbycard")
+            folder.remove_at_exit()
+            _run_folders[shared] = folder.path
+        return _run_folders[shared]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
+    """A place in the shared folder that lasts until the application or the current step ends."""
+    return FreshFolder(spark, _step_folder.get() or _run_folder(spark), label)
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space taken inside the block, so that long runs do not pile it up."""
+    folder = scratch_folder(spark, "step")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
