@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_day_first_date
+from lobbycard.functions.text import fold_address
 from lobbycard.model import (
     DEFAULT_LOAD_DATE,
     DIMENSION,
@@ -16,8 +17,9 @@ from lobbycard.model import (
 )
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
 from lobbycard.operators.measured import Measured, stash
-from lobbycard.operators.merge import propagate
+from lobbycard.operators.merge import CORRECTED, propagate
 from lobbycard.operators.rows import greatest_per_key, stack
+from lobbycard.plans.audits import customer_addresses
 from lobbycard.plans.catalogue import read_films, usable_films
 from lobbycard.plans.fetch_log import logged_films
 from lobbycard.plans.warehouse import open_store, write_changes
@@ -109,3 +111,36 @@ def repair_swapped_dates(
     repaired = propagate(dimension, dates, "film_name", "date_filmed")
     store.publish({DIMENSION: write_changes(store, DIMENSION, repaired, load_date)})
     return swapped.frame
+
+
+def scrub_leaked_emails(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    load_date: date = DEFAULT_LOAD_DATE,
+) -> DataFrame:
+    """Blank each warehouse ``sales_rep`` and ``promo_code`` that is a customer's email address.
+
+    The extract never reads the email column, but tills put addresses into these too. Only digests
+    of them reach scratch space. Earlier releases still hold them until the owner removes those.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    stored = store.read(WAREHOUSE)
+    free_texts = ("sales_rep", "promo_code")
+    values = stored.select(F.explode(F.array(*free_texts)).alias("value")).dropna().distinct()
+    leaked = values.withColumn("address", fold_address("value")).join(
+        customer_addresses(spark, data_dir), "address", "semi"
+    )
+    digests = stash(leaked.select(F.sha2("value", 256).alias("digest"), F.lit(True).alias("leaked")))
+
+    rows = stored.withColumn(CORRECTED, F.lit(False))
+    for column in free_texts:
+        digest = F.sha2(column, 256).alias("digest")
+        rows = lookup(
+            rows.select("*", digest), digests, ["digest"], "left", keys_like=stored.select(digest)
+        )
+        clean = F.isnull("leaked")
+        scrubbed = {column: F.when(clean, F.col(column)), CORRECTED: F.col(CORRECTED) | ~clean}
+        rows = rows.withColumns(scrubbed).drop("digest", "leaked")
+    store.publish({WAREHOUSE: write_changes(store, WAREHOUSE, rows, load_date)})
+    return store.read(WAREHOUSE)
