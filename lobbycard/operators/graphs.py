@@ -1,7 +1,9 @@
 """Walking chains and finding components, in a number of passes logarithmic in the graph's size."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> Measured:
     the links jump, so even one chain through the whole graph is shared among all tasks.
     """
     jumps = stash(links.select("node", "target").dropna())
-    reached = starts.select(F.col("node").alias("start"), "node", F.lit(0).cast("long").alias("hop"))
+    reached = starts.selectExpr("node AS start", "node", "0L AS hop")
     span = 1
     while True:
         # Here ``reached`` holds all hops below ``span``, and ``jumps`` leads ``span`` hops on.
@@ -70,8 +72,8 @@ def walk_chains(starts: DataFrame, links: DataFrame) -> Measured:
 def _pick_leaders(edges: Measured, seed: int) -> Measured:
     """Point each node at a nearby one, moving downhill in an order that ``seed`` shuffles."""
 
-    def height(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(str(seed)), column).alias("height"), F.col(column).alias("at"))
+    def height(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("height"), F.col(node).alias("at"))
 
     ends = edges.frame.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(height("a"), height("b")).alias("low")
@@ -83,16 +85,44 @@ def _pick_leaders(edges: Measured, seed: int) -> Measured:
     return stash(leaders.select("node", "target"))
 
 
-def connected_components(edges: DataFrame) -> Measured:
+def _finish(remainder: DataFrame) -> Measured:
+    """Point each node of a small remainder of edges at its component's root, by union-find."""
+
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        kind = None
+        for batch in batches:
+            kind = batch["a"].type
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                low, high = sorted((root(a), root(b)))
+                parent[high] = low
+        if nodes := list(parent):
+            columns = [pa.array(nodes, kind), pa.array(map(root, nodes), kind)]
+            yield pa.record_batch(columns, ["node", "target"])
+
+    return stash(remainder.coalesce(1).mapInArrow(roots, remainder.toDF("node", "target").schema))
+
+
+def connected_components(edges: DataFrame, finish_below: int = 100_000) -> DataFrame:
     """Give each ``node`` of the undirected ``edges`` (a, b) a ``component``: one of its members.
 
     Each pass merges every node into a nearby leader and keeps only the edges between different
     leaders. A pseudo-random choice of leaders removes a constant share of the nodes whatever the
     graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    The last ten or so passes would be all overhead. So once a pass leaves a counted remainder of
+    fewer than ``finish_below`` edges, a single step joins up that remainder.
     """
     remaining = stash(edges.select("a", "b"))
     passes: list[Measured] = []
-    while remaining.rows or not passes:
+    while not passes or remaining.rows >= max(finish_below, 1):
         leaders = _pick_leaders(remaining, seed=len(passes))
         passes.append(leaders)
         moved = _follow(_follow(remaining.frame, leaders, "a", "a"), leaders, "b", "b")
@@ -102,10 +132,10 @@ def connected_components(edges: DataFrame) -> Measured:
         )
 
     # Resolving the last, smallest pass first touches each pass's nodes only once.
-    final = passes.pop()
+    final = _finish(remaining.frame) if remaining.rows else passes.pop()
     for leaders in reversed(passes):
         resolved = _follow(leaders.frame, final, "target", "_final")
         final = leaders.derive(
             resolved.select("node", F.coalesce("_final", "target").alias("target")), growth=2
         )
-    return final.reshape(final.frame.withColumnRenamed("target", "component"))
+    return final.frame.withColumnRenamed("target", "component")

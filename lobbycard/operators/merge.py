@@ -1,6 +1,6 @@
 """Inserts and updates as functions from the old table to the new one.
 
-Every function returns the whole new table, with a flag for each kind of change that it can make.
+Each returns its rows with a flag for each kind of change that it can make.
 Nothing is deleted. A value counts as changed only if the old and the new one are both non-null
 and unequal, so a gap on either side never triggers an update.
 """
@@ -73,12 +73,9 @@ def latest_attributes(rows: DataFrame, owner: str, attribute: str) -> DataFrame:
     return rows.groupBy(owner).agg(F.max(attribute).alias(attribute))
 
 
-def insert_absent(target: DataFrame, rows: DataFrame, rules: MergeRules) -> DataFrame:
-    """Append the rows whose key the target certainly lacks. They do not block each other."""
-    absent = not_in(rows, target, rules.key, rules.nullable)
-    return stack(
-        target.withColumn(INSERTED, F.lit(False)), absent.withColumn(INSERTED, F.lit(True))
-    )
+def absent_rows(target: DataFrame, rows: DataFrame, rules: MergeRules) -> DataFrame:
+    """The rows to append because the target certainly lacks their key. None blocks another."""
+    return not_in(rows, target, rules.key, rules.nullable).withColumn(INSERTED, F.lit(True))
 
 
 def propagate(target: DataFrame, attributes: Measured, owner: str, attribute: str) -> DataFrame:
@@ -105,7 +102,7 @@ def overwrite_on_version(target: DataFrame, batch: Measured, rules: MergeRules)
 
 
 def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
-    """``insert_absent``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
+    """``absent_rows``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
 
     One full join on the key does both the inserts and the overwrites, so the target is shuffled
     by key once, or not at all if the batch can be broadcast. Besides the three flags, each row has
@@ -133,6 +130,14 @@ def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     return merged.select(*target.columns, *CHANGES, "previous")
 
 
+def merge_into_empty(batch: Measured, rules: MergeRules) -> DataFrame:
+    """``merge`` for a target that is known to have no rows, which spares the join on the key."""
+    owner, attribute = rules.owner, rules.attribute
+    attributes = batch.derive(latest_attributes(batch.frame, owner, attribute))
+    rows = lookup(batch.frame.drop(attribute), attributes, [owner])
+    return rows.withColumns({flag: F.lit(flag == INSERTED) for flag in CHANGES})
+
+
 def _incoming(batch: DataFrame, rules: MergeRules) -> DataFrame:
     return batch.select(*rules.key, F.struct(*rules.order).alias("_incoming"))
 

@@ -5,11 +5,14 @@ order instead. Each range is numbered on its own and then shifted by what the ea
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lobbycard.model import INT, LONG, schema_of
 from lobbycard.operators.measured import stash
+from lobbycard.sources.tables import literal_table
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -20,14 +23,12 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position, from 1, in an order over the whole frame."""
     ranged = _in_ranges(rows, order)
-    up_to_here = Window.orderBy("_range")
-    shifts = (
-        ranged.groupBy("_range")
-        .count()
-        .select("_range", (F.sum("count").over(up_to_here) - F.col("count")).alias("_shift"))
-    )
+    # One count per shuffle partition.
+    counts = dict(sorted(ranged.groupBy("_range").count().collect()))
+    before = zip(counts, accumulate(counts.values(), initial=0))
+    shifts = literal_table(rows.sparkSession, list(before), schema_of(_range=INT, _shift=LONG))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.withColumn(name, position).join(shifts, "_range")
+    numbered = ranged.withColumn(name, position).join(F.broadcast(shifts), "_range")
     return numbered.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 

@@ -1,6 +1,7 @@
 """The catalogue of ships and films as flat tables, and the jobs that describe it."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 
 
+class Crawl(NamedTuple):
+    """The raw responses (url, status, body) of one crawl, at most one per URL."""
+
+    pages: DataFrame
+    films: DataFrame
+
+
+def read_crawl(spark: SparkSession, data_dir: str) -> Crawl:
+    """The current crawl of a data folder."""
+    return Crawl(*(read_table(spark, data_dir, name) for name in ("ship_pages", "film_docs")))
+
+
 @dataclass(frozen=True)
 class Catalogue:
     """One crawl, decoded once and stashed: pages and films, usable or not, one row per URL."""
@@ -31,16 +44,14 @@ class Catalogue:
     films: Written
 
     @classmethod
-    def decode(cls, page_responses: DataFrame, film_responses: DataFrame) -> "Catalogue":
+    def decode(cls, crawl: Crawl) -> "Catalogue":
         """The catalogue that raw responses describe."""
-        return cls(*stash_all(decode_pages(page_responses), decode_films(film_responses)))
+        return cls(*stash_all(decode_pages(crawl.pages), decode_films(crawl.films)))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
-        """The current crawl of a data folder."""
-        return cls.decode(
-            read_table(spark, data_dir, "ship_pages"), read_table(spark, data_dir, "film_docs")
-        )
+        """The catalogue of a data folder's current crawl."""
+        return cls.decode(read_crawl(spark, data_dir))
 
     def ship_films(self) -> DataFrame:
         """Each named ship, as ``poster_content``, once per usable film that it is listed in.
@@ -147,7 +158,7 @@ def film_franchises(spark: SparkSession, data_dir: str) -> DataFrame:
     sold = poster_row_counts(read_sales(spark, data_dir))
     sold = sold.select(node("S", "poster_content").alias("node"), "sale_rows")
     film_url = F.when(F.col("node").startswith("F"), F.substr("node", F.lit(2)))
-    nodes = connected_components(edges).frame.join(sold, "node", "left")
+    nodes = connected_components(edges).join(sold, "node", "left")
     members = stash(nodes.select("component", film_url.alias("film_url"), "sale_rows"))
     franchises = members.frame.groupBy("component").agg(
         F.min("film_url").alias("franchise"),

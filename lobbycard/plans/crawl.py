@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lobbycard.model import TEXT, schema_of
 from lobbycard.operators.graphs import walk_chains
 from lobbycard.operators.joins import lookup
-from lobbycard.operators.measured import Measured, stash
+from lobbycard.operators.measured import Measured, Written, stash
 from lobbycard.operators.rows import stack
-from lobbycard.plans.catalogue import Catalogue, read_pages, ship_links
+from lobbycard.plans.catalogue import Crawl, read_crawl, read_pages, ship_links
 from lobbycard.session import together
 from lobbycard.sources.responses import decode_films, decode_pages, is_first_page, is_usable
 from lobbycard.sources.store import Store
@@ -45,6 +45,12 @@ def _with_following_pages(urls: DataFrame, count: int) -> DataFrame:
     return stack(urls, ahead.select(F.concat("series", F.col("page").cast("string")).alias("url")))
 
 
+def _not_fetched(urls: DataFrame, waves: Sequence[Written]) -> DataFrame:
+    if not waves:
+        return urls
+    return urls.distinct().join(stack(*(wave.frame for wave in waves)), "url", "anti")
+
+
 def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     """The response of every page that the next links lead to from the ``url`` of ``first_pages``.
 
@@ -52,37 +58,33 @@ def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     therefore also guesses the following page numbers, ever further ahead. No URL is requested
     twice, and guessed pages that no link turns out to reach are left out.
     """
-    owed = starts = stash(first_pages.select("url").dropna().distinct())
-    waves: list[DataFrame] = []
-    while owed.rows or not waves:
+    owed = starts = first_pages.select("url").dropna().distinct()
+    waves: list[Written] = []
+    while not waves or waves[-1].metrics["links"]:
         look_ahead = min(_LOOK_AHEAD_GROWTH ** (len(waves) + 1), _MOST_LOOK_AHEAD)
-        wanted = _with_following_pages(owed.frame, look_ahead)
-        if waves:
-            wanted = wanted.join(stack(*waves), "url", "anti")
+        wanted = _not_fetched(_with_following_pages(_not_fetched(owed, waves), look_ahead), waves)
         answers = decode_pages(service.fetch(wanted).withColumn("raw_body", F.col("body")))
-        waves.append(stash(answers.select("url", "status", "raw_body", "next_url")).frame)
-        linked = waves[-1].select(F.col("next_url").alias("url")).dropna().distinct()
-        owed = stash(linked.join(stack(*waves), "url", "anti"))
-    fetched = stack(*waves)
-    reached = _walk(starts.frame, fetched).frame.select(F.col("node").alias("url")).distinct()
+        waves.append(stash(answers.drop("ships"), links=F.count("next_url")))
+        owed = waves[-1].frame.select(F.col("next_url").alias("url")).dropna()
+    fetched = stack(*(wave.frame for wave in waves))
+    reached = _walk(starts, fetched).frame.select(F.col("node").alias("url")).distinct()
     return fetched.join(reached, "url").select("url", "status", F.col("raw_body").alias("body"))
 
 
 def crawl_catalogue(
     store: Store, service: Service, first_pages: DataFrame, sales: DataFrame
-) -> Catalogue:
+) -> Crawl:
     """Fetch all pages and the films of the sold ships, and publish the responses as one crawl."""
     sold_names = sales.select(F.col("poster_content").alias("ship_name")).distinct()
-    page_responses, sold = together(
+    pages, sold = together(
         store.spark,
         lambda: store.write(crawl_pages(service, first_pages), PAGE_RESPONSES),
         lambda: stash(sold_names),
     )
-    pages = stash(decode_pages(page_responses.frame))
-    links = ship_links(pages.frame).select("ship_name", F.col("film_url").alias("url"))
-    film_responses = service.fetch(lookup(links, sold, ["ship_name"], "semi"))
-    store.publish({PAGE_RESPONSES: page_responses, FILM_RESPONSES: film_responses})
-    return Catalogue(pages, stash(decode_films(store.read(FILM_RESPONSES))))
+    links = ship_links(decode_pages(pages.frame)).selectExpr("ship_name", "film_url AS url")
+    films = service.fetch(lookup(links, sold, ["ship_name"], "semi"))
+    store.publish({PAGE_RESPONSES: pages, FILM_RESPONSES: films})
+    return Crawl(store.read(PAGE_RESPONSES), store.read(FILM_RESPONSES))
 
 
 def crawl_live_catalogue(
@@ -96,14 +98,13 @@ def crawl_live_catalogue(
     if start_urls:
         service, first_pages = WebService(), url_table(spark, start_urls)
     else:
-        saved_pages = read_table(spark, data_dir, "ship_pages")
-        service = RecordedService(stack(saved_pages, read_table(spark, data_dir, "film_docs")))
-        first_pages = saved_pages.where(is_first_page())
+        saved = read_crawl(spark, data_dir)
+        service, first_pages = RecordedService(stack(*saved)), saved.pages.where(is_first_page())
     sales = read_table(spark, data_dir, "poster_sales", "poster_content")
-    catalogue = crawl_catalogue(Store(spark, store_dir), service, first_pages, sales)
+    crawl = crawl_catalogue(Store(spark, store_dir), service, first_pages, sales)
     return stack(
-        catalogue.pages.frame.withColumn("kind", F.lit("page")),
-        catalogue.films.frame.withColumn("kind", F.lit("film")),
+        decode_pages(crawl.pages).withColumn("kind", F.lit("page")),
+        decode_films(crawl.films).withColumn("kind", F.lit("film")),
     ).select("url", "kind", "status", is_usable().alias("usable"), "problem")
 
 

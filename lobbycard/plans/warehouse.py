@@ -23,7 +23,14 @@ from lobbycard.model import (
 )
 from lobbycard.operators.constraints import key_violations
 from lobbycard.operators.measured import Measured, Written
-from lobbycard.operators.merge import CHANGES, MergeRules, merge, stamp, upsert_attributes
+from lobbycard.operators.merge import (
+    CHANGES,
+    MergeRules,
+    merge,
+    merge_into_empty,
+    stamp,
+    upsert_attributes,
+)
 from lobbycard.operators.rows import conform
 from lobbycard.session import together
 from lobbycard.sources import files
@@ -109,7 +116,10 @@ def write_changes(store: Store, table: str, changed: DataFrame, load_date: date)
 def write_merged(store: Store, batch: Measured, load_date: date) -> Written:
     """Write, without publishing it, the store's warehouse with a reduced batch merged in."""
     with files.scratch_step(store.spark):
-        merged = merge(store.read(WAREHOUSE), batch, WAREHOUSE_RULES)
+        if store.folders(WAREHOUSE):
+            merged = merge(store.read(WAREHOUSE), batch, WAREHOUSE_RULES)
+        else:
+            merged = merge_into_empty(batch, WAREHOUSE_RULES).withColumn("load_date", F.lit(None))
         return write_changes(store, WAREHOUSE, merged, load_date)
 
 

@@ -36,7 +36,8 @@ class RecordedService:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """See ``Service.fetch``."""
-        answers = self.responses.select(RESPONSE_SCHEMA.names)
+        # Bodies compress so well that their file size would tempt Spark to broadcast them.
+        answers = self.responses.select(RESPONSE_SCHEMA.names).hint("merge")
         return _distinct_urls(urls).join(answers, "url", "left")
 
 
