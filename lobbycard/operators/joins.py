@@ -38,6 +38,10 @@ def lookup(
     ``keys_like`` can name a cheaper frame whose keys are distributed alike.
     """
     keys = list(keys)
+    # Equal values of different types hash differently, which would lose matches only at scale.
+    fact_types, side_types = dict(facts.dtypes), dict(side.frame.dtypes)
+    if any(fact_types[key] != side_types[key] for key in keys):
+        raise TypeError(f"the key columns {keys} must have the same types on both sides")
     if not side.broadcastable:
         hot = _hot_keys(facts if keys_like is None else keys_like, keys)
         return _shuffled_join(facts, side, keys, how, hot)
@@ -91,8 +95,6 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
 def _shuffled_join(
     facts: DataFrame, side: Measured, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    if facts.select(keys).dtypes != side.frame.select(keys).dtypes:
-        raise TypeError(f"the key columns {keys} must have the same types on both sides")
     # The hash leads the join key, so the sorts compare one number instead of long strings.
     left = facts.withColumn("_hash", F.xxhash64(*keys))
     right = side.frame.withColumn("_hash", F.xxhash64(*keys))

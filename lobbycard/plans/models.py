@@ -6,14 +6,15 @@ from functools import partial
 from itertools import zip_longest
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from lobbycard.model import LONG, TEXT, UNKNOWN_BIRTH_YEAR, schema_of
+from lobbycard.operators.clustering import refine_clusters
 from lobbycard.operators.measured import stash
+from lobbycard.operators.ordering import number_rows
 from lobbycard.operators.regression import least_squares
 from lobbycard.operators.rows import stack
 from lobbycard.plans.audiences import customer_films, read_profiles, with_known_birth
@@ -28,11 +29,6 @@ _TERMS = ("birth_year", "household_size", "income")
 _FIT_SCHEMA = schema_of(term=TEXT, coefficient=DoubleType(), customers=LONG, r_squared=DoubleType())
 # Segments are hashed into this many indicator features, however many of them there are.
 _SEGMENT_FEATURES = 16
-# K-means runs side by side from each seed of a group. The next group is tried only if all of them
-# leave a cluster empty.
-_SEED_GROUPS = ((1, 2), (3, 4, 5, 6), (7, 8, 9, 10))
-# K-means stops once no centre moves by more than this share of the points' spread.
-_SETTLED_SHARE = 0.001
 
 
 def mean_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,48 +104,15 @@ def predict_era_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.frame.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
-def _fit_clusters(points: DataFrame, count: int, tolerance: float) -> KMeansModel:
-    """The best of several k-means runs over distinct weighted points that uses all clusters."""
-
-    def attempt(seed: int) -> tuple[int, float, int, KMeansModel]:
-        learner = KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=tolerance)
-        # Starting from distinct points means that no cluster starts empty.
-        model = learner.setInitMode("random").fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return count - used, model.summary.trainingCost, seed, model
-
-    attempts = []
-    for seeds in _SEED_GROUPS:
-        attempts += together(points.sparkSession, *(partial(attempt, seed) for seed in seeds))
-        unused, _, _, model = min(attempts)
-        if not unused:
-            break
-    return model
-
-
 def cluster_buyers_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers into five audiences by birth year and ``mean_year``, with k-means.
 
-    ``distance`` is how far a customer lies from the mean of their audience, in years.
+    It starts from five equal groups by ``mean_year`` and can only improve on them. ``distance`` is
+    how far a customer lies from the mean of their audience, in years.
     """
-    axes = ("birth_year", "mean_year")
     profiles = with_known_birth(read_profiles(spark, data_dir, "birth_year"))
-    spread = F.sqrt(F.var_pop("birth_year") + F.var_pop("mean_year"))
-    customers = stash(profiles.join(mean_years(spark, data_dir), "cust_id"), spread=spread)
-    points = stash(customers.frame.groupBy(*axes).count())
-    if points.rows < 2:
-        assigned = customers.frame.withColumn("prediction", F.lit(0))
-    else:
-        features = array_to_vector(F.array(*axes))
-        model = _fit_clusters(
-            points.frame.withColumn("features", features),
-            count=min(points.rows, AUDIENCES),
-            tolerance=_SETTLED_SHARE * customers.metrics["spread"],
-        )
-        assigned = model.transform(customers.frame.withColumn("features", features))
-    means = (F.avg(axis).alias(f"mean_{axis}") for axis in axes)
-    one_per_audience = F.broadcast(assigned.groupBy("prediction").agg(*means))
-    distance = F.hypot(*(F.col(axis) - F.col(f"mean_{axis}") for axis in axes))
-    return assigned.join(one_per_audience, "prediction").select(
-        "cust_id", *axes, F.col("prediction").alias("cluster_id"), distance.alias("distance")
-    )
+    customers = profiles.join(mean_years(spark, data_dir), "cust_id")
+    ranked = stash(number_rows(customers, ["mean_year", "cust_id"], "position"))
+    equal_groups = F.expr(f"int((position - 1) * {AUDIENCES} DIV {max(ranked.rows, 1)})")
+    clustered = refine_clusters(ranked.frame, ("birth_year", "mean_year"), equal_groups, AUDIENCES)
+    return clustered.drop("position")

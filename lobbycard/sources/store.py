@@ -71,7 +71,12 @@ class Store:
 
     def write(self, rows: DataFrame, label: str, **metrics: Column) -> Written:
         """Write rows to a new folder. No reader sees them until they are published."""
-        return write_measured(rows, self._new_folder(label).path, **metrics)
+        folder = self._new_folder(label)
+        written = write_measured(rows, folder.path, **metrics)
+        if written.rows:
+            return written
+        folder.remove()
+        return replace(written, frame=literal_table(self.spark, [], written.frame.schema))
 
     def write_all(self, tables: Mapping[str, DataFrame | Written]) -> dict[str, Written]:
         """Write those of the frames that are not written yet, side by side."""
@@ -95,9 +100,11 @@ class Store:
         changes = self.write_all({**(tables or {}), **append})
         after = {name: table for name, table in self._state["tables"].items() if name not in drop}
         for name, rows in changes.items():
+            schema = rows.frame.schema.jsonValue()
             kept = self.folders(name) if name in append else []
-            added = [rows.path] if rows.rows else []
-            after[name] = {"schema": rows.frame.schema.jsonValue(), "folders": kept + added}
+            if kept and schema != self._state["tables"][name]["schema"]:
+                raise ValueError(f"the rows to append do not have the columns of {name}")
+            after[name] = {"schema": schema, "folders": kept + ([rows.path] if rows.rows else [])}
         self._advance(after, {**self._state["marks"], **(marks or {})})
 
     @contextmanager
