@@ -53,10 +53,11 @@ def is_faulty(constraints: Sequence[Constraint]) -> Column:
 
 def split_faulty(rows: DataFrame, constraints: Sequence[Constraint]) -> tuple[DataFrame, DataFrame]:
     """The sound rows, and the others with a list of their ``faults`` (column_name, rule)."""
-    checked = F.array(
-        *(F.struct(F.lit(c.column).alias("column_name"), c.fault.alias("rule")) for c in constraints)
+    checked = (
+        F.struct(F.lit(constraint.column).alias("column_name"), constraint.fault.alias("rule"))
+        for constraint in constraints
     )
-    faults = F.filter(checked, lambda fault: fault["rule"].isNotNull())
+    faults = F.filter(F.array(*checked), lambda fault: fault["rule"].isNotNull())
     faulty = is_faulty(constraints)
     return rows.where(~faulty), rows.where(faulty).withColumn("faults", faults)
 

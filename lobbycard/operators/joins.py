@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbycard.model import INT, LONG, schema_of
 from lobbycard.operators.measured import Measured
+from lobbycard.operators.rows import stack
 from lobbycard.operators.sketches import heavy_hitters
 from lobbycard.sources.tables import literal_table
 
@@ -27,7 +28,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts``, in which any key may be hot, to a measured side.
+    """Join ``facts``, in which any key may be hot, to a measured side with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``full``, ``semi`` or ``anti``, and the rows are those of the
     plain join. A side within the broadcast limit is broadcast, and the facts are not shuffled.
@@ -48,9 +49,34 @@ def lookup(
     if how != "full":
         return facts.join(F.broadcast(side.frame), keys, how)
     # Spark cannot broadcast in a full join, but it can in each of its two halves.
-    return facts.join(F.broadcast(side.frame), keys, "left").unionByName(
-        unmatched(side, facts, keys), allowMissingColumns=True
-    )
+    return stack(facts.join(F.broadcast(side.frame), keys, "left"), unmatched(side, facts, keys))
+
+
+def fan_out(
+    facts: DataFrame,
+    side: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A many-to-many ``inner``, ``left`` or ``full`` lookup, in which the side may be skewed too.
+
+    The side's rows for a crowded key are dealt into pieces, and that key's facts meet each piece.
+    """
+    keys = list(keys)
+    crowded = None if side.broadcastable else _hot_keys(side.frame, keys)
+    if crowded is None:
+        return lookup(facts, side, keys, how, keys_like=keys_like)
+    pieces = side.reshape(_spread(_hashed(side.frame, keys), crowded, "_piece").drop("_hash"))
+    repeated = _repeat(_hashed(facts, keys), crowded, "_piece").drop("_hash", "_salts")
+    parts = [lookup(repeated, pieces, [*keys, "_piece"]).drop("_piece")]
+    if how != "inner":
+        side_keys = side.derive(side.frame.select(keys).distinct())
+        parts.append(lookup(facts, side_keys, keys, "anti", keys_like=keys_like))
+    if how == "full":
+        parts.append(lookup(side.frame, side.derive(shared_keys(facts, side, keys)), keys, "anti"))
+    return stack(*parts)
 
 
 def shared_keys(facts: DataFrame, side: Measured, keys: Sequence[str]) -> DataFrame:
@@ -92,31 +118,38 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     return F.broadcast(literal_table(spark, salts, _HOT_KEYS)) if salts else None
 
 
+def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(*keys))
+
+
+def _spread(hashed: DataFrame, hot: DataFrame, name: str) -> DataFrame:
+    """Give each row one of its key's salts, in the column ``name``."""
+    # A retried task gives each row the same salt again, and the partition number still parts
+    # rows that are exact copies.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashed.columns), F.coalesce("_salts", F.lit(1)))
+    return hashed.join(hot, "_hash", "left").withColumn(name, salt).drop("_salts")
+
+
+def _repeat(hashed: DataFrame, hot: DataFrame, name: str) -> DataFrame:
+    """Give each row once per salt of its key. ``_salts`` is null unless the key is hot."""
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return hashed.join(hot, "_hash", "left").withColumn(name, F.explode(salts))
+
+
 def _shuffled_join(
     facts: DataFrame, side: Measured, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
     # The hash leads the join key, so the sorts compare one number instead of long strings.
-    left = facts.withColumn("_hash", F.xxhash64(*keys))
-    right = side.frame.withColumn("_hash", F.xxhash64(*keys))
+    left, right = _hashed(facts, keys), _hashed(side.frame, keys)
     if hot is None:
         return left.join(right.hint("merge"), ["_hash", *keys], how).drop("_hash")
 
-    # A retried task gives each row the same salt again, and the partition number still parts
-    # rows that are exact copies.
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
-    spread = left.join(hot, "_hash", "left").withColumn("_salt", salt).drop("_salts")
-    repeated = right.join(hot, "_hash", "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = spread.withColumn("_fact", F.lit(True)).join(
-        repeated.hint("merge"), ["_hash", "_salt", *keys], how
-    )
+    spread = _spread(left, hot, "_salt").withColumn("_fact", F.lit(True))
+    joined = spread.join(_repeat(right, hot, "_salt").hint("merge"), ["_hash", "_salt", *keys], how)
     if how == "full":
         # A repeated row can miss under one salt and match under another, so whether it has no
         # fact at all is decided apart from the salted join.
         hot_side = side.reshape(right.join(hot, "_hash", "semi"))
         alone = unmatched(hot_side, left.join(hot, "_hash", "semi"), keys)
-        joined = joined.where(F.col("_fact") | F.col("_salts").isNull())
-        joined = joined.unionByName(alone, allowMissingColumns=True)
+        joined = stack(joined.where(F.col("_fact") | F.col("_salts").isNull()), alone)
     return joined.drop("_hash", "_salt", "_salts", "_fact")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
-from lobbycard.operators.measured import Measured
+from lobbycard.operators.measured import Measured, stash
 from lobbycard.operators.rows import greatest_per_key, stack
 from lobbycard.operators.wildcards import not_in, wildcard_matches
 from lobbycard.session import together
@@ -80,7 +80,8 @@ def absent_rows(target: DataFrame, rows: DataFrame, rules: MergeRules) -> DataFr
 
 def propagate(target: DataFrame, attributes: Measured, owner: str, attribute: str) -> DataFrame:
     """Correct the attribute on every row of each owner that ``attributes`` has one row for."""
-    paired = lookup(target, _offered(attributes, owner, attribute), [owner], "left")
+    offered = _disputed(attributes, target.dropna(subset=[attribute]), owner, attribute)
+    paired = lookup(target, offered, [owner], "left")
     return _take_attribute(paired, attribute, F.lit(False)).select(*target.columns, CORRECTED)
 
 
@@ -109,9 +110,10 @@ def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     a struct ``previous`` with the values that it had before.
     """
     owner, attribute = rules.owner, rules.attribute
-    attributes, blocked = together(
+    values = stack(target.select(owner, attribute).dropna(), batch.frame.select(owner, attribute))
+    offered, blocked = together(
         target.sparkSession,
-        partial(batch.derive, latest_attributes(batch.frame, owner, attribute)),
+        partial(_corrections, batch, values, rules),
         partial(wildcard_matches, batch, target, rules.key, rules.nullable),
     )
     # Blocked keys join in as stand-ins for stored rows, so the batch finds their places taken.
@@ -119,36 +121,58 @@ def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     taken = stack(stored, pack_key(blocked.withColumn("_stored", F.lit(False)), rules.key))
     incoming = batch.reshape(pack_key(_incoming(batch.frame, rules), rules.key))
     paired = unpack_key(lookup(taken, incoming, ["_key"], "full", keys_like=stored))
-    paired = paired.where(~F.col("_stored").eqNullSafe(False)).withColumns(
-        {INSERTED: F.col("_stored").isNull(), "previous": F.struct(attribute, *rules.order)}
+
+    is_new = F.isnull("_stored")
+    paired = paired.where(is_new | F.col("_stored")).withColumns(
+        {
+            INSERTED: is_new,
+            "previous": F.struct(attribute, *rules.order),
+            attribute: F.when(is_new, F.col("_incoming")[attribute]).otherwise(F.col(attribute)),
+        }
     )
     owners = stack(target.select(owner), batch.frame.select(owner))
-    offered = _offered(attributes, owner, attribute)
     paired = lookup(paired, offered, [owner], "left", keys_like=owners)
-    merged = _take_version(paired, rules, F.col(INSERTED))
-    merged = _take_attribute(merged, attribute, F.col(INSERTED))
+    merged = _take_attribute(_take_version(paired, rules, is_new), attribute, is_new)
     return merged.select(*target.columns, *CHANGES, "previous")
 
 
 def merge_into_empty(batch: Measured, rules: MergeRules) -> DataFrame:
     """``merge`` for a target that is known to have no rows, which spares the join on the key."""
-    owner, attribute = rules.owner, rules.attribute
-    attributes = batch.derive(latest_attributes(batch.frame, owner, attribute))
-    rows = lookup(batch.frame.drop(attribute), attributes, [owner])
-    return rows.withColumns({flag: F.lit(flag == INSERTED) for flag in CHANGES})
+    paired = lookup(batch.frame, _corrections(batch, batch.frame, rules), [rules.owner], "left")
+    rows = _take_attribute(paired, rules.attribute, F.lit(True)).drop("_offered")
+    return rows.withColumns({INSERTED: F.lit(True), OVERWRITTEN: F.lit(False)})
 
 
 def _incoming(batch: DataFrame, rules: MergeRules) -> DataFrame:
-    return batch.select(*rules.key, F.struct(*rules.order).alias("_incoming"))
+    return batch.select(*rules.key, F.struct(*rules.order, rules.attribute).alias("_incoming"))
 
 
 def _offered(attributes: Measured, owner: str, attribute: str) -> Measured:
     return attributes.reshape(attributes.frame.select(owner, F.col(attribute).alias("_offered")))
 
 
+def _disputed(attributes: Measured, rows: DataFrame, owner: str, attribute: str) -> Measured:
+    """The offered values, narrowed, if they are too many to broadcast, to those that a row lacks.
+
+    Corrections are rare, so what is left can usually be broadcast. One pass over two columns then
+    saves shuffling whole rows by owner.
+    """
+    offered = _offered(attributes, owner, attribute)
+    if offered.broadcastable:
+        return offered
+    held = rows.select(owner, attribute).distinct().join(offered.frame.dropna(), owner)
+    lacking = held.where(~F.col(attribute).eqNullSafe(F.col("_offered")))
+    return stash(lacking.drop(attribute).distinct())
+
+
+def _corrections(batch: Measured, rows: DataFrame, rules: MergeRules) -> Measured:
+    attributes = batch.derive(latest_attributes(batch.frame, rules.owner, rules.attribute))
+    return _disputed(attributes, rows, rules.owner, rules.attribute)
+
+
 def _take_attribute(paired: DataFrame, attribute: str, is_new: Column) -> DataFrame:
-    corrected = differs(F.col(attribute), F.col("_offered"))
-    value = F.when(corrected | is_new, F.col("_offered")).otherwise(F.col(attribute))
+    corrected = differs(F.col(attribute), F.col("_offered")) & ~is_new
+    value = F.coalesce(F.when(corrected | is_new, F.col("_offered")), attribute)
     return paired.withColumns({CORRECTED: corrected, attribute: value})
 
 

@@ -47,7 +47,15 @@ class _Gaps:
         """Each wanted key with every ``_mark`` that would match it by way of a null."""
         blanked = F.col("_blanked")
         covering = self.blankings(wanted).where(blanked.bitwiseAND(self.own) == self.own)
-        return covering.select(*self._keys, self.mark(self.own, blanked))
+        return covering.select(*self._keys, blanked, self.mark(self.own, blanked))
+
+
+def _in_use(blankings: DataFrame, marks: Measured, their_blanking: Column) -> DataFrame:
+    """Before a shuffle, leave out the ways of blanking that none of the marks can meet."""
+    if marks.broadcastable:
+        return blankings
+    one_per_set = marks.frame.select("_mark.*").select(their_blanking.alias("_blanked")).distinct()
+    return blankings.join(F.broadcast(one_per_set), "_blanked", "semi")
 
 
 def wildcard_matches(
@@ -62,16 +70,13 @@ def wildcard_matches(
     open_probes = wanted.derive(
         gaps.probes(wanted.frame.where(gaps.own > 0)).select("_mark"), growth=gaps.sets // 2
     )
-    blankings = gaps.blankings(held)
-    if not open_probes.broadcastable:
-        # The marks are about to be shuffled, so spare the sets of gaps that no wanted key has.
-        in_use = open_probes.frame.select(F.col("_mark._gaps").alias("_blanked")).distinct()
-        blankings = blankings.join(F.broadcast(in_use), "_blanked", "semi")
+    blankings = _in_use(gaps.blankings(held), open_probes, F.col("_gaps"))
     marks = blankings.select(gaps.mark(F.col("_blanked"), F.col("_blanked")))
     for_open_keys = shared_keys(marks, open_probes, ["_mark"])
     for_complete_keys = held.where(gaps.own > 0).select(gaps.mark(F.lit(0), F.lit(0))).distinct()
     found = stash(for_open_keys.unionByName(for_complete_keys))
-    return lookup(gaps.probes(wanted.frame), found, ["_mark"], "semi").select(*keys)
+    probes = _in_use(gaps.probes(wanted.frame), found, gaps.own)
+    return lookup(probes, found, ["_mark"], "semi").select(*keys)
 
 
 def not_in(

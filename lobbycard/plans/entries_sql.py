@@ -5,7 +5,8 @@ from lobbycard.plans.shared_sql import day_of, overwide
 
 def _number_rule(column: str, pattern: str, kind: str) -> str:
     return f"""CASE WHEN NOT regexp_full_match({column}, '{pattern}') THEN 'bad_number'
-        WHEN {column} IS NOT NULL AND try_cast({column} AS {kind}) IS NULL THEN 'out_of_range' END"""
+        WHEN {column} IS NOT NULL AND try_cast({column} AS {kind}) IS NULL THEN 'out_of_range'
+        END"""
 
 
 _FAULTS = f"""

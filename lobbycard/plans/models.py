@@ -16,7 +16,6 @@ from lobbycard.operators.clustering import refine_clusters
 from lobbycard.operators.measured import stash
 from lobbycard.operators.ordering import number_rows
 from lobbycard.operators.regression import least_squares
-from lobbycard.operators.rows import stack
 from lobbycard.plans.audiences import customer_films, read_profiles, with_known_birth
 from lobbycard.session import together
 from lobbycard.sources.tables import literal_table

@@ -68,7 +68,7 @@ def retitle_warehouse_films(
     warehouse = store.read(WAREHOUSE)
     logged = usable_films(logged_films(spark, data_dir))
     renames = stash(former_titles(logged, stash(read_films(spark, data_dir))))
-    new_names = renames.reshape(renames.frame.select(F.col("new_name").alias("film_name")))
+    new_names = renames.derive(renames.frame.selectExpr("new_name AS film_name").distinct())
     taken = lookup(warehouse.select(*WAREHOUSE_KEY), new_names, ["film_name"], "semi")
     taken = stash(pack_key(taken.distinct(), WAREHOUSE_KEY))
 
@@ -131,7 +131,7 @@ def scrub_leaked_emails(
     leaked = values.withColumn("address", fold_address("value")).join(
         customer_addresses(spark, data_dir), "address", "semi"
     )
-    digests = stash(leaked.select(F.sha2("value", 256).alias("digest"), F.lit(True).alias("leaked")))
+    digests = stash(leaked.selectExpr("sha2(value, 256) AS digest", "true AS leaked"))
 
     rows = stored.withColumn(CORRECTED, F.lit(False))
     for column in free_texts:

@@ -8,10 +8,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbycard.operators.measured import Written
+from lobbycard.operators.measured import Written, stash
 from lobbycard.session import using_settings
 from lobbycard.sources.files import scratch_step
 from lobbycard.sources.store import Store
@@ -63,6 +63,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("_first") == F.col("_last")).select(stream.columns)
 
 
+def evaluated_once(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Stash rows of a stateful micro-batch and read them back in an ordinary session.
+
+    Further steps then do not run the stateful operator again, and they get adaptive execution,
+    which the stream's own session switches off.
+    """
+    return spark.read.schema(rows.schema).parquet(stash(rows).path)
+
+
 def run_stream(store: Store, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
     """Hand each waiting micro-batch to ``handle`` and publish its changes with the batch's number.
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from tests.support import film, film_url, page, page_url, response, ship
 
-SHIPS = ["Heron", "heron", "Heron ", "Zoë", "Zoë", "🚀" * 18, "", "Gull", "Idle", "Wren"]
+SHIPS = ["Heron", "heron", "Heron ", "Zo\u00eb", "Zoe\u0308", "🚀" * 18, "", "Gull", "Idle", "Wren"]
 POSTERS = [*SHIPS, *["Heron"] * 6, None, "Moon", "Herons", "Gul", "  WREN ", "Heran", "Tern!"]
 TITLES = ["Tide", "Tide", "Tide", "tide", "Salt", "Old Salt", "Ｚ", "😀", "", "T" * 200 + "  "]
 CUSTOMERS = [None, -7, 0, 2**63 - 1, *[1] * 5, *range(2, 12)]
@@ -27,9 +27,10 @@ BROKEN_BODIES = ["", "[]", "null", "<html>", "{}", '{"title": "Ti', "{'next': nu
 
 
 def _ship_pages():
+    no_list, null_list = {"name": "Tern"}, {"name": "Auk", "films": None}
     return [
-        page(1, 3, ship("Heron", 1, 2, 2, 3), ship("heron", 4), ship(None, 1, 20), {"name": "Tern"}),
-        page(3, 4, ship("Heron", 5), ship("Zoë", 5, 6), ship("Idle"), {"name": "Auk", "films": None}),
+        page(1, 3, ship("Heron", 1, 2, 2, 3), ship("heron", 4), ship(None, 1, 20), no_list),
+        page(3, 4, ship("Heron", 5), ship("Zo\u00eb", 5, 6), ship("Idle"), null_list),
         page(4, None),
         response(page_url(5), {"error": "gone"}, 404),
         page(1, 2, ship("🚀" * 18, 7), ship("", 8), ship("Unsold", 9, 21, 22, 23, 24), series=2),
@@ -113,6 +114,12 @@ def awkward_tables(seed):
         return draw.sample(rows, len(rows))
 
     sale = {"price": PRICES, "sales_rep": REPS, "promo_code": PROMOS, "cust_id": CUSTOMERS}
+    at_source = {
+        "poster_content": POSTERS,
+        "quantity": [None, 1],
+        "email": EMAILS,
+        "sale_date": DAYS,
+    }
     stored = {
         **sale,
         "date_filmed": RELEASES,
@@ -135,9 +142,7 @@ def awkward_tables(seed):
         "film_docs": _film_docs(),
         "fetch_log": with_copies(_fetch_log(draw)),
         "sale_entries": with_copies(_sale_entries(draw)),
-        "poster_sales": with_copies(
-            drawn(300, poster_content=POSTERS, quantity=[None, 1], email=EMAILS, sale_date=DAYS, **sale)
-        ),
+        "poster_sales": with_copies(drawn(300, **at_source, **sale)),
         "film_sales": with_copies(drawn(160, film_name=TITLES, **stored)),
         "staged_sales": with_copies(
             drawn(220, **staged)

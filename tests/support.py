@@ -103,7 +103,8 @@ def film_url(number):
 
 
 def response(url, body, status=200):
-    return {"url": url, "status": status, "body": body if isinstance(body, str) else json.dumps(body)}
+    text = body if isinstance(body, str) else json.dumps(body)
+    return {"url": url, "status": status, "body": text}
 
 
 def ship(name, *films):

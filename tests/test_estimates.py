@@ -23,7 +23,8 @@ def test_audiences_are_within_five_percent(spark, folder):
     audiences = defaultdict(set)
     for row in read_dicts(folder, "film_sales"):
         if None not in (row["cust_id"], row["date_filmed"], row["source_timestamp"]):
-            decade, month = row["date_filmed"].year // 10 * 10, row["source_timestamp"].replace(day=1)
+            decade = row["date_filmed"].year // 10 * 10
+            month = row["source_timestamp"].replace(day=1)
             for group in product([decade, None], [month, None]):
                 audiences[group].add(row["cust_id"])
     estimates = rows_of(approx_audience_by_era(spark, folder))
@@ -41,8 +42,8 @@ def test_quantiles_are_paid_prices_within_one_percent_of_the_rank(spark, folder)
     assert [row[:2] for row in estimates] == sorted((name, len(paid[name])) for name in paid)
     for name, count, *quantiles in estimates:
         for rank, price in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = max(math.floor((rank - 0.01) * count), 1), math.ceil((rank + 0.01) * count)
-            assert price in sorted(paid[name])[first - 1 : last]
+            first, last = math.floor((rank - 0.01) * count), math.ceil((rank + 0.01) * count)
+            assert price in sorted(paid[name])[max(first, 1) - 1 : last]
 
 
 def test_a_huge_price_keeps_its_cents(spark, tmp_path):

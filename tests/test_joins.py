@@ -4,7 +4,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from lobbycard.operators.joins import lookup
+from lobbycard.operators.joins import fan_out, lookup
 from lobbycard.operators.measured import BROADCAST_SETTING, measure, stash
 from lobbycard.operators.wildcards import not_in
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, session_with
@@ -33,6 +33,24 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, hot_fact):
     assert max(sizes) < 48_000 / 6
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_fan_out_gives_the_rows_of_the_plain_join(either_spark, how):
+    fact_keys = ["both"] * 20 + ["side", "side", "plain", "lonely", None]
+    side_keys = ["both"] * 9 + ["side"] * 9 + ["spare"] * 9 + [None] * 9 + ["plain"]
+    facts = frame(either_spark, "fact int, key string", enumerate(fact_keys))
+    side = frame(either_spark, "detail int, key string", enumerate(side_keys))
+    assert_same_rows(fan_out(facts, measure(side), ["key"], how), facts.join(side, "key", how))
+
+
+def test_a_key_that_is_crowded_on_the_side_is_spread_too(spark):
+    session = session_with(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "16"})
+    side = session.range(48_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = fan_out(session.range(48_000).toDF("key"), measure(side), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 48_000
+    assert max(sizes) < 48_000 / 6
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     session = session_with(spark, {BROADCAST_SETTING: "5000"})
     facts = session.range(10)

@@ -78,9 +78,10 @@ def test_email_and_quantity_are_never_read(spark, shop):
     folder = shop()
     # Reading either column as its declared type would fail.
     part = f"{folder}/poster_sales.parquet/part-0.parquet"
-    sales = pq.read_table(part).drop_columns(["email", "quantity"])
-    unreadable = pa.array([[1.5]])
-    pq.write_table(sales.append_column("email", unreadable).append_column("quantity", unreadable), part)
+    sales = pq.read_table(part)
+    for column in ("email", "quantity"):
+        sales = sales.drop_columns(column).append_column(column, pa.array([[1.5]]))
+    pq.write_table(sales, part)
     assert_holds(loads.first_warehouse_load(spark, folder, load_date=LOADED), stored())
 
 
@@ -94,10 +95,14 @@ CHANGES = {
         {"poster_sales": [{**SALE, "sale_date": EARLIER, "promo_code": None}]},
         stored(source_timestamp=EARLIER, promo_code=None, load_date=TODAY),
     ),
-    "same or missing version is ignored, and a guest is blocked": (
+    "change under the same version is ignored, and a guest is blocked": (
         {"poster_sales": [{**SALE, **odd} for odd in ({"price": 9}, {"cust_id": None})]},
         stored(),
     ),
+    "missing version and missing release date change nothing": (
+        {"poster_sales": [{**SALE, "sale_date": None}], "film_sales": stored(date_filmed=None)},
+        stored(date_filmed=None),
+    ),
     "stored guest blocks every customer": (
         {"film_sales": stored(cust_id=None)},
         stored(cust_id=None),
@@ -159,7 +164,8 @@ def test_refused_load_names_its_problem_and_changes_nothing(spark, shop, root, c
 
 def test_lenient_refusal_is_logged_and_returns_the_old_table(spark, shop, caplog):
     before = stored()[:1]
-    assert_holds(loads.load_film_dimension(spark, shop(film_docs=FILMS[1:], film_dim=before)), before)
+    folder = shop(film_docs=FILMS[1:], film_dim=before)
+    assert_holds(loads.load_film_dimension(spark, folder), before)
     assert "load refused: 1 problem" in caplog.text
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from lobbycard.model import QUARANTINE, SALE_ORDER, WAREHOUSE, WAREHOUSE_KEY, WAREHOUSE_SCHEMA
 from lobbycard.operators.measured import stash
 from lobbycard.operators.merge import (
+    CHANGES,
     absent_rows,
     latest_attributes,
     merge,
@@ -105,8 +106,10 @@ ROWS = st.lists(
 def test_merge_equals_merging_by_hand(spark, warehouse, rows):
     batch = stash(reduce_batch(frame(spark, WAREHOUSE_SCHEMA, as_tuples(rows)), WAREHOUSE_RULES))
     merged = merge(frame(spark, WAREHOUSE_SCHEMA, as_tuples(warehouse)), batch, WAREHOUSE_RULES)
-    stamped = stamp(merged, "load_date", TODAY).select(WAREHOUSE_SCHEMA.names)
-    assert_same_rows(stamped, as_tuples(merge_by_hand(warehouse, rows, TODAY)[0]))
+    stamped = stamp(merged, "load_date", TODAY).collect()
+    expected, changes = merge_by_hand(warehouse, rows, TODAY)
+    assert_same_rows(as_tuples(stamped), as_tuples(expected))
+    assert tuple(sum(row[flag] for row in stamped) for flag in CHANGES) == changes
 
 
 def test_insert_then_correct_then_overwrite_equals_one_merge(spark, awkward_dir):

@@ -13,7 +13,8 @@ def split_by_date(folder):
     """Each customer's training posters in the order first bought, and the later pairs."""
     dated = f"SELECT source_timestamp, cust_id, poster_content FROM ({SHIP_SALES_SQL})"
     first_bought, later = defaultdict(dict), set()
-    for day, customer, poster in (row for row in rows_of(run_sql(folder, dated)) if None not in row):
+    sales = [sale for sale in rows_of(run_sql(folder, dated)) if None not in sale]
+    for day, customer, poster in sales:
         if day < recommend.TRAINING_ENDS:
             first_bought[customer].setdefault(poster, day)
         else:

@@ -12,7 +12,7 @@ from lobbycard.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
 
 
-def test_every_entry_is_admitted_or_quarantined_once_without_its_email(spark, awkward_dir, tmp_path):
+def test_each_entry_is_admitted_or_quarantined_once_without_email(spark, awkward_dir, tmp_path):
     admitted = entries.admit_sale_entries(spark, awkward_dir, str(tmp_path))
     quarantined = Store(spark, str(tmp_path)).read(QUARANTINE)
     assert "email" not in admitted.columns + quarantined.columns
