@@ -11,25 +11,42 @@ from urllib.parse import urljoin
 
 from lobbycard.errors import LoadRefused
 from lobbycard.jobs import JOBS
+from lobbycard.model import DIMENSION, WAREHOUSE
 from lobbycard.plans.crawl import url_table
-from lobbycard.plans.loads import load_from_live_systems
+from lobbycard.plans.live import LiveSystems, import_table, load_live_dimension, load_live_sales
 from lobbycard.session import build_session
 from lobbycard.sources.jdbc import Database
 from lobbycard.sources.store import Store
 from lobbycard.sources.web import WebService
+from lobbycard.streaming.runner import Pace
 
 REFUSED = 3
 
 # Credentials come from the environment, so that they show in no process list.
 _CREDENTIALS = {"user": "LOBBYCARD_DB_USER", "password": "LOBBYCARD_DB_PASSWORD"}
 # The options of ``run`` that only some jobs take, by the job's parameter.
-_JOB_OPTIONS = {"store_dir": "--store", "load_date": "--load-date", "start_urls": "--start-url"}
+_JOB_OPTIONS = {
+    "store_dir": "--store",
+    "load_date": "--load-date",
+    "start_urls": "--start-url",
+    "pace": "--every",
+}
+_LIVE_LOADS = {WAREHOUSE: load_live_sales, DIMENSION: load_live_dimension}
 
 
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def _store(arguments: argparse.Namespace) -> Store:
+    return Store(build_session(), arguments.store_dir)
+
+
+def _database(arguments: argparse.Namespace) -> Database:
+    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return Database(arguments.jdbc_url, properties, arguments.connections)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
@@ -39,8 +56,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
-    for name in given.keys() - accepted:
-        raise SystemExit(f"{arguments.job} does not take {_JOB_OPTIONS[name]}")
+    if unknown := [_JOB_OPTIONS[name] for name in given if name not in accepted]:
+        raise SystemExit(f"{arguments.job} does not take {' or '.join(unknown)}")
     options = {"load_date": _today(), "strict": True, **given}
     options = {name: value for name, value in options.items() if name in accepted}
     result = job(build_session(), arguments.data_dir, **options)
@@ -51,34 +68,50 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _load_live(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    store = _store(arguments)
     # Links are followed only within the sites that the crawl starts from.
-    sites = tuple({urljoin(url, "/") for url in arguments.start_urls})
-    load_from_live_systems(
-        Store(spark, arguments.store_dir),
-        Database(arguments.jdbc_url, properties, arguments.connections),
-        arguments.table,
-        WebService(allowed=sites),
-        url_table(spark, arguments.start_urls),
-        arguments.load_date or _today(),
+    service = WebService(allowed=tuple({urljoin(url, "/") for url in arguments.start_urls}))
+    first_pages = url_table(store.spark, arguments.start_urls)
+    systems = LiveSystems(
+        _database(arguments), arguments.table, service, first_pages, arguments.date_column
     )
+    _LIVE_LOADS[arguments.name](store, systems, arguments.load_date or _today())
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    store, database = _store(arguments), _database(arguments)
+    import_table(store, arguments.name, database, arguments.table, arguments.date_column)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    _database(arguments).replace(arguments.table, _store(arguments).read(arguments.name))
 
 
 def _list_unused(arguments: argparse.Namespace) -> None:
-    for folder in Store(build_session(), arguments.store_dir).unused_folders():
+    for folder in _store(arguments).unused_folders():
         print(folder)
 
 
-def _add_load_options(command: argparse.ArgumentParser, required: bool) -> None:
+def _add_store(command: argparse.ArgumentParser, required: bool = True) -> None:
     command.add_argument(
         "--store", dest="store_dir", required=required, help="the folder of the published tables"
     )
+
+
+def _add_database(command: argparse.ArgumentParser, table_help: str) -> None:
+    command.add_argument("jdbc_url")
+    command.add_argument("table", help=table_help)
+    command.add_argument("--connections", type=int, default=Database.connections)
+    command.add_argument("--name", choices=_LIVE_LOADS, default=WAREHOUSE, help="the store's table")
+    _add_store(command)
+
+
+def _add_load_options(command: argparse.ArgumentParser, live: bool) -> None:
     command.add_argument(
         "--start-url",
         dest="start_urls",
         action="append",
-        required=required,
+        required=live,
         help="the first page of a series in the live catalogue; may be repeated",
     )
     command.add_argument("--load-date", type=date.fromisoformat, help="default: today in UTC")
@@ -90,22 +123,38 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name all jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a job on a data folder")
+    run.set_defaults(command=_run_job)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds the input tables as NAME.parquet")
     run.add_argument("--output", help="a new folder for the result; default: print its first rows")
-    _add_load_options(run, required=False)
-    run.set_defaults(command=_run_job)
+    run.add_argument(
+        "--every",
+        dest="pace",
+        metavar="SECONDS",
+        type=lambda seconds: Pace(every_seconds=int(seconds)),
+        help="keep a stream running; default: end when it has caught up",
+    )
+    _add_store(run, required=False)
+    _add_load_options(run, live=False)
 
     live = commands.add_parser("load-live", help="load from a database and the live catalogue")
-    live.add_argument("jdbc_url")
-    live.add_argument("table", help="the sales table")
-    live.add_argument("--connections", type=int, default=Database.connections)
-    _add_load_options(live, required=True)
     live.set_defaults(command=_load_live)
+    _add_database(live, "the sales table")
+    live.add_argument("--date-column", default="sale_date", help="the column with the sale date")
+    _add_load_options(live, live=True)
+
+    taking = commands.add_parser("import", help="start a store from a database's warehouse")
+    taking.set_defaults(command=_import)
+    _add_database(taking, "the table to read")
+    taking.add_argument("--date-column", default="load_date", help="the column with the load date")
+
+    giving = commands.add_parser("export", help="copy a published table to a database")
+    giving.set_defaults(command=_export)
+    _add_database(giving, "the table to replace")
 
     unused = commands.add_parser("unused", help="name a store's folders that no table uses")
-    unused.add_argument("store_dir")
     unused.set_defaults(command=_list_unused)
+    _add_store(unused)
     return parser
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lobbycard.model import SALE_VALUES, SALES_SCHEMA
+from lobbycard.model import DAY, SALE_VALUES, SALES_SCHEMA
 from lobbycard.sources.jdbc import Database
 from lobbycard.sources.tables import read_table, stream_table
 
@@ -28,10 +28,13 @@ def stream_sales(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFr
     )
 
 
-def read_database_sales(spark: SparkSession, source: Database, table: str) -> DataFrame:
+def read_database_sales(
+    spark: SparkSession, source: Database, table: str, date_column: str = "sale_date"
+) -> DataFrame:
     """``read_sales`` from a database. Every action on the frame queries the database again."""
-    schema = StructType([SALES_SCHEMA[column] for column in EXTRACT_COLUMNS])
-    return _versioned(source.read(spark, table, schema, "sale_date", "cust_id"))
+    schema = StructType([SALES_SCHEMA[name] for name in EXTRACT_COLUMNS if name != "sale_date"])
+    sales = source.read(spark, table, schema.add(date_column, DAY), date_column, "cust_id")
+    return _versioned(sales.withColumnRenamed(date_column, "sale_date"))
 
 
 def poster_row_counts(sales: DataFrame) -> DataFrame:

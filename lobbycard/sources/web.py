@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from lobbycard.model import RESPONSE_SCHEMA
 
+# How many responses a task holds in memory before it hands them to Spark.
+_BODIES_AT_ONCE = 500
+
 
 class Service(Protocol):
     """Something that answers URLs."""
@@ -78,10 +81,11 @@ class WebService:
         def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
-                    answers = list(pool.map(request, batch["url"].to_pylist()))
-                    statuses = pa.array([status for status, _ in answers], pa.int32())
-                    bodies = pa.array([body for _, body in answers], batch["url"].type)
-                    yield pa.record_batch({"url": batch["url"], "status": statuses, "body": bodies})
+                    for start in range(0, batch.num_rows, _BODIES_AT_ONCE):
+                        urls = batch["url"].slice(start, _BODIES_AT_ONCE)
+                        statuses, bodies = zip(*pool.map(request, urls.to_pylist()))
+                        answers = pa.array(statuses, pa.int32()), pa.array(bodies, urls.type)
+                        yield pa.record_batch([urls, *answers], ["url", "status", "body"])
 
         spread = _distinct_urls(urls).repartition(self.tasks, "url")
         return spread.mapInArrow(request_all, RESPONSE_SCHEMA)

@@ -1,7 +1,7 @@
 """Streams over the crawler's log and the tills' entries.
 
-Each job works off what has arrived and returns its table. The result does not depend on the order
-of arrival or on where the micro-batches end.
+Each job returns its table when the stream ends. The result does not depend on the order of
+arrival or on where the micro-batches end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from lobbycard.plans.catalogue import usable_films
 from lobbycard.sources.responses import decode_films, is_film_url, is_usable, url_kind
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import stream_table
-from lobbycard.streaming.runner import BATCH_BYTES, Changes, first_arrivals, run_stream
+from lobbycard.streaming.runner import CATCH_UP, Changes, Pace, first_arrivals, run_stream
 from lobbycard.streaming.running import RunningTable
 
 # A sale that is entered more than this many days after it was made is late.
@@ -61,7 +61,7 @@ ENTRY_INTAKE = RunningTable(
 
 
 def stream_film_catalogue(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each film's latest usable title and release date, and quarantine unusable responses."""
     store = Store(spark, store_dir)
@@ -73,19 +73,19 @@ def stream_film_catalogue(
         latest = LATEST_FILMS.add(store, _fold_films(usable_films(films)))
         return latest | Changes(append={QUARANTINE: unusable})
 
-    log = stream_table(spark, data_dir, "fetch_log", batch_bytes=batch_bytes)
-    run_stream(store, log.where(is_film_url()), handle)
+    log = stream_table(spark, data_dir, "fetch_log", batch_bytes=pace.batch_bytes)
+    run_stream(store, log.where(is_film_url()), handle, pace)
     return LATEST_FILMS.read(store)
 
 
 def stream_response_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the catalogue service's requests and failures per UTC hour, for pages and for films."""
     store = Store(spark, store_dir)
     RESPONSE_HEALTH.create_in(store)
     columns = ("fetch_id", "fetched_at", "url", "status")
-    log = stream_table(spark, data_dir, "fetch_log", *columns, batch_bytes=batch_bytes)
+    log = stream_table(spark, data_dir, "fetch_log", *columns, batch_bytes=pace.batch_bytes)
     requests = log.select(
         "fetch_id", utc_hour("fetched_at").alias("hour_start"), url_kind().alias("kind"), "status"
     )
@@ -96,19 +96,19 @@ def stream_response_health(
             "bad_status": (F.col("status") != 200).cast("int"),
         }
     )
-    run_stream(store, counted, lambda rows: RESPONSE_HEALTH.add(store, _fold_health(rows)))
+    run_stream(store, counted, lambda rows: RESPONSE_HEALTH.add(store, _fold_health(rows)), pace)
     failures = F.col("unanswered") + F.col("bad_status")
     return RESPONSE_HEALTH.read(store).withColumn("failure_rate", failures / F.col("requests"))
 
 
 def stream_entry_intake(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep, per UTC day of arrival, the till entries that were redelivered, undated or late."""
     store = Store(spark, store_dir)
     ENTRY_INTAKE.create_in(store)
     columns = ("entry_id", "received_at", "sale_date")
-    arriving = stream_table(spark, data_dir, "sale_entries", *columns, batch_bytes=batch_bytes)
+    arriving = stream_table(spark, data_dir, "sale_entries", *columns, batch_bytes=pace.batch_bytes)
     received_day = utc_day("received_at")
     deliveries = arriving.select(
         "entry_id",
@@ -123,7 +123,7 @@ def stream_entry_intake(
         F.col("delay").alias("max_delay_days"),
     )
     counted = stack(entries, deliveries.select("received_day", F.lit(1).alias("deliveries")))
-    run_stream(store, counted, lambda rows: ENTRY_INTAKE.add(store, _fold_intake(rows)))
+    run_stream(store, counted, lambda rows: ENTRY_INTAKE.add(store, _fold_intake(rows)), pace)
     return ENTRY_INTAKE.read(store).select(
         "received_day",
         "entries",

@@ -1,6 +1,6 @@
 """Running a stream into a store so that every micro-batch takes effect exactly once.
 
-A run takes what has arrived and then ends; the next run on the same store resumes from there.
+A run resumes where the last one on the same store ended, however that ended.
 There are no watermarks, because rows arrive months late and none may be dropped.
 """
 
@@ -16,9 +16,6 @@ from lobbycard.session import using_settings
 from lobbycard.sources.files import scratch_step
 from lobbycard.sources.store import Store
 
-# How much input one micro-batch takes, which is also the most that a restart has to redo.
-BATCH_BYTES = 64 * 1024**3
-
 _LAST_BATCH = "last_stream_batch"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State that never expires has to live on disk, and be saved as changes and not as a whole.
@@ -31,6 +28,22 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    ``batch_bytes`` limits a micro-batch, and so what a restart has to redo. With ``every_seconds``
+    the stream keeps looking for new files until it is stopped; without, it ends when it has worked
+    off those that had arrived.
+    """
+
+    batch_bytes: int = 64 * 1024**3
+    every_seconds: int | None = None
+
+
+CATCH_UP = Pace()
+
+
 @dataclass(frozen=True)
 class Changes:
     """What one micro-batch publishes; the fields are the arguments of ``Store.publish``."""
@@ -72,8 +85,10 @@ def evaluated_once(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(stash(rows).path)
 
 
-def run_stream(store: Store, stream: DataFrame, handle: Callable[[DataFrame], Changes]) -> None:
-    """Hand each waiting micro-batch to ``handle`` and publish its changes with the batch's number.
+def run_stream(
+    store: Store, stream: DataFrame, handle: Callable[[DataFrame], Changes], pace: Pace
+) -> None:
+    """Hand each micro-batch to ``handle`` and publish its changes with the batch's number.
 
     After a stop, Spark delivers the last batch again. If its number is already published, it is
     not applied twice. A store therefore belongs to one stream.
@@ -90,10 +105,14 @@ def run_stream(store: Store, stream: DataFrame, handle: Callable[[DataFrame], Ch
             marks = {**changes.marks, _LAST_BATCH: number}
             store.publish(changes.tables, append=changes.append, drop=changes.drop, marks=marks)
 
-    writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    if pace.every_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with using_settings(spark, unset):
-        query = writer.foreachBatch(on_batch).start(checkpointLocation=f"{store.root}/checkpoint")
+        query = writer.start(checkpointLocation=f"{store.root}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -26,7 +26,7 @@ def test_run_publishes_to_the_store_and_writes_the_result(spark, small_dir, tmp_
 @pytest.mark.usefixtures("spark")
 def test_a_refused_load_has_its_own_exit_code(empty_dir, tmp_path, capsys):
     assert main(["run", "load_enriched_sales", empty_dir, "--store", str(tmp_path)]) == REFUSED
-    assert main(["unused", str(tmp_path)]) == 0
+    assert main(["unused", "--store", str(tmp_path)]) == 0
     printed = capsys.readouterr()
     assert printed.out.strip() and printed.out.strip() in printed.err
 

@@ -10,10 +10,11 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
-from lobbycard.model import DEFAULT_LOAD_DATE
+from lobbycard.cli import main
+from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, WAREHOUSE
 from lobbycard.plans.crawl import crawl_pages, url_table
-from lobbycard.plans.loads import load_from_live_systems
-from lobbycard.plans.loads_sql import FIRST_WAREHOUSE_SQL
+from lobbycard.plans.live import LiveSystems, load_live_dimension, load_live_sales
+from lobbycard.plans.loads_sql import LOADED_DIMENSION_SQL, LOADED_WAREHOUSE_SQL
 from lobbycard.plans.sales import read_database_sales, read_sales, stage_extract_in_database
 from lobbycard.sources.jdbc import Database, balanced_predicates
 from lobbycard.sources.store import Store
@@ -114,9 +115,28 @@ def test_crawl_keeps_exactly_the_linked_pages(spark, tmp_path):
     assert max(Counter((tmp_path / "log").read_text().split()).values()) == 1
 
 
-def test_load_from_a_database_and_the_service(spark, source, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "start", "load", "expected"),
+    [
+        (WAREHOUSE, "film_sales", load_live_sales, LOADED_WAREHOUSE_SQL),
+        (DIMENSION, "film_dim", load_live_dimension, LOADED_DIMENSION_SQL),
+    ],
+    ids=[WAREHOUSE, DIMENSION],
+)
+def test_import_load_and_export(spark, awkward_dir, tmp_path, name, start, load, expected):
+    database, root = embedded_database(spark), str(tmp_path / "store")
+    for table, day in (("poster_sales", "sale_date"), (start, "load_date")):
+        rows = read_table(spark, awkward_dir, table)
+        database.replace(table, rows.withColumnRenamed(day, "timestamp"))
+    where = [database.url, start, "--store", root, "--name", name]
+    main(["import", *where, "--date-column", "timestamp"])
+    with pytest.raises(ValueError, match="has rows"):
+        main(["import", *where])
+
     saved = read_dicts(awkward_dir, "ship_pages") + read_dicts(awkward_dir, "film_docs")
     first_pages = url_table(spark, [page_url(1), page_url(1, series=2), page_url(7, series=3)])
-    store, service = Store(spark, str(tmp_path / "store")), answering(saved, tmp_path / "log")
-    loaded = load_from_live_systems(store, source, "sales", service, first_pages, DEFAULT_LOAD_DATE)
-    assert_same_rows(loaded, run_sql(awkward_dir, FIRST_WAREHOUSE_SQL))
+    service = answering(saved, tmp_path / "log")
+    systems = LiveSystems(database, "poster_sales", service, first_pages, "timestamp")
+    load(Store(spark, root), systems, DEFAULT_LOAD_DATE)
+    main(["export", *where])
+    assert_same_rows(spark.read.jdbc(database.url, start), run_sql(awkward_dir, expected))

@@ -1,18 +1,21 @@
 """Streams end in the same table however their rows arrive and wherever they are stopped."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lobbycard.jobs import JOBS
-from lobbycard.model import LONG, REJECTS, schema_of
+from lobbycard.model import LONG, REJECTS, WAREHOUSE, schema_of
 from lobbycard.plans.enrich_sql import REJECTED_SALES_SQL
 from lobbycard.plans.sales_sql import DISTINCT_SALES_SQL
 from lobbycard.sources.store import Store
 from lobbycard.streaming import sales as streams
+from lobbycard.streaming.monitors import ENTRY_INTAKE, stream_entry_intake
+from lobbycard.streaming.runner import Pace
 from lobbycard.streaming.running import RunningTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -27,6 +30,7 @@ from tests.support import (
 )
 from tests.test_jobs_match_sql import STATED_RESULTS
 
+FILE_BY_FILE = Pace(batch_bytes=1)
 STREAMED_TABLES = {
     "stream_starship_sales": "poster_sales",
     "stream_load_warehouse": "poster_sales",
@@ -62,7 +66,7 @@ def interrupted(spark, tmp_path_factory):
                 JOBS[name](session, folder, root)
         write_part(folder, table, rows[-12:-6], part=2)
         write_part(folder, table, rows[-6:], part=3)
-        return rows_of(JOBS[name](session, folder, root, batch_bytes=1)), folder, Store(spark, root)
+        return rows_of(JOBS[name](session, folder, root, pace=FILE_BY_FILE)), folder, root
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(Store, "publish", publish_or_stop)
@@ -78,15 +82,16 @@ def test_no_row_is_lost_or_doubled(interrupted, name):
     assert_same_rows(rows, run_sql(folder, STATED_RESULTS[name]))
 
 
-def test_every_sale_is_a_ship_sale_or_another_one(interrupted):
-    _, folder, store = interrupted["stream_starship_sales"].result()
+def test_every_sale_is_a_ship_sale_or_another_one(spark, interrupted):
+    _, folder, root = interrupted["stream_starship_sales"].result()
+    store = Store(spark, root)
     both = store.read(streams.SHIP_SALES).union(store.read(streams.OTHER_SALES))
     assert_same_rows(both, run_sql(folder, DISTINCT_SALES_SQL))
 
 
-def test_streamed_rejects_equal_those_of_the_batch_job(interrupted):
-    _, folder, store = interrupted["stream_load_warehouse"].result()
-    expected = run_sql(folder, REJECTED_SALES_SQL)
+def test_streamed_rejects_equal_those_of_the_batch_job(spark, interrupted):
+    _, folder, root = interrupted["stream_load_warehouse"].result()
+    store, expected = Store(spark, root), run_sql(folder, REJECTED_SALES_SQL)
     assert store.exists(REJECTS)
     assert_same_rows(streams.STREAMED_REJECTS.read(store).select(expected.column_names), expected)
 
@@ -114,14 +119,49 @@ def test_small_changes_are_visible_without_rewriting_the_table(spark, tmp_path):
         "totals",
         schema_of(id=LONG, total=LONG),
         lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")),
-        most_pending_folders=2,
     )
-    store, folders = Store(spark, str(tmp_path)), []
+    store, oldest_layers = Store(spark, str(tmp_path)), []
     table.create_in(store)
-    for number, size in enumerate([100, 2, 2, 2, 30], 1):
+    for number, size in enumerate([100, 20, 2, 2, 30], 1):
         changes = table.add(store, spark.range(size).withColumn("total", F.lit(1)))
-        store.publish(changes.tables, append=changes.append, drop=changes.drop, marks=changes.marks)
+        store.publish(changes.tables, drop=changes.drop, marks=changes.marks)
         assert rows_of(table.read(store).where("id IN (0, 99)")) == [(0, number), (99, 1)]
-        assert len(store.folders("totals_pending")) <= 2
-        folders.append(store.folders("totals"))
-    assert folders[0] == folders[3] != folders[4] and table.is_settled(store)
+        oldest_layers.append(store.folders("totals"))
+    assert oldest_layers[0] == oldest_layers[3] != oldest_layers[4]
+    assert table.is_settled(store) and not store.exists("totals_pending_1")
+
+
+def test_a_stream_does_not_take_over_another_warehouse(spark, small_dir, tmp_path):
+    Store(spark, str(tmp_path)).publish({WAREHOUSE: spark.range(1)})
+    with pytest.raises(ValueError, match="store of its own"):
+        streams.stream_load_warehouse(spark, small_dir, str(tmp_path))
+
+
+def test_a_continuous_stream_picks_up_files_that_arrive_later(spark, tmp_path):
+    session, root = spark.newSession(), str(tmp_path / "store")
+    entry = {"entry_id": 1, "received_at": datetime(2024, 11, 1, 12)}
+    folder = write_folder(tmp_path / "data", sale_entries=[entry])
+    arriving = tmp_path / "arriving"
+    write_part(arriving, "sale_entries", [entry], part=1)
+
+    def wait_for_deliveries(count):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not running.done():
+            store = Store(spark, root)
+            if store.folders(ENTRY_INTAKE.name):
+                if ENTRY_INTAKE.read(store).first().deliveries == count:
+                    return
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_entry_intake, session, folder, root, Pace(every_seconds=1))
+        try:
+            wait_for_deliveries(1)
+            late_file = "sale_entries.parquet/part-1.parquet"
+            (tmp_path / "data" / late_file).hardlink_to(arriving / late_file)
+            wait_for_deliveries(2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result().select("entries", "redeliveries")) == [(1, 1)]
