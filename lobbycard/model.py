@@ -2,36 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DecimalType, StructField, StructType
+
+from lobbycard.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
 
 # The business date of a job whose caller names none. It is fixed so that a rerun gives the same
 # rows; the command line passes today's date.
 DEFAULT_LOAD_DATE = date(2025, 1, 15)
 
-TEXT = StringType()
-INT = IntegerType()
-LONG = LongType()
-DAY = DateType()
-INSTANT = TimestampType()
 PRICE = DecimalType(18, 2)
 PRICE_TOTAL = DecimalType(28, 2)
 
-
-def schema_of(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in columns.items()])
-
-
 SALES_SCHEMA = schema_of(
     poster_content=TEXT,
     quantity=INT,

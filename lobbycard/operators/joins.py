@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lobbycard.model import INT, LONG, schema_of
 from lobbycard.operators.measured import Measured
-from lobbycard.operators.rows import stack
+from lobbycard.operators.rows import literal_table, stack
 from lobbycard.operators.sketches import heavy_hitters
-from lobbycard.sources.tables import literal_table
+from lobbycard.schemas import INT, LONG, schema_of
 
 # The least share of the rows that makes a key hot. It bounds the hot keys at 2,000; adaptive
 # execution evens out what lies below it.
@@ -38,11 +37,7 @@ def lookup(
     Finding the hot keys takes a pass over the key columns. If ``facts`` is costly to compute,
     ``keys_like`` can name a cheaper frame whose keys are distributed alike.
     """
-    keys = list(keys)
-    # Equal values of different types hash differently, which would lose matches only at scale.
-    fact_types, side_types = dict(facts.dtypes), dict(side.frame.dtypes)
-    if any(fact_types[key] != side_types[key] for key in keys):
-        raise TypeError(f"the key columns {keys} must have the same types on both sides")
+    keys = _comparable(keys, facts, side)
     if not side.broadcastable:
         hot = _hot_keys(facts if keys_like is None else keys_like, keys)
         return _shuffled_join(facts, side, keys, how, hot)
@@ -64,7 +59,7 @@ def fan_out(
 
     The side's rows for a crowded key are dealt into pieces, and that key's facts meet each piece.
     """
-    keys = list(keys)
+    keys = _comparable(keys, facts, side)
     crowded = None if side.broadcastable else _hot_keys(side.frame, keys)
     if crowded is None:
         return lookup(facts, side, keys, how, keys_like=keys_like)
@@ -81,19 +76,21 @@ def fan_out(
 
 def shared_keys(facts: DataFrame, side: Measured, keys: Sequence[str]) -> DataFrame:
     """The distinct keys that occur on both sides."""
-    keys = list(keys)
-    held, wanted = facts.select(keys), side.frame.select(keys)
+    keys = _comparable(keys, facts, side)
     if side.broadcastable:
-        return held.join(F.broadcast(wanted), keys, "semi").distinct()
-    return held.distinct().join(wanted.distinct(), keys, "semi")
+        wanted = F.broadcast(side.frame.select(keys))
+        return facts.select(keys).join(wanted, keys, "semi").distinct()
+    held, wanted = _distinct_keys(facts, keys), _distinct_keys(side.frame, keys)
+    return held.join(wanted, held.columns, "semi").drop("_hash")
 
 
 def unmatched(side: Measured, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``side`` whose key no fact has. Repeated fact keys collapse before a shuffle."""
-    keys = list(keys)
+    keys = _comparable(keys, facts, side)
     if side.broadcastable:
         return side.frame.join(F.broadcast(shared_keys(facts, side, keys)), keys, "anti")
-    return side.frame.join(facts.select(keys).distinct(), keys, "anti")
+    held = _distinct_keys(facts, keys)
+    return _hashed(side.frame, keys).join(held, held.columns, "anti").drop("_hash")
 
 
 def pack_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,6 +103,14 @@ def unpack_key(rows: DataFrame) -> DataFrame:
     return rows.select("_key.*", "*").drop("_key")
 
 
+def _comparable(keys: Sequence[str], facts: DataFrame, side: Measured) -> list[str]:
+    # Equal values of different types hash differently, which would lose matches only at scale.
+    fact_types, side_types = dict(facts.dtypes), dict(side.frame.dtypes)
+    if any(fact_types[key] != side_types[key] for key in keys):
+        raise TypeError(f"the key columns {keys} must have the same types on both sides")
+    return list(keys)
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hashes of keys that would fill half a shuffle partition, with their number of salts."""
     spark = facts.sparkSession
@@ -119,9 +124,14 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the key's hash. Leading a join key, it lets sorts compare a number and not strings."""
     return rows.withColumn("_hash", F.xxhash64(*keys))
 
 
+def _distinct_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return _hashed(rows.select(keys), keys).distinct()
+
+
 def _spread(hashed: DataFrame, hot: DataFrame, name: str) -> DataFrame:
     """Give each row one of its key's salts, in the column ``name``."""
     # A retried task gives each row the same salt again, and the partition number still parts
@@ -139,7 +149,6 @@ def _repeat(hashed: DataFrame, hot: DataFrame, name: str) -> DataFrame:
 def _shuffled_join(
     facts: DataFrame, side: Measured, keys: list[str], how: str, hot: DataFrame | None
 ) -> DataFrame:
-    # The hash leads the join key, so the sorts compare one number instead of long strings.
     left, right = _hashed(facts, keys), _hashed(side.frame, keys)
     if hot is None:
         return left.join(right.hint("merge"), ["_hash", *keys], how).drop("_hash")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from lobbycard.files import scratch_folder
 from lobbycard.session import together
-from lobbycard.sources.files import scratch_folder
 
 BROADCAST_SETTING = "spark.lobbycard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024

@@ -10,9 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobbycard.model import INT, LONG, schema_of
 from lobbycard.operators.measured import stash
-from lobbycard.sources.tables import literal_table
+from lobbycard.operators.rows import literal_table
+from lobbycard.schemas import INT, LONG, schema_of
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

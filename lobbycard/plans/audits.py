@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from lobbycard.functions.numbers import sum_or_zero
 from lobbycard.functions.text import fold_address
-from lobbycard.model import PURCHASE_KEY, SALE_ORDER, TEXT, WAREHOUSE_KEY, schema_of
+from lobbycard.model import DIMENSION, PURCHASE_KEY, SALE_ORDER, WAREHOUSE_KEY
 from lobbycard.operators.constraints import key_violations
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
 from lobbycard.operators.measured import stash
-from lobbycard.operators.rows import greatest_per_key, stack
+from lobbycard.operators.rows import greatest_per_key, literal_table, stack
 from lobbycard.plans.catalogue import read_pages, ship_entries
 from lobbycard.plans.sales import read_sales
-from lobbycard.sources.tables import literal_table, read_table
+from lobbycard.plans.warehouse import read_warehouse
+from lobbycard.schemas import TEXT, schema_of
+from lobbycard.sources.tables import read_table
 
 _WAREHOUSE_TEXTS = ("film_name", "poster_content", "sales_rep", "promo_code")
 _AUDITED_TEXTS = {
@@ -22,9 +24,11 @@ _AUDITED_TEXTS = {
 }
 
 
-def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_warehouse_keys(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The warehouse keys that repeat or hold a null, and how much their rows differ."""
-    warehouse = read_table(spark, data_dir, "film_sales")
+    warehouse = read_warehouse(spark, data_dir, store_dir)
     # Keys are counted first, so that only the offenders' whole rows have to be compared.
     offenders = stash(pack_key(key_violations(warehouse, WAREHOUSE_KEY), WAREHOUSE_KEY))
     rows = lookup(pack_key(warehouse, WAREHOUSE_KEY), offenders, ["_key"])
@@ -40,7 +44,9 @@ def check_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*WAREHOUSE_KEY, "row_count", "distinct_rows", "versions", "has_null")
 
 
-def reconcile_warehouse_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_warehouse_to_source(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The purchases on which the warehouse and the source disagree.
 
     A purchase is ``missing`` from the warehouse, an ``orphan`` in it, ``stale`` if a row holds
@@ -54,7 +60,7 @@ def reconcile_warehouse_to_source(spark: SparkSession, data_dir: str) -> DataFra
     # the least and the greatest of them do.
     both = stack(
         sales.select(*PURCHASE_KEY, sale.alias("sold")),
-        read_table(spark, data_dir, "film_sales").select(*PURCHASE_KEY, sale.alias("stored")),
+        read_warehouse(spark, data_dir, store_dir).select(*PURCHASE_KEY, sale.alias("stored")),
     )
     purchases = greatest_per_key(
         both.dropna(subset=PURCHASE_KEY),
@@ -87,16 +93,21 @@ def customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return emails.select(fold_address("email").alias("address")).distinct()
 
 
-def email_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_leak_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count, per staged and stored text column, the values that are a customer's email address.
 
     Addresses can get past the extract in other columns, such as ``sales_rep``. Only counts leave
     this job.
     """
     place = ["table_name", "column_name"]
+    tables = {
+        "staged_sales": read_table(spark, data_dir, "staged_sales"),
+        "film_sales": read_warehouse(spark, data_dir, store_dir),
+        "film_dim": read_warehouse(spark, data_dir, store_dir, DIMENSION),
+    }
     cells = stack(
         *(
-            read_table(spark, data_dir, table, *columns)
+            tables[table]
             .withColumn("table_name", F.lit(table))
             .unpivot("table_name", list(columns), "column_name", "value")
             for table, columns in _AUDITED_TEXTS.items()

@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbycard.files import FreshFolder
 from lobbycard.functions.numbers import sum_or_zero
 from lobbycard.model import QUARANTINE
 from lobbycard.operators.graphs import connected_components
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash, stash_all
 from lobbycard.plans.sales import poster_row_counts, read_sales
-from lobbycard.sources.files import FreshFolder
 from lobbycard.sources.responses import (
     decode_films,
     decode_pages,

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbycard.model import TEXT, schema_of
 from lobbycard.operators.graphs import walk_chains
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Measured, Written, stash
-from lobbycard.operators.rows import stack
+from lobbycard.operators.rows import literal_table, stack
 from lobbycard.plans.catalogue import Crawl, read_crawl, read_pages, ship_links
+from lobbycard.schemas import TEXT, schema_of
 from lobbycard.session import together
 from lobbycard.sources.responses import decode_films, decode_pages, is_first_page, is_usable
 from lobbycard.sources.store import Store
-from lobbycard.sources.tables import literal_table, read_table
+from lobbycard.sources.tables import read_table
 from lobbycard.sources.web import RecordedService, Service, WebService
 
 PAGE_RESPONSES = "ship_pages"
@@ -25,6 +25,9 @@ _NUMBERED_PAGE = r"\A(.*[?&]page=)([0-9]{1,15})\z"
 # that keeps one series' guesses a small array.
 _LOOK_AHEAD_GROWTH = 4
 _MOST_LOOK_AHEAD = 1 << 20
+# The first waves are small and follow any page's link. Later ones follow only links that a series
+# really reaches, or a service that answers every page number could lead the crawl on for ever.
+_TRUSTING_WAVES = 4
 
 
 def url_table(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
@@ -51,6 +54,19 @@ def _not_fetched(urls: DataFrame, waves: Sequence[Written]) -> DataFrame:
     return urls.distinct().join(stack(*(wave.frame for wave in waves)), "url", "anti")
 
 
+def _reached(starts: DataFrame, waves: Sequence[Written]) -> DataFrame:
+    walked = _walk(starts, stack(*(wave.frame for wave in waves)))
+    return walked.frame.select(F.col("node").alias("url")).distinct()
+
+
+def _links_to_follow(starts: DataFrame, waves: Sequence[Written]) -> DataFrame:
+    if not waves:
+        return starts
+    if len(waves) > _TRUSTING_WAVES:
+        return _reached(starts, waves)
+    return waves[-1].frame.select(F.col("next_url").alias("url")).dropna()
+
+
 def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     """The response of every page that the next links lead to from the ``url`` of ``first_pages``.
 
@@ -58,17 +74,16 @@ def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     therefore also guesses the following page numbers, ever further ahead. No URL is requested
     twice, and guessed pages that no link turns out to reach are left out.
     """
-    owed = starts = first_pages.select("url").dropna().distinct()
+    starts = first_pages.select("url").dropna().distinct()
     waves: list[Written] = []
     while not waves or waves[-1].metrics["links"]:
         look_ahead = min(_LOOK_AHEAD_GROWTH ** (len(waves) + 1), _MOST_LOOK_AHEAD)
-        wanted = _not_fetched(_with_following_pages(_not_fetched(owed, waves), look_ahead), waves)
+        owed = _not_fetched(_links_to_follow(starts, waves), waves)
+        wanted = _not_fetched(_with_following_pages(owed, look_ahead), waves)
         answers = decode_pages(service.fetch(wanted).withColumn("raw_body", F.col("body")))
         waves.append(stash(answers.drop("ships"), links=F.count("next_url")))
-        owed = waves[-1].frame.select(F.col("next_url").alias("url")).dropna()
-    fetched = stack(*(wave.frame for wave in waves))
-    reached = _walk(starts, fetched).frame.select(F.col("node").alias("url")).distinct()
-    return fetched.join(reached, "url").select("url", "status", F.col("raw_body").alias("body"))
+    linked = stack(*(wave.frame for wave in waves)).join(_reached(starts, waves), "url")
+    return linked.select("url", "status", F.col("raw_body").alias("body"))
 
 
 def crawl_catalogue(

@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lobbycard.model import DIMENSION, WAREHOUSE, WAREHOUSE_SCHEMA, schema_of
+from lobbycard.files import scratch_step
+from lobbycard.model import DIMENSION, WAREHOUSE, WAREHOUSE_SCHEMA
 from lobbycard.operators.measured import stash
 from lobbycard.plans.crawl import crawl_catalogue
 from lobbycard.plans.loads import run_dimension_load, run_sales_load
 from lobbycard.plans.sales import read_database_sales
-from lobbycard.sources.files import scratch_step
+from lobbycard.schemas import schema_of
 from lobbycard.sources.jdbc import Database
 from lobbycard.sources.store import Store
 from lobbycard.sources.web import Service

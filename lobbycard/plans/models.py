@@ -9,39 +9,43 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from lobbycard.model import LONG, TEXT, UNKNOWN_BIRTH_YEAR, schema_of
+from lobbycard.model import UNKNOWN_BIRTH_YEAR
 from lobbycard.operators.clustering import refine_clusters
 from lobbycard.operators.measured import stash
 from lobbycard.operators.ordering import number_rows
 from lobbycard.operators.regression import least_squares
+from lobbycard.operators.rows import literal_table
 from lobbycard.plans.audiences import customer_films, read_profiles, with_known_birth
+from lobbycard.plans.warehouse import read_warehouse
+from lobbycard.schemas import DOUBLE, LONG, TEXT, schema_of
 from lobbycard.session import together
-from lobbycard.sources.tables import literal_table
 
 RECENT_FROM = 1985
 FOLDS = 5
 AUDIENCES = 5
 
 _TERMS = ("birth_year", "household_size", "income")
-_FIT_SCHEMA = schema_of(term=TEXT, coefficient=DoubleType(), customers=LONG, r_squared=DoubleType())
+_FIT_SCHEMA = schema_of(term=TEXT, coefficient=DOUBLE, customers=LONG, r_squared=DOUBLE)
 # Segments are hashed into this many indicator features, however many of them there are.
 _SEGMENT_FEATURES = 16
 
 
-def mean_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_years(warehouse: DataFrame) -> DataFrame:
     """Each customer with a dated film, and the ``mean_year`` of their distinct films."""
-    return customer_films(spark, data_dir).groupBy("cust_id").agg(F.avg("year").alias("mean_year"))
+    return customer_films(warehouse).groupBy("cust_id").agg(F.avg("year").alias("mean_year"))
 
 
-def fit_release_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_release_year_model(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Fit ``mean_year`` on birth year, household size and income by ordinary least squares.
 
     One row per term. The coefficients are null if the customers do not determine them uniquely.
     """
     profiles = with_known_birth(read_profiles(spark, data_dir, *_TERMS)).dropna()
-    fit = least_squares(mean_years(spark, data_dir).join(profiles, "cust_id"), "mean_year", _TERMS)
+    years = mean_years(read_warehouse(spark, data_dir, store_dir))
+    fit = least_squares(years.join(profiles, "cust_id"), "mean_year", _TERMS)
     terms = zip_longest(("intercept", *_TERMS), fit.coefficients)
     return literal_table(spark, [(*term, fit.rows, fit.r_squared) for term in terms], _FIT_SCHEMA)
 
@@ -76,14 +80,17 @@ def _fold_log_odds(customers: DataFrame, fold: int, labelled: int, recent: int)
     return F.aggregate(terms, F.lit(model.intercept), operator.add)
 
 
-def predict_era_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_era_preference(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """For each profile, the chance that the customer prefers recent films, from demographics alone.
 
     Every customer is scored by a logistic regression that saw only the other folds, so the scores
     can be judged against ``prefers_recent`` without a separate test set.
     """
     profiles = read_profiles(spark, data_dir, "segment", *_TERMS)
-    labelled = profiles.join(mean_years(spark, data_dir), "cust_id", "left").select(
+    years = mean_years(read_warehouse(spark, data_dir, store_dir))
+    labelled = profiles.join(years, "cust_id", "left").select(
         "cust_id",
         F.pmod("cust_id", FOLDS).cast("int").alias("fold"),
         (F.col("mean_year") >= RECENT_FROM).alias("prefers_recent"),
@@ -103,14 +110,16 @@ def predict_era_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.frame.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
-def cluster_buyers_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_buyers_by_era(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Group customers into five audiences by birth year and ``mean_year``, with k-means.
 
     It starts from five equal groups by ``mean_year`` and can only improve on them. ``distance`` is
     how far a customer lies from the mean of their audience, in years.
     """
     profiles = with_known_birth(read_profiles(spark, data_dir, "birth_year"))
-    customers = profiles.join(mean_years(spark, data_dir), "cust_id")
+    customers = profiles.join(mean_years(read_warehouse(spark, data_dir, store_dir)), "cust_id")
     ranked = stash(number_rows(customers, ["mean_year", "cust_id"], "position"))
     equal_groups = F.expr(f"int((position - 1) * {AUDIENCES} DIV {max(ranked.rows, 1)})")
     clustered = refine_clusters(ranked.frame, ("birth_year", "mean_year"), equal_groups, AUDIENCES)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lobbycard.model import DAY, SALE_VALUES, SALES_SCHEMA
+from lobbycard.model import SALE_VALUES, SALES_SCHEMA
+from lobbycard.schemas import DAY
 from lobbycard.sources.jdbc import Database
 from lobbycard.sources.tables import read_table, stream_table
 

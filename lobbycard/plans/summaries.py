@@ -4,7 +4,9 @@ The warehouse repeats a purchase's price for each film, so a plain total is not
 that do not group by film first reduce it to one row per purchase.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import month_of
@@ -16,7 +18,7 @@ from lobbycard.operators.rows import greatest_per_key
 from lobbycard.operators.sketches import heavy_hitters
 from lobbycard.plans.catalogue import read_pages, ship_posters
 from lobbycard.plans.sales import extract_sales, read_sales
-from lobbycard.sources.tables import read_table
+from lobbycard.plans.warehouse import read_warehouse
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size is exact up to as many values, and beyond that misplaces a quantile by
@@ -29,42 +31,51 @@ def purchases(warehouse: DataFrame) -> DataFrame:
     return greatest_per_key(warehouse, PURCHASE_KEY, SALE_ORDER)
 
 
-def summary_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_sales(warehouse: DataFrame, dimensions: Sequence[str], **more: Column) -> DataFrame:
+    """The ``row_count``, ``customers``, ``price_total`` and any ``more`` totals by chosen columns.
+
+    Unless a film column is among them, the rows are purchases, so that each price counts once.
+    """
+    by_film = not {"film_name", "date_filmed"}.isdisjoint(dimensions)
+    rows = warehouse if by_film else purchases(warehouse)
+    # A poster has one purchase per customer, which saves the shuffle of a distinct count.
+    count = F.count if "poster_content" in dimensions and not by_film else F.count_distinct
+    return rows.groupBy(*dimensions).agg(
+        F.count("*").alias("row_count"),
+        count("cust_id").alias("customers"),
+        F.sum("price").alias("price_total"),
+        *(total.alias(name) for name, total in more.items()),
+    )
+
+
+def summary_by_film(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per film, its rows, customers, posters, price total and span of sales."""
-    return (
-        read_table(spark, data_dir, "film_sales")
-        .groupBy("film_name")
-        .agg(
-            F.max("date_filmed").alias("date_filmed"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("cust_id").alias("customers"),
-            F.count_distinct("poster_content").alias("posters"),
-            F.sum("price").alias("price_total"),
-            F.min("source_timestamp").alias("first_sale"),
-            F.max("source_timestamp").alias("last_sale"),
-        )
+    summary = summarize_sales(
+        read_warehouse(spark, data_dir, store_dir),
+        ["film_name"],
+        date_filmed=F.max("date_filmed"),
+        posters=F.count_distinct("poster_content"),
+        first_sale=F.min("source_timestamp"),
+        last_sale=F.max("source_timestamp"),
     )
+    totals = ("row_count", "customers", "posters", "price_total")
+    return summary.select("film_name", "date_filmed", *totals, "first_sale", "last_sale")
 
 
-def summary_by_poster(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_by_poster(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Per poster, its purchases, customers, films and a total that counts each price once."""
-    warehouse = read_table(spark, data_dir, "film_sales")
-    totals = (
-        purchases(warehouse)
-        .groupBy("poster_content")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.count("cust_id").alias("customers"),
-            F.sum("price").alias("price_total"),
-        )
-    )
+    warehouse = read_warehouse(spark, data_dir, store_dir)
+    totals = summarize_sales(warehouse, ["poster_content"])
+    totals = totals.withColumnRenamed("row_count", "purchases")
     films = warehouse.groupBy(F.col("poster_content").alias("poster")).agg(
         F.count_distinct("film_name").alias("films")
     )
     return totals.join(films, F.col("poster_content").eqNullSafe(F.col("poster"))).drop("poster")
 
 
-def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_cube(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Purchases by every combination of sales rep, promotion and year.
 
     ``rolled_up`` tells a subtotal from a real null: it adds 4 where all sales reps are taken
@@ -72,7 +83,7 @@ def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dimensions = ["sales_rep", "promo_code", "sale_year"]
     cube = (
-        purchases(read_table(spark, data_dir, "film_sales"))
+        purchases(read_warehouse(spark, data_dir, store_dir))
         .withColumn("sale_year", F.year("source_timestamp"))
         .cube(*dimensions)
         .agg(
@@ -85,9 +96,11 @@ def summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("rolled_up", *dimensions, "purchases", "customers", "price_total")
 
 
-def film_price_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_price_allocation(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Per film, an equal share of the price of each purchase that it is in, so totals add up."""
-    warehouse = read_table(spark, data_dir, "film_sales")
+    warehouse = read_warehouse(spark, data_dir, store_dir)
     rows = stash(greatest_per_key(warehouse, WAREHOUSE_KEY, SALE_ORDER))
     bought = greatest_per_key(rows.frame, PURCHASE_KEY, SALE_ORDER, films=F.count("*"))
     shares = rows.derive(pack_key(bought.select(*PURCHASE_KEY, "price", "films"), PURCHASE_KEY))

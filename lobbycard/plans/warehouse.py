@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbycard import files
 from lobbycard.errors import LoadRefused
 from lobbycard.model import (
     DIMENSION,
@@ -33,9 +34,8 @@ from lobbycard.operators.merge import (
 )
 from lobbycard.operators.rows import conform
 from lobbycard.session import together
-from lobbycard.sources import files
 from lobbycard.sources.store import Store, only_columns
-from lobbycard.sources.tables import table_path
+from lobbycard.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,17 @@ def open_store(
     return store
 
 
+def read_warehouse(
+    spark: SparkSession, data_dir: str, store_dir: str | None, table: str = WAREHOUSE
+) -> DataFrame:
+    """What a report works on: the store's published ``table``, else the data folder's."""
+    if store_dir and (store := Store(spark, store_dir)).exists(table):
+        return store.read(table)
+    if store_dir:
+        log.warning("%s has no %s, so the data folder's is read", store_dir, table)
+    return read_table(spark, data_dir, _STARTING_TABLES[table])
+
+
 def bootstrap(store: Store, starter_sales: DataFrame) -> list[str]:
     """Create the source and warehouse tables where absent, and fill the source if it is empty.
 

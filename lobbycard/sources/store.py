@@ -16,11 +16,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lobbycard import files
 from lobbycard.errors import PublishConflict
 from lobbycard.operators.measured import Written, write_measured
+from lobbycard.operators.rows import literal_table
 from lobbycard.session import together
-from lobbycard.sources import files
-from lobbycard.sources.tables import literal_table
 
 
 class Store:

@@ -2,9 +2,7 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lobbycard.model import TABLES
@@ -36,11 +34,3 @@ def stream_table(
     # A stream refuses the path of a single file, but a pattern may match a file or a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A handful of Python rows, such as a job's report, as a frame that needs no Python worker."""
-    if not rows:
-        return spark.createDataFrame([], schema).limit(0)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

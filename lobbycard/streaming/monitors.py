@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_date, utc_day, utc_hour
 from lobbycard.functions.numbers import sum_or_zero
-from lobbycard.model import DAY, INSTANT, INT, LONG, QUARANTINE, TEXT, schema_of
+from lobbycard.model import QUARANTINE
 from lobbycard.operators.measured import stash
 from lobbycard.operators.rows import greatest_per_key, stack
 from lobbycard.plans.catalogue import usable_films
+from lobbycard.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
 from lobbycard.sources.responses import decode_films, is_film_url, is_usable, url_kind
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import stream_table

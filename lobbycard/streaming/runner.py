@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbycard.files import scratch_step
 from lobbycard.operators.measured import Written, stash
 from lobbycard.session import using_settings
-from lobbycard.sources.files import scratch_step
 from lobbycard.sources.store import Store
 
 _LAST_BATCH = "last_stream_batch"

@@ -6,6 +6,9 @@ from lobbycard.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import NO_BROADCAST, session_with, write_folder
 
+# The tests run many tiny jobs, so planning and fresh memory cost more than the rows do.
+FAST_START = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": FAST_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lobbycard.model import TABLES
 from lobbycard.operators.measured import BROADCAST_SETTING
-from lobbycard.sources.tables import literal_table
+from lobbycard.operators.rows import literal_table
 
 NO_BROADCAST = {
     BROADCAST_SETTING: "-1",

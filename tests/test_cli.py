@@ -33,4 +33,4 @@ def test_a_refused_load_has_its_own_exit_code(empty_dir, tmp_path, capsys):
 
 def test_an_option_that_the_job_lacks_is_an_error():
     with pytest.raises(SystemExit, match="--store"):
-        main(["run", "summary_by_film", "anywhere", "--store", "somewhere"])
+        main(["run", "extract_sales", "anywhere", "--store", "somewhere"])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lobbycard.functions.dates import parse_date, parse_day_first_date, utc_day, utc_hour
 from lobbycard.functions.numbers import parse_number
 from lobbycard.functions.text import fold_address, fold_name, is_overwide
-from lobbycard.model import INT, PRICE
+from lobbycard.model import PRICE
+from lobbycard.schemas import INT
 from tests.support import frame, session_with
 
 

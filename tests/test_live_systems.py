@@ -115,6 +115,14 @@ def test_crawl_keeps_exactly_the_linked_pages(spark, tmp_path):
     assert max(Counter((tmp_path / "log").read_text().split()).values()) == 1
 
 
+def test_crawl_is_not_led_on_by_pages_beyond_the_last(spark, tmp_path):
+    beyond = [page(number, number + 1) for number in range(2, 20_000)]
+    service = answering([page(1, None), *beyond], tmp_path / "log")
+    crawled = crawl_pages(service, url_table(spark, [page_url(1)]))
+    assert_same_rows(crawled, [page(1, None).values()])
+    assert len((tmp_path / "log").read_text().split()) < 2000
+
+
 @pytest.mark.parametrize(
     ("name", "start", "load", "expected"),
     [

@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lobbycard import files
 from lobbycard.errors import PublishConflict
-from lobbycard.model import LONG, SALES_SCHEMA, SOURCE, WAREHOUSE, WAREHOUSE_SCHEMA, schema_of
+from lobbycard.model import SALES_SCHEMA, SOURCE, WAREHOUSE, WAREHOUSE_SCHEMA
 from lobbycard.operators.measured import stash, stash_all
 from lobbycard.plans.warehouse import bootstrap
-from lobbycard.sources import files
+from lobbycard.schemas import LONG, schema_of
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 from tests.support import assert_same_rows

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, QUARANTINE, WAREHOUSE
-from lobbycard.plans import enrich, entries, repairs
+from lobbycard.plans import audits, enrich, entries, merges, repairs
 from lobbycard.plans.sales import extract_sales
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
@@ -40,3 +40,21 @@ def test_only_swapped_dates_are_repaired_and_stamped(spark, awkward_dir, tmp_pat
     changed = after.exceptAll(before).select("film_name", "date_filmed", "load_date")
     assert rows_of(changed) == [("Tide", date(1977, 5, 4), DEFAULT_LOAD_DATE)]
     assert after.count() == before.count()
+
+
+def test_reports_read_the_published_warehouse(spark, awkward_dir, tmp_path):
+    root = str(tmp_path)
+    merges.merge_warehouse(spark, awkward_dir, root)
+    actions = {row.action for row in merges.preview_merge(spark, awkward_dir, root).collect()}
+    assert actions == {"unchanged", "ignored_change", "blocked"}
+
+
+def test_scrubbing_clears_the_leak_audit_for_the_warehouse_only(spark, awkward_dir, tmp_path):
+    def leaking_tables():
+        audit = audits.email_leak_audit(spark, awkward_dir, str(tmp_path))
+        return {row.table_name for row in audit.collect() if row.leaked_rows}
+
+    before = leaking_tables()
+    repairs.scrub_leaked_emails(spark, awkward_dir, str(tmp_path))
+    assert before >= {"film_sales", "staged_sales"}
+    assert leaking_tables() == before - {"film_sales"}

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lobbycard.jobs import JOBS
-from lobbycard.model import LONG, REJECTS, WAREHOUSE, schema_of
+from lobbycard.model import REJECTS, WAREHOUSE
 from lobbycard.plans.enrich_sql import REJECTED_SALES_SQL
 from lobbycard.plans.sales_sql import DISTINCT_SALES_SQL
+from lobbycard.schemas import LONG, schema_of
 from lobbycard.sources.store import Store
 from lobbycard.streaming import sales as streams
 from lobbycard.streaming.monitors import ENTRY_INTAKE, stream_entry_intake
