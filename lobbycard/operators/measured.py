@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lobbycard.files import scratch_folder
+from lobbycard.operators.rows import literal_table
 from lobbycard.session import together
 
 BROADCAST_SETTING = "spark.lobbycard.broadcastBytes"
@@ -73,15 +74,37 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(frame, frame.agg(_size(frame)).first()[0])
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Written:
-    """Write a frame to a new folder, computing its size and any ``metrics`` in the same pass."""
+def _write(
+    frame: DataFrame, path: str, metrics: dict[str, Column], folder_per: str | None = None
+) -> dict[str, Any]:
     observation = Observation()
     wanted = {"_size": _size(frame), "_rows": F.count("*"), **metrics}
     observed = frame.observe(observation, *(value.alias(name) for name, value in wanted.items()))
-    observed.write.parquet(path)
-    found = observation.get
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return Written(stored, found.pop("_size"), path, found.pop("_rows"), found)
+    observed.write.parquet(path, partitionBy=folder_per)
+    return observation.get
+
+
+def _read_back(frame: DataFrame, path: str, rows: int) -> DataFrame:
+    spark, schema = frame.sparkSession, frame.schema.toNullable()
+    return spark.read.schema(schema).parquet(path) if rows else literal_table(spark, [], schema)
+
+
+def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Written:
+    """Write a frame to a new folder, computing its size and any ``metrics`` in the same pass."""
+    found = _write(frame, path, metrics)
+    size, rows = found.pop("_size"), found.pop("_rows")
+    return Written(_read_back(frame, path, rows), size, path, rows, found)
+
+
+def write_split(frame: DataFrame, path: str, flag: str) -> tuple[Written, Written]:
+    """In one pass, write the rows whose non-null ``flag`` is true apart from the others."""
+    found = _write(frame, path, {"flagged": F.count_if(flag)}, folder_per=flag)
+
+    def half(value: str, rows: int) -> Written:
+        folder = f"{path}/{flag}={value}"
+        return Written(_read_back(frame.drop(flag), folder, rows), found["_size"], folder, rows)
+
+    return half("true", found["flagged"]), half("false", found["_rows"] - found["flagged"])
 
 
 def stash(frame: DataFrame, **metrics: Column) -> Written:

@@ -102,12 +102,16 @@ def overwrite_on_version(target: DataFrame, batch: Measured, rules: MergeRules)
     return _take_version(paired, rules, F.lit(False)).select(*target.columns, OVERWRITTEN)
 
 
-def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
+def merge(
+    target: DataFrame, batch: Measured, rules: MergeRules, *never_insert: DataFrame
+) -> DataFrame:
     """``absent_rows``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
 
     One full join on the key does both the inserts and the overwrites, so the target is shuffled
     by key once, or not at all if the batch can be broadcast. Besides the three flags, each row has
     a struct ``previous`` with the values that it had before.
+
+    If ``target`` is only part of a table, ``never_insert`` names the keys that the rest blocks.
     """
     owner, attribute = rules.owner, rules.attribute
     values = stack(target.select(owner, attribute).dropna(), batch.frame.select(owner, attribute))
@@ -118,7 +122,8 @@ def merge(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     )
     # Blocked keys join in as stand-ins for stored rows, so the batch finds their places taken.
     stored = pack_key(target.withColumn("_stored", F.lit(True)), rules.key)
-    taken = stack(stored, pack_key(blocked.withColumn("_stored", F.lit(False)), rules.key))
+    stand_ins = stack(blocked, *never_insert).withColumn("_stored", F.lit(False))
+    taken = stack(stored, pack_key(stand_ins, rules.key))
     incoming = batch.reshape(pack_key(_incoming(batch.frame, rules), rules.key))
     paired = unpack_key(lookup(taken, incoming, ["_key"], "full", keys_like=stored))
 
@@ -143,6 +148,22 @@ def merge_into_empty(batch: Measured, rules: MergeRules) -> DataFrame:
     return rows.withColumns({INSERTED: F.lit(True), OVERWRITTEN: F.lit(False)})
 
 
+def with_reach(target: DataFrame, batches: Measured, rules: MergeRules) -> DataFrame:
+    """Flag as ``in_reach`` the rows that have a key of the batches or another attribute than they.
+
+    No order of merging the batches can change the other rows.
+    """
+    owner, attribute = rules.owner, F.col(rules.attribute)
+    keys = batches.frame.select(*rules.key).distinct().withColumn("_wanted", F.lit(True))
+    spans = batches.frame.groupBy(owner).agg(
+        F.min(attribute).alias("_least"), F.max(attribute).alias("_greatest")
+    )
+    paired = lookup(target, batches.derive(keys), rules.key, "left")
+    paired = lookup(paired, batches.derive(spans), [owner], "left", keys_like=target)
+    disputed = differs(attribute, F.col("_least")) | differs(attribute, F.col("_greatest"))
+    return paired.select(*target.columns, (F.isnotnull("_wanted") | disputed).alias("in_reach"))
+
+
 def _incoming(batch: DataFrame, rules: MergeRules) -> DataFrame:
     return batch.select(*rules.key, F.struct(*rules.order, rules.attribute).alias("_incoming"))
 

@@ -124,7 +124,7 @@ def write_changes(store: Store, table: str, changed: DataFrame, load_date: date)
     return only_columns(written, WAREHOUSE_SCHEMA.names)
 
 
-def write_merged(store: Store, batch: Measured, load_date: date) -> Written:
+def _write_merged(store: Store, batch: Measured, load_date: date) -> Written:
     """Write, without publishing it, the store's warehouse with a reduced batch merged in."""
     with files.scratch_step(store.spark):
         if store.folders(WAREHOUSE):
@@ -149,7 +149,7 @@ def load_batch(
         progress(STAGED)
         warehouse, others = together(
             store.spark,
-            partial(write_merged, store, staged, load_date),
+            partial(_write_merged, store, staged, load_date),
             partial(store.write_all, set_aside),
         )
         progress(WRITTEN)

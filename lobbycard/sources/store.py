@@ -7,6 +7,7 @@ file. A store expects one writer at a time.
 """
 
 import json
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lobbycard import files
 from lobbycard.errors import PublishConflict
-from lobbycard.operators.measured import Written, write_measured
+from lobbycard.operators.measured import Written, write_measured, write_split
 from lobbycard.operators.rows import literal_table
 from lobbycard.session import together
 
@@ -73,10 +74,13 @@ class Store:
         """Write rows to a new folder. No reader sees them until they are published."""
         folder = self._new_folder(label)
         written = write_measured(rows, folder.path, **metrics)
-        if written.rows:
-            return written
-        folder.remove()
-        return replace(written, frame=literal_table(self.spark, [], written.frame.schema))
+        if not written.rows:
+            folder.remove()
+        return written
+
+    def write_split(self, rows: DataFrame, label: str, flag: str) -> tuple[Written, Written]:
+        """Like ``write``, keeping the rows whose ``flag`` is true apart from the others."""
+        return write_split(rows, self._new_folder(label).path, flag)
 
     def write_all(self, tables: Mapping[str, DataFrame | Written]) -> dict[str, Written]:
         """Write those of the frames that are not written yet, side by side."""
@@ -96,13 +100,15 @@ class Store:
 
         Frames that are not written yet are written first.
         """
-        append = append or {}
-        changes = self.write_all({**(tables or {}), **append})
-        after = {name: table for name, table in self._state["tables"].items() if name not in drop}
-        for name, rows in changes.items():
+        replacing, adding = together(
+            self.spark, partial(self.write_all, tables or {}), partial(self.write_all, append or {})
+        )
+        gone = {*drop, *replacing}
+        after = {name: table for name, table in self._state["tables"].items() if name not in gone}
+        for name, rows in [*replacing.items(), *adding.items()]:
             schema = rows.frame.schema.jsonValue()
-            kept = self.folders(name) if name in append else []
-            if kept and schema != self._state["tables"][name]["schema"]:
+            kept = after[name]["folders"] if name in after else []
+            if kept and schema != after[name]["schema"]:
                 raise ValueError(f"the rows to append do not have the columns of {name}")
             after[name] = {"schema": schema, "folders": kept + ([rows.path] if rows.rows else [])}
         self._advance(after, {**self._state["marks"], **(marks or {})})
@@ -126,6 +132,7 @@ class Store:
         A reader may still be using one, so removing them is left to the owner's retention policy.
         """
         used = {folder for name in self._state["tables"] for folder in self.folders(name)}
+        used |= {posixpath.dirname(folder) for folder in used}
         return sorted(set(files.children(self.spark, f"{self.root}/data")) - used)
 
     def _new_folder(self, label: str) -> files.FreshFolder:

@@ -133,9 +133,12 @@ def test_strict_replay_skips_and_reports_faulty_batches(request, spark, data, tm
     assert {row.staged_on for row in reported} == days - {entry[0] for entry in log}
 
 
-@pytest.mark.parametrize("data", ["small_dir", "empty_dir"])
-def test_backfill_reports_each_load(request, spark, data):
-    folder = request.getfixturevalue(data)
+@pytest.mark.parametrize(
+    ("session", "data"),
+    [("spark", "small_dir"), ("spark", "empty_dir"), ("shuffling_spark", "awkward_dir")],
+)
+def test_backfill_reports_each_load(request, session, data):
+    spark, folder = map(request.getfixturevalue, (session, data))
     _, log = replay_by_hand(folder, strict=False)
     assert_same_rows(batches.backfill_staged_batches(spark, folder), log)
 
@@ -153,6 +156,22 @@ def test_backfill_resumes_with_the_first_unpublished_batch(spark, awkward_dir, t
     assert store.read(QUARANTINE).count() == sum(entry[2] for entry in log)
 
 
+def test_backfill_writes_the_bulk_of_the_warehouse_only_once(spark, small_dir, tmp_path):
+    releases = []
+
+    def note_folders(step):
+        if step == PUBLISHED:
+            releases.append(Store(spark, str(tmp_path)).folders(WAREHOUSE))
+
+    batches.backfill_staged_batches(spark, small_dir, str(tmp_path), note_folders)
+    [shared] = set.intersection(*map(set, releases))
+    assert len(releases) > 1
+    assert spark.read.parquet(shared).count() > len(read_dicts(small_dir, "film_sales")) / 2
+    store = Store(spark, str(tmp_path))
+    assert not any(shared.startswith(folder) for folder in store.unused_folders())
+    assert_same_rows(store.read(WAREHOUSE), replay_by_hand(small_dir, strict=False)[0])
+
+
 def test_summary_takes_a_merge_only_once(spark, awkward_dir, tmp_path):
     first = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
     second = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
