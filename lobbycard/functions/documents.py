@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark accepts more than JSON allows, yet refuses texts over 20 million characters.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _END = "_end_of_body"
 
 
@@ -21,7 +26,7 @@ def json_object(body: Column | str, keys: Sequence[str]) -> Column:
     # The parser stops after the first value. Reaching a marker put behind the body proves that
     # the body is neither cut off nor followed by anything else.
     marked = F.concat(F.lit("["), body, F.lit(f', {{"{_END}": true}}]'))
-    parsed = F.from_json(marked, f"array<struct<{fields}>>", _STANDARD_JSON)
+    parsed = F.from_json(marked, f"array<struct<{fields}>>", STANDARD_JSON)
 
     def if_whole(values: Column) -> Column:
         return F.when(F.get(values, 1)[_END].isNotNull(), F.get(values, 0))

@@ -1,8 +1,8 @@
 """Inserts and updates as functions from the old table to the new one.
 
-Each returns its rows with a flag for each kind of change that it can make.
-Nothing is deleted. A value counts as changed only if the old and the new one are both non-null
-and unequal, so a gap on either side never triggers an update.
+Each returns its rows with a flag for each kind of change that it can make. Nothing is deleted. A
+value counts as changed only if the old and the new one are both non-null and unequal, so a gap on
+either side never triggers an update.
 """
 
 from dataclasses import dataclass

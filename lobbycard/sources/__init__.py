@@ -1 +1 @@
-"""Where rows come from and go to: files, databases, the web catalogue and stores."""
+"""Where rows come from and go to: data folders, databases, the web catalogue and stores."""

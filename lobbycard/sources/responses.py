@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_date
-from lobbycard.functions.documents import json_object, json_text, json_value
+from lobbycard.functions.documents import STANDARD_JSON, json_object, json_text, json_value
 from lobbycard.functions.text import is_overwide
 from lobbycard.model import RESPONSE_SCHEMA, WIDTHS
 
@@ -87,4 +87,4 @@ def save_as_json(responses: DataFrame, folder: str) -> None:
 
 def read_saved_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read an archive of responses. A damaged line is an error, not a silently lost page."""
-    return spark.read.schema(RESPONSE_SCHEMA).json(folder, mode="FAILFAST")
+    return spark.read.schema(RESPONSE_SCHEMA).options(**STANDARD_JSON).json(folder, mode="FAILFAST")

@@ -48,6 +48,8 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table. The frame does not change with later releases."""
+        if not self.exists(name):
+            raise LookupError(f"the store {self.root} has no table {name}")
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
         if not self.folders(name):
             return literal_table(self.spark, [], schema)
@@ -61,7 +63,7 @@ class Store:
         """Create a typed table unless it exists, and tell whether it was created.
 
         It starts empty, or with the Parquet rows at ``rows_at``. Those are read in place and never
-        changed, so working on a copy of a large table costs nothing until the first release.
+        changed, so a copy of a large table costs nothing. They must stay until it is replaced.
         """
         if self.exists(name):
             return False

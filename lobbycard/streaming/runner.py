@@ -1,7 +1,7 @@
 """Running a stream into a store so that every micro-batch takes effect exactly once.
 
-A run resumes where the last one on the same store ended, however that ended.
-There are no watermarks, because rows arrive months late and none may be dropped.
+A run resumes where the last one on the same store ended, however that ended. There are no
+watermarks, because rows arrive months late and none may be dropped.
 """
 
 from collections.abc import Callable

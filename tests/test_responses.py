@@ -6,7 +6,7 @@ from lobbycard.model import QUARANTINE, RESPONSE_SCHEMA
 from lobbycard.plans.catalogue import scan_ship_pages
 from lobbycard.sources.responses import decode_films, decode_pages, read_saved_json, save_as_json
 from lobbycard.sources.store import Store
-from tests.support import assert_same_rows, frame, page_url, rows_of
+from tests.support import assert_same_rows, frame, page, page_url, rows_of
 
 
 def answered(spark, bodies):
@@ -74,6 +74,13 @@ def test_archive_gives_back_exactly_what_was_saved(spark, tmp_path):
     assert_same_rows(read_saved_json(spark, str(tmp_path / "saved")), rows)
 
 
+def test_a_very_long_page_is_archived_and_decoded_whole(spark, tmp_path):
+    long_page = page(1, None, {"notes": "x" * 21_000_000, "name": "Heron"})
+    save_as_json(frame(spark, RESPONSE_SCHEMA, [long_page.values()]), str(tmp_path / "saved"))
+    decoded = decode_pages(read_saved_json(spark, str(tmp_path / "saved")))
+    assert decoded.first().ships == [("Heron", None)]
+
+
 def test_scan_quarantines_unusable_pages(spark, awkward_dir, tmp_path):
     scan_ship_pages(spark, awkward_dir, str(tmp_path))
     quarantined = Store(spark, str(tmp_path)).read(QUARANTINE)
