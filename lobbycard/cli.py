@@ -7,7 +7,6 @@ import os
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
-from urllib.parse import urljoin
 
 from lobbycard.errors import LoadRefused
 from lobbycard.jobs import JOBS
@@ -69,8 +68,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _load_live(arguments: argparse.Namespace) -> None:
     store = _store(arguments)
-    # Links are followed only within the sites that the crawl starts from.
-    service = WebService(allowed=tuple({urljoin(url, "/") for url in arguments.start_urls}))
+    service = WebService.for_sites_of(arguments.start_urls)
     first_pages = url_table(store.spark, arguments.start_urls)
     systems = LiveSystems(
         _database(arguments), arguments.table, service, first_pages, arguments.date_column

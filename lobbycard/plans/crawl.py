@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.operators.graphs import walk_chains
@@ -21,13 +21,16 @@ PAGE_RESPONSES = "ship_pages"
 FILM_RESPONSES = "film_docs"
 
 _NUMBERED_PAGE = r"\A(.*[?&]page=)([0-9]{1,15})\z"
-# Each wave of requests looks this many times further ahead than the one before, up to a limit
-# that keeps one series' guesses a small array.
-_LOOK_AHEAD_GROWTH = 4
-_MOST_LOOK_AHEAD = 1 << 20
-# The first waves are small and follow any page's link. Later ones follow only links that a series
-# really reaches, or a service that answers every page number could lead the crawl on for ever.
-_TRUSTING_WAVES = 4
+# Each usable page earns its series this many guesses in the next wave. That bounds the wasted
+# requests by the useful ones, however the pages are numbered.
+_GUESSES_PER_PAGE = 4
+# One series' guesses are an array, which must stay small.
+_MOST_GUESSES = 1 << 20
+# Before more guesses than this, a link must be shown to be reachable. Otherwise a service that
+# answers every page number could lead the crawl on for ever.
+_UNPROVEN_GUESSES = 500
+# This many waves are joined into one table, so that a long crawl's plans stay short.
+_MOST_WAVES_APART = 16
 
 
 def url_table(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
@@ -40,50 +43,51 @@ def _walk(first_pages: DataFrame, pages: DataFrame) -> Measured:
     return walk_chains(first_pages.select(F.col("url").alias("node")), links)
 
 
-def _with_following_pages(urls: DataFrame, count: int) -> DataFrame:
-    """The URLs and, where one ends in a page number, the ``count`` page numbers after it."""
-    series = F.regexp_extract("url", _NUMBERED_PAGE, 1).alias("series")
-    number = F.regexp_extract("url", _NUMBERED_PAGE, 2).try_cast("long")
-    ahead = urls.select(series, F.explode(F.sequence(number + 1, number + count)).alias("page"))
-    return stack(urls, ahead.select(F.concat("series", F.col("page").cast("string")).alias("url")))
-
+def _series() -> Column:
+    """The URL without its page number, if it has one."""
+    return F.regexp_replace("url", _NUMBERED_PAGE, "$1").alias("series")
 
-def _not_fetched(urls: DataFrame, waves: Sequence[Written]) -> DataFrame:
-    if not waves:
-        return urls
-    return urls.distinct().join(stack(*(wave.frame for wave in waves)), "url", "anti")
 
-
-def _reached(starts: DataFrame, waves: Sequence[Written]) -> DataFrame:
-    walked = _walk(starts, stack(*(wave.frame for wave in waves)))
-    return walked.frame.select(F.col("node").alias("url")).distinct()
+def _with_guesses(owed: DataFrame) -> DataFrame:
+    """The URLs and, where one ends in a page number, as many following numbers as ``guesses``."""
+    number = F.regexp_extract("url", _NUMBERED_PAGE, 2).try_cast("long")
+    following = F.explode(F.sequence(number + 1, number + F.col("guesses"))).alias("page")
+    guessed = owed.select(_series(), following).selectExpr("series || string(page) AS url")
+    return stack(owed.select("url"), guessed).distinct()
 
 
-def _links_to_follow(starts: DataFrame, waves: Sequence[Written]) -> DataFrame:
-    if not waves:
-        return starts
-    if len(waves) > _TRUSTING_WAVES:
-        return _reached(starts, waves)
-    return waves[-1].frame.select(F.col("next_url").alias("url")).dropna()
+def _owed(links: DataFrame, fetched: DataFrame, last_wave: DataFrame) -> Written:
+    """The linked URLs that are not fetched yet, with the guesses that their series has earned."""
+    open_links = links.distinct().join(fetched, "url", "anti").select("url", _series())
+    tallies = stack(open_links, last_wave.where(is_usable()).select(_series())).groupBy("series")
+    earned = F.try_divide(_GUESSES_PER_PAGE * F.count_if(F.isnull("url")), F.count("url"))
+    guesses = F.least(F.greatest(F.ceil(earned), F.lit(1)), F.lit(_MOST_GUESSES)).alias("guesses")
+    return stash(open_links.join(tallies.agg(guesses), "series"), most_guesses=F.max("guesses"))
 
 
 def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     """The response of every page that the next links lead to from the ``url`` of ``first_pages``.
 
     Waiting for each link would take one wave of requests per page of the longest series. Each wave
-    therefore also guesses the following page numbers, ever further ahead. No URL is requested
-    twice, and guessed pages that no link turns out to reach are left out.
+    therefore also guesses the following page numbers, the more the better that worked before. No
+    URL is requested twice, and guessed pages that no link turns out to reach are left out.
     """
     starts = first_pages.select("url").dropna().distinct()
-    waves: list[Written] = []
-    while not waves or waves[-1].metrics["links"]:
-        look_ahead = min(_LOOK_AHEAD_GROWTH ** (len(waves) + 1), _MOST_LOOK_AHEAD)
-        owed = _not_fetched(_links_to_follow(starts, waves), waves)
-        wanted = _not_fetched(_with_following_pages(owed, look_ahead), waves)
+    wanted = _with_guesses(starts.withColumn("guesses", F.lit(_GUESSES_PER_PAGE)))
+    waves: list[DataFrame] = []
+    while True:
+        if len(waves) == _MOST_WAVES_APART:
+            waves = [stash(stack(*waves)).frame]
         answers = decode_pages(service.fetch(wanted).withColumn("raw_body", F.col("body")))
-        waves.append(stash(answers.drop("ships"), links=F.count("next_url")))
-    linked = stack(*(wave.frame for wave in waves)).join(_reached(starts, waves), "url")
-    return linked.select("url", "status", F.col("raw_body").alias("body"))
+        waves.append(wave := stash(answers.drop("ships")).frame)
+        fetched = stack(*waves)
+        owed = _owed(wave.selectExpr("next_url AS url").dropna(), fetched, wave)
+        if not owed.rows or owed.metrics["most_guesses"] > _UNPROVEN_GUESSES:
+            reached = _walk(starts, fetched).frame.selectExpr("node AS url").distinct()
+            owed = _owed(reached, fetched, wave)
+            if not owed.rows:
+                return fetched.join(reached, "url").selectExpr("url", "status", "raw_body AS body")
+        wanted = _with_guesses(owed.frame).join(fetched, "url", "anti")
 
 
 def crawl_catalogue(
@@ -111,7 +115,7 @@ def crawl_live_catalogue(
     runs the same crawl offline: the data folder's saved responses answer in the service's place.
     """
     if start_urls:
-        service, first_pages = WebService(), url_table(spark, start_urls)
+        service, first_pages = WebService.for_sites_of(start_urls), url_table(spark, start_urls)
     else:
         saved = read_crawl(spark, data_dir)
         service, first_pages = RecordedService(stack(*saved)), saved.pages.where(is_first_page())

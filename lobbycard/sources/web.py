@@ -1,11 +1,12 @@
 """The catalogue service as a function from a frame of URLs to a frame of responses."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
+from urllib.parse import urljoin
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -59,6 +60,11 @@ class WebService:
     allowed: tuple[str, ...] = ("https://", "http://")
     opener: Callable = urlopen
 
+    @classmethod
+    def for_sites_of(cls, urls: Iterable[str]) -> "WebService":
+        """A service that stays within the sites that the URLs are on."""
+        return cls(allowed=tuple(sorted({urljoin(url, "/") for url in urls})))
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """See ``Service.fetch``."""
         # The closures leave ``self`` out, so the executors need not have this package installed.

@@ -4,6 +4,8 @@ import io
 import uuid
 from collections import Counter
 from datetime import date
+from itertools import pairwise
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -11,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lobbycard.cli import main
-from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, WAREHOUSE
+from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, RESPONSE_SCHEMA, WAREHOUSE
+from lobbycard.plans import crawl
 from lobbycard.plans.crawl import crawl_pages, url_table
 from lobbycard.plans.live import LiveSystems, load_live_dimension, load_live_sales
 from lobbycard.plans.loads_sql import LOADED_DIMENSION_SQL, LOADED_WAREHOUSE_SQL
@@ -19,10 +22,11 @@ from lobbycard.plans.sales import read_database_sales, read_sales, stage_extract
 from lobbycard.sources.jdbc import Database, balanced_predicates
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
-from lobbycard.sources.web import WebService
+from lobbycard.sources.web import RecordedService, WebService
 from tests.support import (
     SITE,
     assert_same_rows,
+    frame,
     page,
     page_url,
     plan_of,
@@ -123,6 +127,27 @@ def test_crawl_is_not_led_on_by_pages_beyond_the_last(spark, tmp_path):
     assert len((tmp_path / "log").read_text().split()) < 2000
 
 
+def test_crawl_stops_guessing_where_guesses_fail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawl, "_MOST_WAVES_APART", 3)
+    numbers = [1, *range(1000, 8000, 1000), None]
+    linked = [page(number, following) for number, following in pairwise(numbers)]
+    crawled = crawl_pages(answering(linked, tmp_path / "log"), url_table(spark, [page_url(1)]))
+    assert_same_rows(crawled, [answer.values() for answer in linked])
+    assert len((tmp_path / "log").read_text().split()) <= 5 * len(linked)
+
+
+def test_a_long_series_takes_few_waves(spark):
+    linked = [page(number, number + 1).values() for number in range(1, 1500)]
+    service = Mock(wraps=RecordedService(frame(spark, RESPONSE_SCHEMA, linked)))
+    crawled = crawl_pages(service, url_table(spark, [page_url(1)]))
+    assert_same_rows(crawled, [*linked, (page_url(1500), None, None)])
+    assert service.fetch.call_count <= 5
+
+
+def test_links_are_followed_only_within_the_starting_sites():
+    assert WebService.for_sites_of([page_url(1), page_url(1, series=2)]).allowed == (f"{SITE}/",)
+
+
 @pytest.mark.parametrize(
     ("name", "start", "load", "expected"),
     [
