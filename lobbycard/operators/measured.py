@@ -1,4 +1,4 @@
-"""Frames of known size. Nothing is broadcast by this library unless its size was counted."""
+"""Frames of known size. A frame that grows with the data is broadcast only if counted small."""
 
 from dataclasses import dataclass, field
 from functools import partial

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
 from lobbycard.operators.measured import Measured, stash
 from lobbycard.operators.rows import greatest_per_key, stack
+from lobbycard.operators.sieve import sieve
 from lobbycard.operators.wildcards import not_in, wildcard_matches
 from lobbycard.session import together
 
@@ -98,7 +99,7 @@ def upsert_attributes(
 
 def overwrite_on_version(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     """Overwrite the rows whose key has another version, newer or older, in a reduced batch."""
-    paired = lookup(target, batch.reshape(_incoming(batch.frame, rules)), rules.key, "left")
+    paired = _paired_by_key(target, batch.reshape(_incoming(batch.frame, rules)), rules)
     return _take_version(paired, rules, F.lit(False)).select(*target.columns, OVERWRITTEN)
 
 
@@ -108,24 +109,25 @@ def merge(
     """``absent_rows``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
 
     One full join on the key does both the inserts and the overwrites, so the target is shuffled
-    by key once, or not at all if the batch can be broadcast. Besides the three flags, each row has
-    a struct ``previous`` with the values that it had before.
+    at most once: not at all for a batch that can be broadcast, and only its likely matches for a
+    middling one. Besides the three flags, each row has its earlier values as ``previous``.
 
     If ``target`` is only part of a table, ``never_insert`` names the keys that the rest blocks.
     """
     owner, attribute = rules.owner, rules.attribute
     values = stack(target.select(owner, attribute).dropna(), batch.frame.select(owner, attribute))
-    offered, blocked = together(
+    offered, blocked, (candidates, others) = together(
         target.sparkSession,
         partial(_corrections, batch, values, rules),
         partial(wildcard_matches, batch, target, rules.key, rules.nullable),
+        partial(sieve, target.withColumn("_stored", F.lit(True)), batch, rules.key),
     )
     # Blocked keys join in as stand-ins for stored rows, so the batch finds their places taken.
-    stored = pack_key(target.withColumn("_stored", F.lit(True)), rules.key)
+    stored = pack_key(candidates, rules.key)
     stand_ins = stack(blocked, *never_insert).withColumn("_stored", F.lit(False))
     taken = stack(stored, pack_key(stand_ins, rules.key))
     incoming = batch.reshape(pack_key(_incoming(batch.frame, rules), rules.key))
-    paired = unpack_key(lookup(taken, incoming, ["_key"], "full", keys_like=stored))
+    paired = stack(unpack_key(lookup(taken, incoming, ["_key"], "full", keys_like=stored)), others)
 
     is_new = F.isnull("_stored")
     paired = paired.where(is_new | F.col("_stored")).withColumns(
@@ -158,12 +160,17 @@ def with_reach(target: DataFrame, batches: Measured, rules: MergeRules) -> DataF
     spans = batches.frame.groupBy(owner).agg(
         F.min(attribute).alias("_least"), F.max(attribute).alias("_greatest")
     )
-    paired = lookup(target, batches.derive(keys), rules.key, "left")
+    paired = _paired_by_key(target, batches.derive(keys), rules)
     paired = lookup(paired, batches.derive(spans), [owner], "left", keys_like=target)
     disputed = differs(attribute, F.col("_least")) | differs(attribute, F.col("_greatest"))
     return paired.select(*target.columns, (F.isnotnull("_wanted") | disputed).alias("in_reach"))
 
 
+def _paired_by_key(target: DataFrame, side: Measured, rules: MergeRules) -> DataFrame:
+    candidates, others = sieve(target, side, rules.key)
+    return stack(lookup(candidates, side, rules.key, "left"), others)
+
+
 def _incoming(batch: DataFrame, rules: MergeRules) -> DataFrame:
     return batch.select(*rules.key, F.struct(*rules.order, rules.attribute).alias("_incoming"))
 

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobbycard.files import scratch_step
+from lobbycard.files import exists, scratch_step
 from lobbycard.operators.measured import Written, stash
 from lobbycard.session import using_settings
 from lobbycard.sources.store import Store
@@ -93,7 +93,9 @@ def run_stream(
     After a stop, Spark delivers the last batch again. If its number is already published, it is
     not applied twice. A store therefore belongs to one stream.
     """
-    spark = store.spark
+    spark, checkpoint = store.spark, f"{store.root}/checkpoint"
+    if store.mark(_LAST_BATCH) is not None and not exists(spark, checkpoint):
+        raise ValueError(f"{checkpoint} is gone, so new batches would be taken for published ones")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if number <= store.mark(_LAST_BATCH, -1):
@@ -112,7 +114,7 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{pace.every_seconds} seconds")
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with using_settings(spark, unset):
-        query = writer.start(checkpointLocation=f"{store.root}/checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lobbycard.operators.joins import fan_out, lookup
 from lobbycard.operators.measured import BROADCAST_SETTING, measure, stash
+from lobbycard.operators.sieve import sieve
 from lobbycard.operators.wildcards import not_in
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, session_with
 
@@ -51,6 +52,14 @@ def test_a_key_that_is_crowded_on_the_side_is_spread_too(spark):
     assert max(sizes) < 48_000 / 6
 
 
+def test_the_sieve_passes_every_match_and_little_else(shuffling_spark):
+    table = shuffling_spark.range(50_000).selectExpr("id", "nullif(id % 3, 0) AS other")
+    side = table.where("id % 10 = 0").withColumn("id", F.col("id").cast("int"))
+    candidates, others = sieve(table, measure(side), ["id", "other"])
+    assert others.where("id % 10 = 0").isEmpty()
+    assert candidates.count() == 50_000 - others.count() < 6500
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     session = session_with(spark, {BROADCAST_SETTING: "5000"})
     facts = session.range(10)

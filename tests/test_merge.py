@@ -27,7 +27,15 @@ from lobbycard.plans.shared_sql import SOUND_FEED
 from lobbycard.plans.warehouse import PUBLISHED, WAREHOUSE_RULES, WRITTEN
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
-from tests.support import assert_same_rows, frame, nulls_least, read_dicts, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    frame,
+    nulls_least,
+    plan_of,
+    read_dicts,
+    rows_of,
+    run_sql,
+)
 
 TODAY = date(2025, 1, 15)
 
@@ -112,6 +120,18 @@ def test_merge_equals_merging_by_hand(spark, warehouse, rows):
     assert tuple(sum(row[flag] for row in stamped) for flag in CHANGES) == changes
 
 
+def test_a_batch_small_enough_to_sieve_the_warehouse(shuffling_spark, awkward_dir):
+    warehouse = read_dicts(awkward_dir, "film_sales")
+    sound = f"WITH {SOUND_FEED} SELECT *, NULL AS load_date FROM used ORDER BY ALL"
+    rows = run_sql(awkward_dir, sound).to_pylist()[::4]
+    staged = frame(shuffling_spark, WAREHOUSE_SCHEMA, as_tuples(rows))
+    target = read_table(shuffling_spark, awkward_dir, "film_sales")
+    merged = merge(target, stash(reduce_batch(staged, WAREHOUSE_RULES)), WAREHOUSE_RULES)
+    assert "bit_or" in plan_of(merged)
+    stamped = stamp(merged, "load_date", TODAY).collect()
+    assert_same_rows(as_tuples(stamped), as_tuples(merge_by_hand(warehouse, rows, TODAY)[0]))
+
+
 def test_insert_then_correct_then_overwrite_equals_one_merge(spark, awkward_dir):
     target = read_table(spark, awkward_dir, "film_sales")
     batch = stash(reduce_batch(split_feed(read_feed(spark, awkward_dir))[0], WAREHOUSE_RULES))

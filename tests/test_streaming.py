@@ -1,5 +1,6 @@
 """Streams end in the same table however their rows arrive and wherever they are stopped."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -138,6 +139,13 @@ def test_a_stream_does_not_take_over_another_warehouse(spark, small_dir, tmp_pat
         streams.stream_load_warehouse(spark, small_dir, str(tmp_path))
 
 
+def test_a_store_copied_without_its_checkpoint_is_refused(spark, small_dir, tmp_path):
+    stream_entry_intake(spark, small_dir, str(tmp_path / "store"))
+    shutil.copytree(tmp_path / "store/releases", tmp_path / "copy/releases")
+    with pytest.raises(ValueError, match="checkpoint is gone"):
+        stream_entry_intake(spark, small_dir, str(tmp_path / "copy"))
+
+
 def test_a_continuous_stream_picks_up_files_that_arrive_later(spark, tmp_path):
     session, root = spark.newSession(), str(tmp_path / "store")
     entry = {"entry_id": 1, "received_at": datetime(2024, 11, 1, 12)}
