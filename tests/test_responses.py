@@ -17,6 +17,7 @@ def test_page_problems(spark):
     problems = {
         '{"next": null, "results": []}': None,
         ' {\n "r\\u0065sults": [1, null], "next": "x", "extra": {"a": 1, "a": 2}}\n': None,
+        '{"results": [{"crew": 1, "crew": 2}, {}], "next": null}': None,
         '{"next": null, "results": []} and more': "bad_json",
         '{"next": null, "results": []}, {}': "bad_json",
         '{"next": null, "results": []}]': "bad_json",
@@ -31,6 +32,8 @@ def test_page_problems(spark):
         '{"next": null, "results": null}': "bad_value",
         '{"next": null, "results": {}}': "bad_value",
         '{"next": null, "results": "[]"}': "bad_value",
+        '{"results": {"a": [1]}, "next": null}': "bad_value",
+        '{"results": "", "next": null}': "bad_value",
     }
     decoded = decode_pages(answered(spark, problems))
     assert dict(decoded.select("url", "problem").collect()) == problems
