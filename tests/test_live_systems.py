@@ -10,17 +10,16 @@ from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lobbycard.cli import main
 from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, RESPONSE_SCHEMA, WAREHOUSE
 from lobbycard.plans import crawl
 from lobbycard.plans.crawl import crawl_pages, url_table
-from lobbycard.plans.live import LiveSystems, load_live_dimension, load_live_sales
 from lobbycard.plans.loads_sql import LOADED_DIMENSION_SQL, LOADED_WAREHOUSE_SQL
 from lobbycard.plans.sales import read_database_sales, read_sales, stage_extract_in_database
 from lobbycard.sources.jdbc import Database, balanced_predicates
-from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 from lobbycard.sources.web import RecordedService, WebService
 from tests.support import (
@@ -83,6 +82,19 @@ def test_staging_in_another_database_replaces_a_leftover(spark, source, awkward_
     assert_same_rows(staged, sales.groupBy(sales.columns).count())
 
 
+def test_rows_doubled_by_a_retried_task_are_written_anew(spark, monkeypatch):
+    database, write, doubling = embedded_database(spark), DataFrameWriter.jdbc, [True]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if doubling and doubling.pop():
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database.replace("numbers", spark.range(5))
+    assert_same_rows(spark.read.jdbc(database.url, "numbers"), spark.range(5))
+
+
 def test_a_crowded_day_is_cut_again():
     counts = {date(2024, 1, day): 10 for day in range(1, 21)} | {date(2024, 1, 10): 200}
     predicates = balanced_predicates(counts, "day", "id", parts=8)
@@ -149,27 +161,30 @@ def test_links_are_followed_only_within_the_starting_sites():
 
 
 @pytest.mark.parametrize(
-    ("name", "start", "load", "expected"),
+    ("name", "start", "expected"),
     [
-        (WAREHOUSE, "film_sales", load_live_sales, LOADED_WAREHOUSE_SQL),
-        (DIMENSION, "film_dim", load_live_dimension, LOADED_DIMENSION_SQL),
+        (WAREHOUSE, "film_sales", LOADED_WAREHOUSE_SQL),
+        (DIMENSION, "film_dim", LOADED_DIMENSION_SQL),
     ],
     ids=[WAREHOUSE, DIMENSION],
 )
-def test_import_load_and_export(spark, awkward_dir, tmp_path, name, start, load, expected):
+def test_import_load_and_export(spark, awkward_dir, tmp_path, monkeypatch, name, start, expected):
     database, root = embedded_database(spark), str(tmp_path / "store")
     for table, day in (("poster_sales", "sale_date"), (start, "load_date")):
         rows = read_table(spark, awkward_dir, table)
         database.replace(table, rows.withColumnRenamed(day, "timestamp"))
-    where = [database.url, start, "--store", root, "--name", name]
-    main(["import", *where, "--date-column", "timestamp"])
+
+    def command(action, table, *options):
+        return main([action, database.url, table, "--store", root, "--name", name, *options])
+
+    command("import", start, "--date-column=timestamp")
     with pytest.raises(ValueError, match="has rows"):
-        main(["import", *where])
+        command("import", start)
 
     saved = read_dicts(awkward_dir, "ship_pages") + read_dicts(awkward_dir, "film_docs")
-    first_pages = url_table(spark, [page_url(1), page_url(1, series=2), page_url(7, series=3)])
-    service = answering(saved, tmp_path / "log")
-    systems = LiveSystems(database, "poster_sales", service, first_pages, "timestamp")
-    load(Store(spark, root), systems, DEFAULT_LOAD_DATE)
-    main(["export", *where])
+    monkeypatch.setattr(WebService, "for_sites_of", lambda _: answering(saved, tmp_path / "log"))
+    starts = [f"--start-url={page_url(*first)}" for first in ((1, 1), (1, 2), (7, 3))]
+    dates = ["--date-column=timestamp", f"--load-date={DEFAULT_LOAD_DATE}"]
+    assert command("load-live", "poster_sales", *starts, *dates) == 0
+    command("export", start)
     assert_same_rows(spark.read.jdbc(database.url, start), run_sql(awkward_dir, expected))

@@ -14,7 +14,9 @@ from lobbycard.model import DIMENSION, REJECTS, STAGING, WAREHOUSE, WAREHOUSE_SC
 from lobbycard.plans import loads
 from lobbycard.plans.catalogue import read_crawl
 from lobbycard.plans.sales import read_sales
+from lobbycard.plans.summaries import summarize_sales
 from lobbycard.sources.store import Store
+from lobbycard.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     film,
@@ -74,6 +76,14 @@ def test_one_sale_becomes_one_row_per_film(spark, shop, root):
     assert store.unused_folders() == []
 
 
+def test_a_price_counts_once_unless_the_summary_is_by_film(spark, shop):
+    warehouse, price = read_table(spark, shop(), "film_sales"), PURCHASE["price"]
+    assert rows_of(summarize_sales(warehouse, [])) == [(1, 1, price)]
+    assert rows_of(summarize_sales(warehouse, ["promo_code"])) == [("tv", 1, 1, price)]
+    by_release = summarize_sales(warehouse, ["date_filmed"])
+    assert rows_of(by_release) == [(day, 1, 1, price) for day in RELEASES.values()]
+
+
 def test_email_and_quantity_are_never_read(spark, shop):
     folder = shop()
     # Reading either column as its declared type would fail.
