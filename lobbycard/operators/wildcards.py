@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lobbycard.operators.joins import lookup, pack_key, shared_keys, unmatched, unpack_key
 from lobbycard.operators.measured import Measured, stash
+from lobbycard.operators.sieve import sieve
 
 
 class _Gaps:
@@ -89,6 +90,7 @@ def not_in(
     """
     wanted = stash(rows.select(*keys).distinct())
     blocked = wildcard_matches(wanted, held, keys, keys if nullable is None else nullable)
-    taken = pack_key(held.select(*keys).unionByName(blocked), keys)
+    candidates, _ = sieve(held.select(*keys), wanted, keys)
+    taken = pack_key(candidates.unionByName(blocked), keys)
     free = wanted.derive(unmatched(wanted.reshape(pack_key(wanted.frame, keys)), taken, ["_key"]))
     return unpack_key(lookup(pack_key(rows, keys), free, ["_key"], "semi")).select(rows.columns)

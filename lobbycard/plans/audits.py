@@ -10,6 +10,7 @@ from lobbycard.operators.constraints import key_violations
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
 from lobbycard.operators.measured import stash
 from lobbycard.operators.rows import greatest_per_key, literal_table, stack
+from lobbycard.operators.sieve import sieve
 from lobbycard.plans.catalogue import read_pages, ship_entries
 from lobbycard.plans.sales import read_sales
 from lobbycard.plans.warehouse import read_warehouse
@@ -31,9 +32,9 @@ def check_warehouse_keys(
     warehouse = read_warehouse(spark, data_dir, store_dir)
     # Keys are counted first, so that only the offenders' whole rows have to be compared.
     offenders = stash(pack_key(key_violations(warehouse, WAREHOUSE_KEY), WAREHOUSE_KEY))
-    rows = lookup(pack_key(warehouse, WAREHOUSE_KEY), offenders, ["_key"])
+    candidates, _ = sieve(pack_key(warehouse, WAREHOUSE_KEY), offenders, ["_key"])
     counted = (
-        unpack_key(rows)
+        unpack_key(lookup(candidates, offenders, ["_key"]))
         .distinct()
         .groupBy(*WAREHOUSE_KEY, "row_count", "has_null")
         .agg(
