@@ -109,8 +109,8 @@ def merge(
     """``absent_rows``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
 
     One full join on the key does both the inserts and the overwrites, so the target is shuffled
-    at most once: not at all for a batch that can be broadcast, and only its likely matches for a
-    middling one. Besides the three flags, each row has its earlier values as ``previous``.
+    by key at most once: not at all for a batch that can be broadcast, and only its likely matches
+    for a middling one. Besides the three flags, each row has its earlier values as ``previous``.
 
     If ``target`` is only part of a table, ``never_insert`` names the keys that the rest blocks.
     """
