@@ -71,3 +71,27 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of the same key, or null.
+
+    The keys must not be null. Rows that tie in ``order`` are never parted, so it should tell the
+    rows of a hot key apart. In descending order this finds the next value instead.
+    """
+    ranged = _in_ranges(rows, [*keys, *order])
+    earlier = (Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_range", *keys).orderBy(*order)
+    local = ranged.withColumns(
+        {
+            "_carried": F.last(value, True).over(in_range.rowsBetween(*earlier)),
+            "_place": F.when(F.col(value).isNotNull(), F.row_number().over(in_range)),
+        }
+    )
+    ends = local.groupBy("_range", *keys).agg(F.max_by(value, "_place").alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*earlier)
+    handed = ends.select("_range", *keys, F.last("_last", True).over(across).alias("_handed"))
+    carried = local.join(handed, ["_range", *keys])
+    return carried.select(*rows.columns, F.coalesce("_carried", "_handed").alias(name))
