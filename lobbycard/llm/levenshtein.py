@@ -12,13 +12,16 @@ import pandas as pd
 
 MOST_EDITS = 2
 NO_MATCH = -1
+# A term that ends in this mark is a stem: any further letters may follow it.
+STEM = "*"
+_ANY_ENDING = -1
 _DEAD, _START = 0, 1
 Position = tuple[int, int]
 
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many innocent neighbours to be matched loosely."""
-    return min(len(term) // 4, MOST_EDITS)
+    return min(len(term.removesuffix(STEM)) // 4, MOST_EDITS)
 
 
 class FuzzyLexicon:
@@ -34,6 +37,7 @@ class FuzzyLexicon:
         self._children: list[dict[int, int]] = [{}]
         self._budgets = [MOST_EDITS]
         self._terms: dict[int, tuple[int, int]] = {}
+        self._endings: set[int] = set()
         for number, term in enumerate(terms):
             self._insert(number, term)
 
@@ -52,22 +56,23 @@ class FuzzyLexicon:
         """
         symbols = self._symbols.take(codes, mode="clip")
         words, at, states = np.arange(len(starts)), starts, np.full(len(starts), _START)
-        matches = []
+        last_states = np.full(len(starts), _DEAD)
         while len(words):
             which, distinct = pd.factorize(states * self._symbol_count + symbols[at])
             states, at = np.array(list(map(self._follow, distinct.tolist())))[which], at + 1
-            alive, ended = states != _DEAD, at == ends[words]
-            for word, state in zip(words[alive & ended].tolist(), states[alive & ended].tolist()):
-                edits, term = self._accepted[state]
-                if term != NO_MATCH:
-                    matches.append((word, term, edits))
-            going = np.flatnonzero(alive & ~ended)
+            last_states[words] = states
+            going = np.flatnonzero((states != _DEAD) & (at < ends[words]))
             words, at, states = words[going], at[going], states[going]
-        return np.array(sorted(matches), np.int64).reshape(-1, 3).T
+        survivors = np.flatnonzero(last_states != _DEAD)
+        which, distinct = pd.factorize(last_states[survivors])
+        accepted = np.array([self._accepted[state] for state in distinct], np.int64)
+        edits, terms = accepted.reshape(-1, 2)[which].T
+        return np.array([survivors, terms, edits])[:, terms != NO_MATCH]
 
     def _insert(self, number: int, term: str) -> None:
-        node = 0
-        for symbol in self._symbols[list(map(ord, term))].tolist():
+        node, is_stem = 0, term.endswith(STEM)
+        symbols = self._symbols[list(map(ord, term.removesuffix(STEM)))].tolist()
+        for symbol in symbols + [_ANY_ENDING] * is_stem:
             if symbol not in self._children[node]:
                 self._children[node][symbol] = len(self._children)
                 self._children.append({})
@@ -75,12 +80,15 @@ class FuzzyLexicon:
             node = self._children[node][symbol]
             self._budgets[node] = max(self._budgets[node], allowed_edits(term))
         self._terms[node] = number, allowed_edits(term)
+        if is_stem:
+            self._endings.add(node)
 
     def _skipping(self, node: int, edits: int) -> set[Position]:
         """A position, if any term below affords it, and those after leaving out further letters."""
         if edits > self._budgets[node]:
             return set()
-        further = (self._skipping(child, edits + 1) for child in self._children[node].values())
+        branches = self._children[node].items()
+        further = (self._skipping(child, edits + (edge != _ANY_ENDING)) for edge, child in branches)
         return {(node, edits)}.union(*further)
 
     def _move(self, position: Position, symbol: int) -> set[Position]:
@@ -88,8 +96,9 @@ class FuzzyLexicon:
         if (position, symbol) not in self._moves:
             node, edits = position
             branches = self._children[node].items()
-            down = (self._skipping(child, edits + (label != symbol)) for label, child in branches)
-            self._moves[position, symbol] = self._skipping(node, edits + 1).union(*down)
+            down = (self._skipping(child, edits + (edge != symbol)) for edge, child in branches)
+            staying = self._skipping(node, edits + (node not in self._endings))
+            self._moves[position, symbol] = staying.union(*down)
         return self._moves[position, symbol]
 
     def _follow(self, key: int) -> int:

@@ -22,6 +22,7 @@ from lobbycard.llm.packing import cut_pieces, pack_pieces
 from lobbycard.llm.sharding import document_size, histogram_sort
 from lobbycard.llm.substrings import remove_repeats
 from lobbycard.llm.tables import read_documents, read_labels, vocabulary_path
+from lobbycard.llm.toxicity import fit_toxicity, score_toxicity
 from lobbycard.llm.vocabularies import read_rank_file, read_tokenizer_json
 
 SHARDS = 16
@@ -38,6 +39,16 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model learned from two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(3, 1)
+    model = fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    matched = F.array_join("terms", " ").alias("matched_terms")
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out, "score", predicted, matched)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal bytes. The texts do not move."""
     described = ids_and_texts(read_documents(spark, data_dir)).select(
