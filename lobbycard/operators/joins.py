@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbycard.operators.measured import Measured
@@ -118,14 +118,20 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
     share = max(0.5 / partitions, _LEAST_HOT_SHARE)
     salts = [
         (hot.item, math.ceil(_SALTS_PER_PARTITION * partitions * hot.estimate / hot.total))
-        for hot in heavy_hitters(facts, F.xxhash64(*keys), share).collect()
+        for hot in heavy_hitters(facts, _key_hash(facts, keys), share).collect()
     ]
     return F.broadcast(literal_table(spark, salts, _HOT_KEYS)) if salts else None
 
 
+def _key_hash(rows: DataFrame, keys: list[str]) -> Column:
+    """A key of one long stands for itself, which adds nothing incompressible to a shuffle."""
+    is_number = [dict(rows.dtypes)[key] for key in keys] == ["bigint"]
+    return F.zeroifnull(keys[0]) if is_number else F.xxhash64(*keys)
+
+
 def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add the key's hash. Leading a join key, it lets sorts compare a number and not strings."""
-    return rows.withColumn("_hash", F.xxhash64(*keys))
+    return rows.withColumn("_hash", _key_hash(rows, keys))
 
 
 def _distinct_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
