@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbycard.llm.frames import ids_and_texts, kept_rows, row_key, settled
+from lobbycard.llm.frames import ids_and_texts, kept_rows, row_key, settled, stash_bulky
 from lobbycard.llm.fuse_filter import FuseFilter
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash
@@ -123,8 +123,8 @@ def _group_batch(rows: DataFrame) -> DataFrame:
     entries = stash(rows.drop("text")).frame
     shared = stash(entries.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = stash(lookup(rows, shared, ["digest"], "semi", keys_like=entries)).frame
-    groups = stash(suspects.groupBy("digest", "text").agg(F.max("row_key.doc_id").alias("doc_id")))
-    copies = lookup(suspects, groups, ["digest", "text"])
+    groups = suspects.groupBy("digest", "text").agg(F.max("row_key.doc_id").alias("doc_id"))
+    copies = lookup(suspects, stash_bulky(groups), ["digest", "text"])
     singles = lookup(entries, shared, ["digest"], "anti")
     return stack(
         copies.select("row_key", "digest", row_key().alias("leader")),

@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side."""
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from lobbycard.files import scratch_folder, scratch_step
 from lobbycard.llm.arrays import bounds_of, run_starts
 from lobbycard.operators.joins import lookup
-from lobbycard.operators.measured import Written, stash, write_measured
+from lobbycard.operators.measured import Measured, Written, stash, write_measured
 from lobbycard.session import using_settings
 
 # A task works through its Arrow batches in slabs of about this much text. Its memory then depends
 # on the longest single document, but not on the size of batches or partitions.
 SLAB_BYTES = 1 << 19
 _BYTES_PER_ROW = 128
-_EARLY_CLEAN_UP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def _slabs(batch: pa.RecordBatch, slab_bytes: int) -> Iterator[list[pa.Array]]:
@@ -125,13 +129,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stash_bulky(rows: DataFrame) -> Measured:
+    """Stash a join side that grows with the corpus's text. It is never broadcast, at any size."""
+    return Measured(stash(rows).frame, sys.maxsize)
+
+
 def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> Written:
     """Run a job of many steps into the shared folder, and keep nothing but its result.
 
     Every step ends in a written table, so its shuffle files can go as soon as it has ended.
     """
     target = scratch_folder(spark, "result").path
-    with scratch_step(spark), using_settings(spark, _EARLY_CLEAN_UP):
+    with scratch_step(spark), using_settings(spark, _STEP_SETTINGS):
         return write_measured(compute(), target)
 
 

@@ -36,6 +36,7 @@ from lobbycard.llm.frames import (
     settled,
     slab_column,
     slab_rows,
+    stash_bulky,
     unwrapped,
     wrapped,
 )
@@ -44,9 +45,9 @@ from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash
 from lobbycard.operators.rows import stack
 
-# Probes first meet a Bloom filter of the index, of at most this many 64-bit cells (64 MiB). A larger
-# index is probed in waves, each with a filter for its share of the hashes. Beyond the most waves the
-# filters fill up: more probes reach the exact join then, but only a wave's share at a time.
+# Probes first meet a Bloom filter of the index, of at most this many 64-bit cells (64 MiB). A
+# larger index is probed in waves, each with a filter for its share of the hashes. Beyond the most
+# waves the filters fill up: more probes reach the exact join then, but one wave's at a time.
 FILTER_CELLS = 1 << 23
 _BLOCKS_PER_CELL = 6
 _MOST_WAVES = 8
@@ -92,7 +93,7 @@ def _hits(probes: DataFrame, length: int) -> DataFrame:
         F.min(F.when(F.col("at") % length == 0, F.col("doc_id"))).alias("first_block"),
         F.max("doc_id").alias("last_run"),
     )
-    hit = stash(holders.where("first_block < last_run").select("hash"))
+    hit = stash_bulky(holders.where("first_block < last_run").select("hash"))
     return lookup(probes, hit, ["hash"], "semi").select("doc_id", "at")
 
 
@@ -131,23 +132,26 @@ def _windows_around(window: int, ids: pa.Array, texts: pa.Array, anchors: pa.Arr
     return _placed(words, ids, firsts[once], hashes[once])
 
 
-def _excerpts(touched: DataFrame, window: int) -> DataFrame:
-    """For each document with repeats: words of its references, and where each should line up."""
+def _seeds(touched: DataFrame, window: int) -> DataFrame:
+    """Stretches (doc_id, start, stop) that line up with a ``source_id`` after some ``shift``."""
     windows = stash(slab_rows(touched, partial(_windows_around, window), _PLACED_HASHES)).frame
     earliest = windows.groupBy("hash").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("at", "doc_id").alias("source_at"),
         F.max("doc_id").alias("last_id"),
     )
-    sources = stash(earliest.where("source_id < last_id").drop("last_id"))
+    sources = stash_bulky(earliest.where("source_id < last_id").drop("last_id"))
     later = lookup(windows, sources, ["hash"]).where("source_id < doc_id")
     aligned = later.groupBy("doc_id", "source_id", (F.col("source_at") - F.col("at")).alias("shift"))
-    seeds = stash(aligned.agg(F.min("at").alias("start"), (F.max("at") + window).alias("stop")))
+    return aligned.agg(F.min("at").alias("start"), (F.max("at") + window).alias("stop"))
 
+
+def _excerpts(touched: DataFrame, seeds: Written) -> DataFrame:
+    """For each document with seeds: those words of its references, and where each lines up."""
     cited = seeds.reshape(seeds.frame.select("source_id").distinct())
     texts = lookup(touched.selectExpr("doc_id AS source_id", "text"), cited, ["source_id"], "semi")
     split = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
-    references = stash(texts.distinct().select("source_id", split))
+    references = stash_bulky(texts.distinct().select("source_id", split))
     excerpt = F.expr("array_join(slice(words, start + shift + 1, stop - start), ' ') AS excerpt")
     quoted = lookup(seeds.frame, references, ["source_id"]).groupBy("doc_id")
     return quoted.agg(F.collect_set(F.struct("source_id", "start", excerpt)).alias("excerpts"))
@@ -183,21 +187,25 @@ def _find_repeats(docs: DataFrame, window: int, filter_cells: int) -> Written:
     named = ids_and_texts(docs).where("doc_id IS NOT NULL")
 
     def spans() -> DataFrame:
-        anchors = settled(docs.sparkSession, partial(_anchors, named, _block_length(window), filter_cells))
+        anchors = stash_bulky(_anchors(named, _block_length(window), filter_cells))
         touched = stash(lookup(named, anchors, ["doc_id"])).frame
-        excerpts = settled(docs.sparkSession, partial(_excerpts, touched, window))
+        seeds = settled(docs.sparkSession, partial(_seeds, touched, window))
+        excerpts = stash_bulky(_excerpts(touched, seeds))
         extended = slab_column(partial(_extend, window), _SPANS, "text", "excerpts").alias("spans")
         return lookup(touched, excerpts, ["doc_id"]).select(row_key(), extended).distinct()
 
     return settled(docs.sparkSession, spans)
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, filter_cells: int = FILTER_CELLS) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = 50, filter_cells: int = FILTER_CELLS
+) -> DataFrame:
     """What ``remove_repeats`` cuts: (doc_id, start, stop, source_id), in words from 0.
 
     ``source_id`` is the earliest document that holds the span's first window.
     """
-    return _find_repeats(docs, window, filter_cells).frame.select("row_key.doc_id", F.inline("spans"))
+    found = _find_repeats(docs, window, filter_cells).frame
+    return found.select("row_key.doc_id", F.inline("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
@@ -217,7 +225,9 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     return struct_of(text=text, n_words=words.counts, n_removed=removed)
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, filter_cells: int = FILTER_CELLS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 50, filter_cells: int = FILTER_CELLS
+) -> DataFrame:
     """Cut from each ``text`` the runs of ``window`` words that a smaller ``doc_id`` also holds.
 
     Words are split at ASCII white space and compared exactly, always against the input. Every row
