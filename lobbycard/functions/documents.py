@@ -1,6 +1,6 @@
 """Strict reading of JSON objects that tells a missing key from one that holds null."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +14,16 @@ STANDARD_JSON = {
 _END = "_end_of_body"
 
 
-def json_object(body: Column | str, keys: Sequence[str]) -> Column:
-    """A struct with one variant per top-level key, or null unless the body is one JSON object.
+def json_object(body: Column | str, keys: Mapping[str, str]) -> Column:
+    """A struct of top-level keys with these SQL types, or null unless the body is one JSON object.
 
-    A missing key is SQL null, and a key that holds null is a variant null. Other keys are skipped.
+    A value that does not fit its type is null, as is that of a missing key; ``has_key`` tells them
+    apart. Other keys are skipped.
 
     The result is a generator of exactly one row, to be given a name in a ``select``. Filters
     cannot be pushed below a generator, so each body is parsed once however often they use it.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in (*keys, _END))
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in {**keys, _END: "boolean"}.items())
     # The parser stops after the first value. Reaching a marker put behind the body proves that
     # the body is neither cut off nor followed by anything else.
     marked = F.concat(F.lit("["), body, F.lit(f', {{"{_END}": true}}]'))
@@ -34,6 +35,11 @@ def json_object(body: Column | str, keys: Sequence[str]) -> Column:
     return F.explode(F.transform(F.array(parsed), if_whole))
 
 
+def has_key(body: Column | str, key: str, value: Column) -> Column:
+    """Whether a JSON object has a top-level key. It is read again only if the ``value`` is null."""
+    return value.isNotNull() | F.array_contains(F.json_object_keys(body), key)
+
+
 def json_value(value: Column, kind: str) -> Column:
     """A variant as the given SQL type. Any part that does not fit the type reads as null."""
     return F.try_variant_get(value, "$", kind)

@@ -15,9 +15,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Without this, a ship entry that repeats a JSON key makes its page unusable. It is the only one
-    # of these settings that can change a result.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs that loop over batches or passes compile the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

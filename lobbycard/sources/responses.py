@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_date
-from lobbycard.functions.documents import STANDARD_JSON, json_object, json_text, json_value
+from lobbycard.functions.documents import STANDARD_JSON, has_key, json_object, json_text, json_value
 from lobbycard.functions.text import is_overwide
 from lobbycard.model import RESPONSE_SCHEMA, WIDTHS
 
-SHIPS_TYPE = "array<struct<name: string, films: array<string>>>"
+_SHIP_TYPE = "struct<name: string, films: array<string>>"
 
 
 def is_film_url(url: str = "url") -> Column:
@@ -37,16 +37,17 @@ def is_usable() -> Column:
 
 
 def _decode(
-    responses: DataFrame, keys: tuple[str, str], bad_value: Column, **values: Column
+    responses: DataFrame, keys: dict[str, str], bad_value: Column, **values: Column
 ) -> DataFrame:
-    """``bad_value`` and ``values`` may use the body's ``keys`` as variant columns."""
+    """``bad_value`` and ``values`` may use the body's ``keys`` as columns of those types."""
     kept = [name for name in responses.columns if name != "body"]
-    parsed = responses.select(*kept, json_object("body", keys).alias("_object"))
+    parsed = responses.select("*", json_object("body", keys).alias("_object"))
+    first, second = (has_key("body", key, F.col(key)) for key in keys)
     problem = (
         F.when(F.isnull("status"), "no_answer")
         .when(F.col("status") != 200, "bad_status")
         .when(F.isnull("_object"), "bad_json")
-        .when(F.isnull(keys[0]) | F.isnull(keys[1]), "missing_key")
+        .when(~(first & second), "missing_key")
         .when(bad_value, "bad_value")
     )
     judged = parsed.select("*", "_object.*").withColumn("problem", problem)
@@ -56,13 +57,17 @@ def _decode(
 
 def decode_pages(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``problem``, ``next_url`` and ``ships``, an array of (name, films)."""
-    results = F.col("results")
+
+    def ship(entry: Column) -> Column:
+        return F.when(entry.startswith("{"), F.from_json(entry, _SHIP_TYPE, STANDARD_JSON))
+
+    # Entries are taken as text and decoded one by one, so that an odd one cannot spoil its page.
     return _decode(
         responses,
-        ("next", "results"),
-        bad_value=json_value(results, "array<struct<>>").isNull(),
-        next_url=json_value(F.col("next"), "string"),
-        ships=json_value(results, SHIPS_TYPE),
+        {"next": "string", "results": "array<string>"},
+        bad_value=F.isnull("results"),
+        next_url=F.col("next"),
+        ships=F.transform("results", ship),
     )
 
 
@@ -73,7 +78,7 @@ def decode_films(responses: DataFrame) -> DataFrame:
     bad_date = released.isNull() & ~F.is_variant_null("release_date")
     return _decode(
         responses,
-        ("title", "release_date"),
+        {"title": "variant", "release_date": "variant"},
         bad_value=title.isNull() | is_overwide(title, WIDTHS["film_name"]) | bad_date,
         film_name=title,
         release_date=released,
