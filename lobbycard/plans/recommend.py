@@ -8,12 +8,12 @@ exact top of this score over all posters, although only a few are ever scored pe
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import stash
-from lobbycard.operators.ordering import number_rows, top_per_group
+from lobbycard.operators.ordering import carry_forward, number_rows, top_per_group
 from lobbycard.operators.rows import stack
 from lobbycard.plans.catalogue import read_pages, ship_posters
 from lobbycard.plans.sales import read_sales
@@ -25,25 +25,19 @@ TRAINING_ENDS = date(2024, 7, 1)
 LEAST_SUPPORT = 2
 LEAST_CONFIDENCE = 0.005
 PRIOR_NEIGHBOURS = 20
-# A longer history is dealt out into strands of about this length, each ordered by its own task.
-_STRAND_LENGTH = 100_000
 # Votes are added as whole multiples of this, so that ties do not depend on the order of the sum.
 _VOTE_UNIT = 1e-15
 
 
 def _rules(owned: DataFrame) -> DataFrame:
     """(poster, offer, confidence) for posters that are often bought one after the other."""
-    strand = F.pmod("poster", F.ceil(F.col("owns") / _STRAND_LENGTH))
-    history = Window.partitionBy("cust_id", strand).orderBy("first_bought", "poster")
-    neighbours = owned.withColumn(
-        "offers", F.array(F.lag("poster").over(history), F.lead("poster").over(history))
-    )
-    counted = (
-        neighbours.select("poster", "buyers", F.explode("offers").alias("offer"))
-        .dropna()
-        .groupBy("poster", "buyers", "offer")
-        .count()
+    purchases = owned.withColumn("this", F.struct("poster", "buyers"))
+    in_order = carry_forward(purchases, ["cust_id"], ["first_bought", "poster"], "this", "last")
+    both_ways = in_order.dropna(subset=["last"]).selectExpr(
+        "stack(2, this.poster, this.buyers, last.poster, last.poster, last.buyers, this.poster)"
     )
+    neighbours = both_ways.toDF("poster", "buyers", "offer")
+    counted = neighbours.groupBy(neighbours.columns).count()
     confidence = F.col("count") / (2 * F.col("buyers") + PRIOR_NEIGHBOURS)
     strong = counted.where((F.col("count") >= LEAST_SUPPORT) & (confidence >= LEAST_CONFIDENCE))
     return strong.select("poster", "offer", confidence.alias("confidence"))

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from lobbycard.operators.ordering import number_rows, number_runs, top_per_group
+from lobbycard.operators.ordering import carry_forward, number_rows, number_runs, top_per_group
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, session_with
 
 
@@ -40,3 +40,11 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(10).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 2)
     assert "row_number(), 2, Partial" in plan_of(top)
     assert_same_rows(top, [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)])
+
+
+def test_a_value_is_carried_across_ranges_that_have_none(many_ranges):
+    rows = [(key, step, step if step % 70 == 5 else None) for key in "ab" for step in range(200)]
+    frame_of_rows = frame(many_ranges, "key string, step int, value int", rows)
+    carried = carry_forward(frame_of_rows, ["key"], ["step"], "value", "last")
+    expected = [(*row, max(range(5, row[1], 70), default=None)) for row in rows]
+    assert_same_rows(carried, expected)

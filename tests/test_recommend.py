@@ -6,7 +6,7 @@ import pytest
 
 from lobbycard.plans import recommend
 from lobbycard.streaming.sales_sql import SHIP_SALES_SQL
-from tests.support import frame, rows_of, run_sql
+from tests.support import NO_BROADCAST, assert_same_rows, frame, rows_of, run_sql, session_with
 
 
 def split_by_date(folder):
@@ -73,3 +73,13 @@ def test_a_collector_of_nearly_everything_is_offered_the_rest(shuffling_spark):
     schema = "cust_id long, poster_content string, source_timestamp date"
     offers = recommend.recommend(frame(shuffling_spark, schema, sales), 5).where("cust_id = 2")
     assert [row[2] for row in rows_of(offers)] == rest
+
+
+def test_offers_do_not_depend_on_how_a_long_history_is_cut(spark):
+    # Three collectors buy the same posters in the same order, and others buy one each.
+    sales = [(who, f"p{n}", date(2024, 1, n)) for n in range(1, 32) for who in (-1, -2, -3, n)]
+    schema = "cust_id long, poster_content string, source_timestamp date"
+    in_short_ranges = session_with(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "16"})
+    whole, cut = (recommend.recommend(frame(s, schema, sales), 2) for s in (spark, in_short_ranges))
+    assert {row.poster_content for row in whole.where("cust_id = 20").collect()} == {"p19", "p21"}
+    assert_same_rows(cut, whole)
