@@ -141,14 +141,12 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The sketch holds whole cents and not doubles, so each estimate is a price that was really paid.
     """
     cents = (F.col("price") * 100).cast("long")
-    sketches = (
-        extract_sales(spark, data_dir)
-        .dropna(subset=["price"])
-        .groupBy("poster_content")
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
+    ships = stash(ship_posters(read_pages(spark, data_dir)))
+    priced = read_sales(spark, data_dir).dropna(subset=["price"])
+    ship_sales = lookup(priced, ships, ["poster_content"], "semi").distinct()
+    sketches = ship_sales.groupBy("poster_content").agg(
+        F.count("*").alias("sale_count"),
+        F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
     quantiles = (
         (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(19,0)") / 100)
@@ -156,8 +154,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias(name)
         for name, rank in _QUANTILES.items()
     )
-    ships = ship_posters(read_pages(spark, data_dir))
-    return sketches.join(ships, "poster_content").select("poster_content", "sale_count", *quantiles)
+    return sketches.select("poster_content", "sale_count", *quantiles)
 
 
 def frequent_posters(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
