@@ -7,6 +7,10 @@ from pyspark.sql.types import StructType
 
 from lobbycard.model import TABLES
 
+# By default Spark ignores a new file that is dated over a week before the newest one it has seen.
+# A moved or restored file keeps its old date, so no age may count as too old.
+_ANY_FILE_AGE = "3650000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
@@ -33,4 +37,4 @@ def stream_table(
     reader = spark.readStream.schema(_declared(name, columns))
     # A stream refuses the path of a single file, but a pattern may match a file or a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE).parquet(pattern)
