@@ -39,6 +39,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().toString() for status in system.listStatus(location)]
 
 
+def data_children(spark: SparkSession, path: str) -> list[str]:
+    """Like ``children``, without the markers and hidden files that Spark's readers skip."""
+    return [child for child in children(spark, path) if child.rpartition("/")[2][0] not in "._"]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

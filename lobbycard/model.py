@@ -91,4 +91,9 @@ WAREHOUSE = "warehouse"
 DIMENSION = "film_dim"
 STAGING = "staging"
 REJECTS = "rejects"
-QUARANTINE = "quarantine"
+
+# Each kind of input has its own quarantine, which only ever gains rows.
+QUARANTINED_FEED = "quarantined_staged_sales"
+QUARANTINED_ENTRIES = "quarantined_entries"
+QUARANTINED_PAGES = "quarantined_pages"
+QUARANTINED_FILMS = "quarantined_film_responses"

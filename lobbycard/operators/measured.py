@@ -96,6 +96,12 @@ def write_measured(frame: DataFrame, path: str, **metrics: Column) -> Written:
     return Written(_read_back(frame, path, rows), size, path, rows, found)
 
 
+def write_partitioned(frame: DataFrame, path: str, column: str) -> Written:
+    """Write one subfolder per value of a column, so that a filter on it reads only its own rows."""
+    found = _write(frame, path, {}, folder_per=column)
+    return Written(_read_back(frame, path, found["_rows"]), found["_size"], path, found["_rows"])
+
+
 def write_split(frame: DataFrame, path: str, flag: str) -> tuple[Written, Written]:
     """In one pass, write the rows whose non-null ``flag`` is true apart from the others."""
     found = _write(frame, path, {"flagged": F.count_if(flag)}, folder_per=flag)

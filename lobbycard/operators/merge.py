@@ -1,10 +1,11 @@
-"""Inserts and updates as functions from the old table to the new one.
+"""Inserts and updates of a table, worked out before any of its rows is rewritten.
 
-Each returns its rows with a flag for each kind of change that it can make. Nothing is deleted. A
-value counts as changed only if the old and the new one are both non-null and unequal, so a gap on
-either side never triggers an update.
+Changed rows carry a flag for each kind of change. Nothing is deleted. A value counts as changed
+only if the old and the new one are both non-null and unequal, so a gap on either side never
+triggers an update.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -13,11 +14,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbycard.operators.joins import lookup, pack_key, unpack_key
+from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Measured, stash
-from lobbycard.operators.rows import greatest_per_key, stack
+from lobbycard.operators.places import PLACE
+from lobbycard.operators.rows import greatest_per_key
 from lobbycard.operators.sieve import sieve
-from lobbycard.operators.wildcards import not_in, wildcard_matches
+from lobbycard.operators.wildcards import match_keys, not_in
 from lobbycard.session import together
 
 INSERTED = "inserted"
@@ -48,6 +50,20 @@ class MergeRules:
         return (self.version, *self.values)
 
 
+@dataclass(frozen=True)
+class Update:
+    """New values, filed under the ``key`` and the place of the stored rows that lack them."""
+
+    offers: Measured
+    key: Sequence[str]
+    take: Callable[[DataFrame], DataFrame]
+
+    def apply(self, placed: DataFrame) -> DataFrame:
+        """Change and flag stored rows. Their places keep the join even, so it needs no salt."""
+        offers = F.broadcast(self.offers.frame) if self.offers.broadcastable else self.offers.frame
+        return self.take(placed.join(offers, [PLACE, *self.key], "left"))
+
+
 def differs(old: Column, new: Column) -> Column:
     """Whether two values are both non-null and unequal."""
     return F.coalesce(old != new, F.lit(False))
@@ -81,8 +97,7 @@ def absent_rows(target: DataFrame, rows: DataFrame, rules: MergeRules) -> DataFr
 
 def propagate(target: DataFrame, attributes: Measured, owner: str, attribute: str) -> DataFrame:
     """Correct the attribute on every row of each owner that ``attributes`` has one row for."""
-    offered = _disputed(attributes, target.dropna(subset=[attribute]), owner, attribute)
-    paired = lookup(target, offered, [owner], "left")
+    paired = lookup(target, _offered(attributes, owner, attribute), [owner], "left")
     return _take_attribute(paired, attribute, F.lit(False)).select(*target.columns, CORRECTED)
 
 
@@ -99,103 +114,99 @@ def upsert_attributes(
 
 def overwrite_on_version(target: DataFrame, batch: Measured, rules: MergeRules) -> DataFrame:
     """Overwrite the rows whose key has another version, newer or older, in a reduced batch."""
-    paired = _paired_by_key(target, batch.reshape(_incoming(batch.frame, rules)), rules)
-    return _take_version(paired, rules, F.lit(False)).select(*target.columns, OVERWRITTEN)
+    paired = lookup(target, _incoming(batch, rules), rules.key, "left")
+    return _take_version(paired, rules).select(*target.columns, OVERWRITTEN)
 
 
-def merge(
-    target: DataFrame, batch: Measured, rules: MergeRules, *never_insert: DataFrame
-) -> DataFrame:
-    """``absent_rows``, ``propagate`` and ``overwrite_on_version`` of a reduced batch at once.
+def find_corrections(placed: DataFrame, attributes: Measured, owner: str, attribute: str) -> Update:
+    """What ``propagate`` would change, from one pass over two columns."""
+    offered = _offered(attributes, owner, attribute)
+    offers = _disputed(placed, offered, [owner], attribute, F.col("_offered"))
+    return Update(offers, [owner], lambda paired: _take_attribute(paired, attribute, F.lit(False)))
+
+
+def find_overwrites(placed: DataFrame, batch: Measured, rules: MergeRules) -> Update:
+    """What ``overwrite_on_version`` would change, from one pass over the key and the version."""
+    version = F.col("_incoming")[rules.version]
+    offers = _disputed(placed, _incoming(batch, rules), rules.key, rules.version, version)
+    return Update(offers, rules.key, partial(_take_version, rules=rules))
 
-    One full join on the key does both the inserts and the overwrites, so the target is shuffled
-    by key at most once: not at all for a batch that can be broadcast, and only its likely matches
-    for a middling one. Besides the three flags, each row has its earlier values as ``previous``.
 
-    If ``target`` is only part of a table, ``never_insert`` names the keys that the rest blocks.
+def plan_merge(
+    placed: DataFrame, batch: Measured, rules: MergeRules
+) -> tuple[DataFrame, list[Update]]:
+    """The rows that a reduced batch inserts, and its overwrites and corrections.
+
+    One pass over the key and the version finds the inserts and the overwrites, and one over two
+    columns finds the corrections. No whole stored row is read, let alone shuffled.
     """
-    owner, attribute = rules.owner, rules.attribute
-    values = stack(target.select(owner, attribute).dropna(), batch.frame.select(owner, attribute))
-    offered, blocked, (candidates, others) = together(
-        target.sparkSession,
-        partial(_corrections, batch, values, rules),
-        partial(wildcard_matches, batch, target, rules.key, rules.nullable),
-        partial(sieve, target.withColumn("_stored", F.lit(True)), batch, rules.key),
-    )
-    # Blocked keys join in as stand-ins for stored rows, so the batch finds their places taken.
-    stored = pack_key(candidates, rules.key)
-    stand_ins = stack(blocked, *never_insert).withColumn("_stored", F.lit(False))
-    taken = stack(stored, pack_key(stand_ins, rules.key))
-    incoming = batch.reshape(pack_key(_incoming(batch.frame, rules), rules.key))
-    paired = stack(unpack_key(lookup(taken, incoming, ["_key"], "full", keys_like=stored)), others)
-
-    is_new = F.isnull("_stored")
-    paired = paired.where(is_new | F.col("_stored")).withColumns(
-        {
-            INSERTED: is_new,
-            "previous": F.struct(attribute, *rules.order),
-            attribute: F.when(is_new, F.col("_incoming")[attribute]).otherwise(F.col(attribute)),
-        }
+    attributes = batch.derive(latest_attributes(batch.frame, rules.owner, rules.attribute))
+    held = placed.select(*rules.key, rules.version, PLACE)
+    outdated = differs(F.col(rules.version), F.col("_incoming")[rules.version])
+    (absent, pairs), corrections = together(
+        placed.sparkSession,
+        partial(match_keys, _incoming(batch, rules), held, rules.key, rules.nullable, outdated),
+        partial(find_corrections, placed, attributes, rules.owner, rules.attribute),
     )
-    owners = stack(target.select(owner), batch.frame.select(owner))
-    paired = lookup(paired, offered, [owner], "left", keys_like=owners)
-    merged = _take_attribute(_take_version(paired, rules, is_new), attribute, is_new)
-    return merged.select(*target.columns, *CHANGES, "previous")
+    offers = pairs.derive(pairs.frame.drop(rules.version).distinct())
+    overwrites = Update(offers, rules.key, partial(_take_version, rules=rules))
+    inserts = _as_inserts(absent.frame.select(*rules.key, "_incoming.*"), attributes, rules)
+    return inserts, [overwrites, corrections]
+
+
+def apply_updates(placed: DataFrame, updates: Sequence[Update]) -> DataFrame:
+    """The stored rows after the updates, each with all its earlier values as ``previous``."""
+    rows = placed.withColumn("previous", F.struct(*placed.drop(PLACE).columns))
+    return reduce(lambda updated, update: update.apply(updated), updates, rows)
 
 
 def merge_into_empty(batch: Measured, rules: MergeRules) -> DataFrame:
-    """``merge`` for a target that is known to have no rows, which spares the join on the key."""
-    paired = lookup(batch.frame, _corrections(batch, batch.frame, rules), [rules.owner], "left")
-    rows = _take_attribute(paired, rules.attribute, F.lit(True)).drop("_offered")
-    return rows.withColumns({INSERTED: F.lit(True), OVERWRITTEN: F.lit(False)})
+    """The inserts into a target that is known to have no rows, which spares the join on the key."""
+    attributes = batch.derive(latest_attributes(batch.frame, rules.owner, rules.attribute))
+    return _as_inserts(batch.frame.drop(rules.attribute), attributes, rules)
 
 
-def with_reach(target: DataFrame, batches: Measured, rules: MergeRules) -> DataFrame:
-    """Flag as ``in_reach`` the rows that have a key of the batches or another attribute than they.
+def with_due_batch(
+    target: DataFrame, batches: Measured, rules: MergeRules, order: str
+) -> DataFrame:
+    """Add as ``due`` the first batch in ``order`` with the row's key or with its disputed owner.
 
-    No order of merging the batches can change the other rows.
+    It is null for the rows that no order of merging the batches can change.
     """
     owner, attribute = rules.owner, F.col(rules.attribute)
-    keys = batches.frame.select(*rules.key).distinct().withColumn("_wanted", F.lit(True))
+    keys = batches.frame.groupBy(*rules.key).agg(F.min(order).alias("_by_key"))
     spans = batches.frame.groupBy(owner).agg(
-        F.min(attribute).alias("_least"), F.max(attribute).alias("_greatest")
+        F.min(attribute).alias("_least"),
+        F.max(attribute).alias("_greatest"),
+        F.min(order).alias("_by_owner"),
     )
-    paired = _paired_by_key(target, batches.derive(keys), rules)
+    paired = lookup(target, batches.derive(keys), rules.key, "left")
     paired = lookup(paired, batches.derive(spans), [owner], "left", keys_like=target)
     disputed = differs(attribute, F.col("_least")) | differs(attribute, F.col("_greatest"))
-    return paired.select(*target.columns, (F.isnotnull("_wanted") | disputed).alias("in_reach"))
-
+    due = F.least("_by_key", F.when(disputed, F.col("_by_owner")))
+    return paired.select(*target.columns, due.alias("due"))
 
-def _paired_by_key(target: DataFrame, side: Measured, rules: MergeRules) -> DataFrame:
-    candidates, others = sieve(target, side, rules.key)
-    return stack(lookup(candidates, side, rules.key, "left"), others)
 
-
-def _incoming(batch: DataFrame, rules: MergeRules) -> DataFrame:
-    return batch.select(*rules.key, F.struct(*rules.order, rules.attribute).alias("_incoming"))
+def _incoming(batch: Measured, rules: MergeRules) -> Measured:
+    return batch.reshape(batch.frame.select(*rules.key, F.struct(*rules.order).alias("_incoming")))
 
 
 def _offered(attributes: Measured, owner: str, attribute: str) -> Measured:
     return attributes.reshape(attributes.frame.select(owner, F.col(attribute).alias("_offered")))
 
 
-def _disputed(attributes: Measured, rows: DataFrame, owner: str, attribute: str) -> Measured:
-    """The offered values, narrowed, if they are too many to broadcast, to those that a row lacks.
+def _as_inserts(rows: DataFrame, attributes: Measured, rules: MergeRules) -> DataFrame:
+    flags = {flag: F.lit(flag == INSERTED) for flag in CHANGES}
+    return lookup(rows, attributes, [rules.owner], "left").withColumns(flags)
 
-    Corrections are rare, so what is left can usually be broadcast. One pass over two columns then
-    saves shuffling whole rows by owner.
-    """
-    offered = _offered(attributes, owner, attribute)
-    if offered.broadcastable:
-        return offered
-    held = rows.select(owner, attribute).distinct().join(offered.frame.dropna(), owner)
-    lacking = held.where(~F.col(attribute).eqNullSafe(F.col("_offered")))
-    return stash(lacking.drop(attribute).distinct())
 
-
-def _corrections(batch: Measured, rows: DataFrame, rules: MergeRules) -> Measured:
-    attributes = batch.derive(latest_attributes(batch.frame, rules.owner, rules.attribute))
-    return _disputed(attributes, rows, rules.owner, rules.attribute)
+def _disputed(
+    placed: DataFrame, side: Measured, key: Sequence[str], column: str, offered: Column
+) -> Measured:
+    """The side's rows, once for each place that holds their key with a different ``column``."""
+    held = sieve(placed.select(PLACE, *key, column).dropna(), side, key).distinct()
+    lacking = held.join(side.frame, list(key)).where(F.col(column) != offered)
+    return stash(lacking.drop(column).distinct())
 
 
 def _take_attribute(paired: DataFrame, attribute: str, is_new: Column) -> DataFrame:
@@ -204,12 +215,13 @@ def _take_attribute(paired: DataFrame, attribute: str, is_new: Column) -> DataFr
     return paired.withColumns({CORRECTED: corrected, attribute: value})
 
 
-def _take_version(paired: DataFrame, rules: MergeRules, is_new: Column) -> DataFrame:
+def _take_version(paired: DataFrame, rules: MergeRules) -> DataFrame:
     incoming = F.col("_incoming")
     overwritten = differs(F.col(rules.version), incoming[rules.version])
     for column in rules.nullable:
         overwritten &= F.col(column).isNotNull()
     # One projection, so that every column is judged by the version from before the change.
-    take = overwritten | is_new
-    values = {name: F.when(take, incoming[name]).otherwise(F.col(name)) for name in rules.order}
+    values = {
+        name: F.when(overwritten, incoming[name]).otherwise(F.col(name)) for name in rules.order
+    }
     return paired.withColumns({OVERWRITTEN: overwritten, **values})

@@ -6,7 +6,7 @@ join, which is where a merge has its whole warehouse.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lobbycard.operators.measured import Measured
@@ -19,17 +19,22 @@ _ROOMY_KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 24
 
 
-def sieve(table: DataFrame, side: Measured, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a stored table into the rows whose key may be in ``side`` and those whose key is not.
+def sieve(
+    table: DataFrame, side: Measured, keys: Sequence[str], also: Column | None = None
+) -> DataFrame:
+    """In one pass without a shuffle, the rows whose key may be in ``side``, or that meet ``also``.
 
-    Both parts scan the table, and neither shuffles it. Where that would not pay, the first part is
-    the whole table: if the side can be broadcast, is nearly as large, or would fill the filter.
+    The side has one row per key. If it can be broadcast, no other row passes. If it would fill
+    the filter, all do.
     """
+    also = F.lit(False) if also is None else also
     if side.broadcastable:
-        return table, table.limit(0)
+        listed = F.broadcast(side.frame.select(*keys, F.lit(True).alias("_listed")))
+        tested = table.join(listed, list(keys), "left")
+        return tested.where(F.col("_listed") | also).select(table.columns)
     side_rows = side.frame.count()
-    if side_rows > _MOST_WORDS * _MOST_KEYS_PER_WORD or 2 * side_rows > table.count():
-        return table, table.limit(0)
+    if side_rows > _MOST_WORDS * _MOST_KEYS_PER_WORD:
+        return table
 
     hashed = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(hashed, 12), min(side_rows // _ROOMY_KEYS_PER_WORD + 1, _MOST_WORDS))
@@ -39,4 +44,4 @@ def sieve(table: DataFrame, side: Measured, keys: Sequence[str]) -> tuple[DataFr
     words = side.frame.withColumns(placed).groupBy("_word").agg(F.bit_or(two_bits).alias("_set"))
     tested = table.withColumns(placed).join(F.broadcast(words), "_word", "left")
     passes = F.zeroifnull("_set").bitwiseAND(two_bits) == two_bits
-    return tested.where(passes).select(table.columns), tested.where(~passes).select(table.columns)
+    return tested.where(passes | also).select(table.columns)

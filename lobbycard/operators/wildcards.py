@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobbycard.operators.joins import lookup, pack_key, shared_keys, unmatched, unpack_key
+from lobbycard.operators.joins import lookup, pack_key, shared_keys, unpack_key
 from lobbycard.operators.measured import Measured, stash
+from lobbycard.operators.rows import stack
 from lobbycard.operators.sieve import sieve
 
 
@@ -80,6 +81,47 @@ def wildcard_matches(
     return lookup(probes, found, ["_mark"], "semi").select(*keys)
 
 
+def match_keys(
+    wanted: Measured, held: DataFrame, keys: Sequence[str], nullable: Sequence[str], notable: Column
+) -> tuple[Measured, Measured]:
+    """Settle wanted rows, one per key, in a single pass over ``held``.
+
+    Returns the wanted rows whose key matches no held one, and the distinct pairs with equal
+    complete keys that are ``notable``. A pair has the other columns of both sides, whose names must
+    differ. Held rows are reduced to distinct ones before their shuffle, so repeats are no hot key.
+    """
+    gaps, blanked = _Gaps(keys, nullable), F.col("_blanked")
+    offered, details = (frame.drop(*keys).columns for frame in (wanted.frame, held))
+    gaps_in_use = {0, *(row[0] for row in wanted.frame.select(gaps.own).distinct().collect())}
+    exact = (blanked == 0) & (gaps.own == 0)
+    marks = held.withColumn("_blanked", F.explode(F.lit(sorted(gaps_in_use)))).select(
+        gaps.mark(blanked, blanked),
+        exact.alias("_exact"),
+        *(F.when(exact, F.col(name)).alias(name) for name in details),
+    )
+    own = wanted.frame.select(gaps.mark(gaps.own, gaps.own), *offered, F.lit(True).alias("_own"))
+    further = gaps.probes(wanted.frame.where(gaps.own > 0)).where(blanked != gaps.own)
+    further = further.select("_mark", F.lit(False).alias("_own")).distinct()
+    asked = Measured(stack(own, further), wanted.size * max(gaps.sets // 2, 1))
+
+    # Held keys with a null are all kept, so that complete keys need to send only one probe here.
+    has_gaps = F.expr("_mark._gaps = 0 AND NOT _exact")
+    hashed = F.xxhash64("_mark").alias("_hash")
+    near = sieve(marks, asked, ["_mark"], has_gaps).select(hashed, "*").distinct()
+    met = near.join(asked.frame.select(hashed, "*"), ["_hash", "_mark"], "full").drop("_hash")
+    missed = F.expr("_exact IS NULL AND _own")
+    by_null = F.expr("NOT _exact AND _own IS NOT NULL") | has_gaps
+    found = stash(met.where(missed | by_null | (F.expr("_exact AND _own") & notable)))
+
+    unpaired = found.frame.where(missed).select("_mark.*", *offered).drop("_gaps")
+    blocking = found.derive(found.frame.where(by_null).select("_mark"))
+    blocked = lookup(gaps.probes(unpaired), blocking, ["_mark"], "semi").select(*keys)
+    taken = found.derive(pack_key(blocked.distinct(), keys))
+    free = lookup(pack_key(unpaired, keys), taken, ["_key"], "anti")
+    pairs = found.frame.where("_exact").select("_mark.*", *offered, *details).drop("_gaps")
+    return found.reshape(unpack_key(free)), found.reshape(pairs)
+
+
 def not_in(
     rows: DataFrame, held: DataFrame, keys: Sequence[str], nullable: Sequence[str] | None = None
 ) -> DataFrame:
@@ -89,8 +131,7 @@ def not_in(
     value and the values are unequal. Naming the ``nullable`` key columns saves work for the rest.
     """
     wanted = stash(rows.select(*keys).distinct())
-    blocked = wildcard_matches(wanted, held, keys, keys if nullable is None else nullable)
-    candidates, _ = sieve(held.select(*keys), wanted, keys)
-    taken = pack_key(candidates.unionByName(blocked), keys)
-    free = wanted.derive(unmatched(wanted.reshape(pack_key(wanted.frame, keys)), taken, ["_key"]))
+    nullable = keys if nullable is None else nullable
+    absent, _ = match_keys(wanted, held.select(*keys), keys, nullable, F.lit(False))
+    free = wanted.derive(pack_key(absent.frame, keys))
     return unpack_key(lookup(pack_key(rows, keys), free, ["_key"], "semi")).select(rows.columns)

@@ -32,7 +32,7 @@ def check_warehouse_keys(
     warehouse = read_warehouse(spark, data_dir, store_dir)
     # Keys are counted first, so that only the offenders' whole rows have to be compared.
     offenders = stash(pack_key(key_violations(warehouse, WAREHOUSE_KEY), WAREHOUSE_KEY))
-    candidates, _ = sieve(pack_key(warehouse, WAREHOUSE_KEY), offenders, ["_key"])
+    candidates = sieve(pack_key(warehouse, WAREHOUSE_KEY), offenders, ["_key"])
     counted = (
         unpack_key(lookup(candidates, offenders, ["_key"]))
         .distinct()

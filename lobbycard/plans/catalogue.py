@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbycard.files import FreshFolder
 from lobbycard.functions.numbers import sum_or_zero
-from lobbycard.model import QUARANTINE
+from lobbycard.model import QUARANTINED_PAGES
 from lobbycard.operators.graphs import connected_components
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash, stash_all
@@ -109,14 +109,14 @@ def ship_posters(pages: DataFrame) -> DataFrame:
 def scan_ship_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Archive the crawled pages as JSON files and flatten the archive to one row per ship entry.
 
-    Responses that cannot be used go to the store's quarantine table with their problem.
+    Responses that cannot be used go to the store's quarantine for pages with their problem.
     """
     store = Store(spark, store_dir)
     archive = FreshFolder(spark, store.root, "pages").path
     save_as_json(read_table(spark, data_dir, "ship_pages"), archive)
     pages = decode_pages(read_saved_json(spark, archive).withColumn("raw_body", F.col("body")))
     unusable = pages.where(~is_usable()).select("url", "status", "problem", "raw_body")
-    store.publish({QUARANTINE: unusable})
+    store.publish(append={QUARANTINED_PAGES: store.lacking(QUARANTINED_PAGES, unusable)})
     return ship_entries(pages).select(
         F.col("url").alias("page_url"),
         "entry_no",

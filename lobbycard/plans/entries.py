@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_date
 from lobbycard.functions.numbers import parse_number
-from lobbycard.model import QUARANTINE, SALES_SCHEMA, WIDTHS
+from lobbycard.model import QUARANTINED_ENTRIES, SALES_SCHEMA, WIDTHS
 from lobbycard.operators.constraints import (
     Constraint,
     date_text,
@@ -50,11 +50,9 @@ def admit_sale_entries(
     sound, faulty = split_faulty(read_table(spark, data_dir, "sale_entries"), entry_constraints())
     numbers = {column: parse_number(F.col(column), kind) for column, kind in _NUMBERS.items()}
     typed = sound.withColumns({**numbers, "sale_date": parse_date("sale_date")})
-    store = Store(spark, store_dir)
+    store, refused = Store(spark, store_dir), faulty.drop("email").distinct()
     store.publish(
-        {
-            ADMITTED: typed.drop("email", "received_at").distinct(),
-            QUARANTINE: faulty.drop("email").distinct(),
-        }
+        {ADMITTED: typed.drop("email", "received_at").distinct()},
+        append={QUARANTINED_ENTRIES: store.lacking(QUARANTINED_ENTRIES, refused)},
     )
     return store.read(ADMITTED)

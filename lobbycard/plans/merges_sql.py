@@ -76,7 +76,10 @@ SELECT film_name, poster_content, cust_id, overwritten, redated,
        date_filmed AS old_date_filmed, if(redated, title_date, date_filmed) AS new_date_filmed,
        source_timestamp AS old_version,
        if(overwritten, new.source_timestamp, source_timestamp) AS new_version,
-       price AS old_price, if(overwritten, new.price, price) AS new_price, count(*) AS row_count
+       price AS old_price, if(overwritten, new.price, price) AS new_price,
+       sales_rep AS old_sales_rep, if(overwritten, new.sales_rep, sales_rep) AS new_sales_rep,
+       promo_code AS old_promo_code, if(overwritten, new.promo_code, promo_code) AS new_promo_code,
+       count(*) AS row_count
 FROM compared WHERE overwritten OR redated GROUP BY ALL
 """
 

@@ -1,4 +1,4 @@
-"""Repairs of what earlier loads left behind. Each is published whole; a rerun changes nothing."""
+"""Repairs of what earlier loads left behind. Each is one release; a rerun changes nothing."""
 
 from datetime import date
 
@@ -18,6 +18,7 @@ from lobbycard.model import (
 from lobbycard.operators.joins import lookup, pack_key, unpack_key
 from lobbycard.operators.measured import Measured, stash
 from lobbycard.operators.merge import CORRECTED, propagate
+from lobbycard.operators.places import PLACE, with_place
 from lobbycard.operators.rows import greatest_per_key, stack
 from lobbycard.plans.audits import customer_addresses
 from lobbycard.plans.catalogue import read_films, usable_films
@@ -72,12 +73,16 @@ def retitle_warehouse_films(
     taken = lookup(warehouse.select(*WAREHOUSE_KEY), new_names, ["film_name"], "semi")
     taken = stash(pack_key(taken.distinct(), WAREHOUSE_KEY))
 
-    moving = lookup(warehouse, renames, ["film_name"]).withColumns(
+    titles = with_place(warehouse).select("film_name", PLACE).distinct()
+    stale = store.files_at(WAREHOUSE, titles.join(renames.frame, "film_name", "semi"))
+    affected = store.read_files(WAREHOUSE, stale)
+    moving = lookup(affected, renames, ["film_name"]).withColumns(
         {"film_name": F.col("new_name"), "load_date": F.lit(load_date)}
     )
     moved = unpack_key(lookup(pack_key(moving, WAREHOUSE_KEY), taken, ["_key"], "anti"))
-    staying = lookup(warehouse, renames, ["film_name"], "anti")
-    store.publish({WAREHOUSE: stack(staying, moved).select(WAREHOUSE_SCHEMA.names)})
+    staying = lookup(affected, renames, ["film_name"], "anti")
+    written = store.write(stack(staying, moved).select(WAREHOUSE_SCHEMA.names), WAREHOUSE)
+    store.publish({WAREHOUSE: store.revised(WAREHOUSE, stale, written)})
     return store.read(WAREHOUSE)
 
 
@@ -125,14 +130,17 @@ def scrub_leaked_emails(
     of them reach scratch space. Earlier releases still hold them until the owner removes those.
     """
     store = open_store(spark, data_dir, store_dir)
-    stored = store.read(WAREHOUSE)
     free_texts = ("sales_rep", "promo_code")
-    values = stored.select(F.explode(F.array(*free_texts)).alias("value")).dropna().distinct()
+    value = F.explode(F.array(*free_texts)).alias("value")
+    values = with_place(store.read(WAREHOUSE)).select(PLACE, value).dropna().distinct()
     leaked = values.withColumn("address", fold_address("value")).join(
         customer_addresses(spark, data_dir), "address", "semi"
     )
-    digests = stash(leaked.selectExpr("sha2(value, 256) AS digest", "true AS leaked"))
+    leaks = stash(leaked.selectExpr(PLACE, "sha2(value, 256) AS digest", "true AS leaked"))
+    digests = leaks.derive(leaks.frame.drop(PLACE).distinct())
 
+    stale = store.files_at(WAREHOUSE, leaks.frame)
+    stored = store.read_files(WAREHOUSE, stale)
     rows = stored.withColumn(CORRECTED, F.lit(False))
     for column in free_texts:
         digest = F.sha2(column, 256).alias("digest")
@@ -142,5 +150,6 @@ def scrub_leaked_emails(
         clean = F.isnull("leaked")
         scrubbed = {column: F.when(clean, F.col(column)), CORRECTED: F.col(CORRECTED) | ~clean}
         rows = rows.withColumns(scrubbed).drop("digest", "leaked")
-    store.publish({WAREHOUSE: write_changes(store, WAREHOUSE, rows, load_date)})
+    written = write_changes(store, WAREHOUSE, rows, load_date)
+    store.publish({WAREHOUSE: store.revised(WAREHOUSE, stale, written)})
     return store.read(WAREHOUSE)

@@ -1,12 +1,12 @@
 """The stored warehouse and film dimension: opening them, and the steps that every load shares."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard import files
@@ -27,14 +27,17 @@ from lobbycard.operators.measured import Measured, Written
 from lobbycard.operators.merge import (
     CHANGES,
     MergeRules,
-    merge,
+    Update,
+    apply_updates,
     merge_into_empty,
+    plan_merge,
     stamp,
     upsert_attributes,
 )
-from lobbycard.operators.rows import conform
+from lobbycard.operators.places import PLACE, with_place
+from lobbycard.operators.rows import conform, stack
 from lobbycard.session import together
-from lobbycard.sources.store import Store, only_columns
+from lobbycard.sources.store import Revision, Store, only_columns
 from lobbycard.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -115,50 +118,76 @@ def reporting_refusal(strict: bool) -> Iterator[None]:
             raise
 
 
-def write_changes(store: Store, table: str, changed: DataFrame, load_date: date) -> Written:
-    """Stamp a table's flagged new rows and write them. ``metrics`` counts the rows per flag."""
+def _write_stamped(
+    store: Store, table: str, changed: DataFrame, load_date: date, *working: Column
+) -> Written:
     flags = [flag for flag in CHANGES if flag in changed.columns]
-    rows = stamp(changed, "load_date", load_date).select(*WAREHOUSE_SCHEMA.names, *flags)
+    rows = stamp(changed, "load_date", load_date).select(*WAREHOUSE_SCHEMA.names, *flags, *working)
     written = store.write(rows, table, **{flag: F.count_if(flag) for flag in flags})
-    log.info("%s will have %d rows: %s", table, written.rows, written.metrics)
-    return only_columns(written, WAREHOUSE_SCHEMA.names)
+    log.info("%d rows of %s written: %s", written.rows, table, written.metrics)
+    return written
+
+
+def write_changes(store: Store, table: str, changed: DataFrame, load_date: date) -> Written:
+    """Stamp a table's flagged new rows and write them. ``metrics`` counts the rows per flag."""
+    return only_columns(_write_stamped(store, table, changed, load_date), WAREHOUSE_SCHEMA.names)
+
+
+def write_updates(
+    store: Store,
+    updates: Sequence[Update],
+    load_date: date,
+    inserts: Sequence[DataFrame] = (),
+    working: Sequence[Column] = (),
+) -> Revision:
+    """Rewrite the warehouse files that the updates change, add the inserts, and keep the rest.
+
+    The written rows also hold their flags and the ``working`` columns, which readers do not see.
+    """
+    places = stack(*(update.offers.frame.select(PLACE) for update in updates))
+    stale = store.files_at(WAREHOUSE, places)
+    updated = apply_updates(with_place(store.read_files(WAREHOUSE, stale)), updates)
+    written = _write_stamped(store, WAREHOUSE, stack(updated, *inserts), load_date, *working)
+    return store.revised(WAREHOUSE, stale, written)
 
 
-def _write_merged(store: Store, batch: Measured, load_date: date) -> Written:
-    """Write, without publishing it, the store's warehouse with a reduced batch merged in."""
+def write_merged(store: Store, batch: Measured, load_date: date, *working: Column) -> Revision:
+    """Write, without publishing it, what merging a reduced batch changes in the warehouse."""
     with files.scratch_step(store.spark):
-        if store.folders(WAREHOUSE):
-            merged = merge(store.read(WAREHOUSE), batch, WAREHOUSE_RULES)
-        else:
-            merged = merge_into_empty(batch, WAREHOUSE_RULES).withColumn("load_date", F.lit(None))
-        return write_changes(store, WAREHOUSE, merged, load_date)
+        if not store.paths(WAREHOUSE) and not working:
+            rows = merge_into_empty(batch, WAREHOUSE_RULES).withColumn("load_date", F.lit(None))
+            return store.revised(WAREHOUSE, [], write_changes(store, WAREHOUSE, rows, load_date))
+        inserts, updates = plan_merge(with_place(store.read(WAREHOUSE)), batch, WAREHOUSE_RULES)
+        return write_updates(store, updates, load_date, [inserts], working)
 
 
 def load_batch(
     store: Store,
     batch: DataFrame,
     load_date: date,
-    set_aside: Mapping[str, DataFrame],
+    replace: Mapping[str, DataFrame] | None = None,
+    append: Mapping[str, DataFrame] | None = None,
     progress: Progress = log_progress,
 ) -> None:
     """Stage a batch with one row per key, merge it into the warehouse, and drop the staging table.
 
-    The tables in ``set_aside``, such as rejects, are published together with the new warehouse.
+    Tables to ``replace`` or ``append`` to, such as rejects, are published with the new warehouse.
     """
     with store.staged(STAGING, batch) as staged:
         progress(STAGED)
-        warehouse, others = together(
+        warehouse, replacing, adding = together(
             store.spark,
-            partial(_write_merged, store, staged, load_date),
-            partial(store.write_all, set_aside),
+            partial(write_merged, store, staged, load_date),
+            partial(store.write_all, replace or {}),
+            partial(store.write_all, append or {}),
         )
         progress(WRITTEN)
-        store.publish({WAREHOUSE: warehouse, **others})
+        store.publish({WAREHOUSE: warehouse, **replacing}, append=adding)
         progress(PUBLISHED)
 
 
 def load_titles(
-    store: Store, titles: DataFrame, load_date: date, set_aside: Mapping[str, DataFrame]
+    store: Store, titles: DataFrame, load_date: date, append: Mapping[str, DataFrame]
 ) -> None:
     """Stage one row (film_name, date_filmed) per title and upsert them into the film dimension.
 
@@ -169,8 +198,8 @@ def load_titles(
         dimension, others = together(
             store.spark,
             partial(write_changes, store, DIMENSION, upserted, load_date),
-            partial(store.write_all, set_aside),
+            partial(store.write_all, append),
         )
         broken = key_violations(dimension.frame, ["film_name"])
         refuse_if_any(store, broken.selectExpr("film_name AS subject", "'bad_key' AS problem"))
-        store.publish({DIMENSION: dimension, **others})
+        store.publish({DIMENSION: dimension}, append=others)

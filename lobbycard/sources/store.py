@@ -3,7 +3,8 @@
 Spark cannot overwrite a folder that it is reading, and an overwrite that stops halfway leaves a
 broken table. So rows always go to a new folder under ``data/``. They become part of a table when
 a small numbered file under ``releases/`` names that folder, and readers follow the newest such
-file. A store expects one writer at a time.
+file. An update rewrites only the Parquet files that hold a changed row, and the next release names
+the others again. A store expects one writer at a time.
 """
 
 import json
@@ -12,17 +13,29 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lobbycard import files
 from lobbycard.errors import PublishConflict
-from lobbycard.operators.measured import Written, write_measured, write_split
+from lobbycard.operators.measured import Written, write_measured, write_partitioned, write_split
+from lobbycard.operators.places import PLACE, file_number
 from lobbycard.operators.rows import literal_table
+from lobbycard.schemas import TEXT, schema_of
 from lobbycard.session import together
 
+_LISTING = schema_of(path=TEXT)
+
+
+class Revision(NamedTuple):
+    """A table's next state, not yet published: its ``paths``, of which ``written`` is new."""
+
+    paths: list[str]
+    written: Written
+
 
 class Store:
     """The tables under ``root``, as of opening plus what this object has published since.
@@ -42,18 +55,47 @@ class Store:
         """Whether the table has been published and not dropped."""
         return name in self._state["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's rows."""
+    def paths(self, name: str) -> list[str]:
+        """The folders and single files that hold the table's rows."""
         return list(self._state["tables"][name]["folders"]) if self.exists(name) else []
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table. The frame does not change with later releases."""
+        return self.read_files(name, self.paths(name))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
         if not self.exists(name):
             raise LookupError(f"the store {self.root} has no table {name}")
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
-        if not self.folders(name):
+        if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def files_at(self, name: str, placed: DataFrame) -> list[str]:
+        """The table's files that these rows' places lie in. Spark lists as many to plan a scan."""
+        wanted = {row.file for row in placed.select(f"{PLACE}.file").distinct().collect()}
+        if not wanted:
+            return []
+        listed = literal_table(self.spark, list(zip(self.read(name).inputFiles())), _LISTING)
+        numbered = listed.select(file_number(listed.path), "path").collect()
+        if wanted - {row.file for row in numbered}:
+            raise ValueError(f"the rows do not come from the files of {name}")
+        chosen = (unquote(row.path) for row in numbered if row.file in wanted)
+        return [files.qualified(self.spark, path) for path in chosen]
+
+    def revised(self, name: str, stale: Sequence[str], written: Written) -> Revision:
+        """The table with the ``written`` rows in place of the ``stale`` files."""
+        gone, opened = set(stale), set(map(posixpath.dirname, stale))
+        kept = [
+            part
+            for path in self.paths(name)
+            for part in (files.data_children(self.spark, path) if path in opened else [path])
+        ]
+        if missing := gone.difference(kept):
+            raise ValueError(f"{min(missing)} is not a file of {name}")
+        added = (self._partitions(written.path) or [written.path]) if written.rows else []
+        return Revision([path for path in kept if path not in gone] + added, written)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that was published along with the tables."""
@@ -63,10 +105,15 @@ class Store:
         """Create a typed table unless it exists, and tell whether it was created.
 
         It starts empty, or with the Parquet rows at ``rows_at``. Those are read in place and never
-        changed, so a copy of a large table costs nothing. They must stay until it is replaced.
+        changed, so a copy of a large table costs nothing. They must stay as long as a release names
+        them. Only rows that keep a column in the names of subfolders are copied.
         """
         if self.exists(name):
             return False
+        if any(map(self._partitions, rows_at)):
+            rows = self.spark.read.schema(schema).parquet(*rows_at)
+            self.publish({name: rows.select(schema.names)})
+            return True
         folders = [files.qualified(self.spark, path) for path in rows_at]
         table = {"schema": schema.jsonValue(), "folders": folders}
         self._advance({**self._state["tables"], name: table}, self._state["marks"])
@@ -84,7 +131,11 @@ class Store:
         """Like ``write``, keeping the rows whose ``flag`` is true apart from the others."""
         return write_split(rows, self._new_folder(label).path, flag)
 
-    def write_all(self, tables: Mapping[str, DataFrame | Written]) -> dict[str, Written]:
+    def write_partitioned(self, rows: DataFrame, label: str, column: str) -> Written:
+        """Like ``write``, with separate files for each value of a working column."""
+        return write_partitioned(rows, self._new_folder(label).path, column)
+
+    def write_all(self, tables: Mapping[str, DataFrame | Written | Revision]) -> dict:
         """Write those of the frames that are not written yet, side by side."""
         unwritten = [name for name, rows in tables.items() if isinstance(rows, DataFrame)]
         writes = (partial(self.write, tables[name], name) for name in unwritten)
@@ -92,7 +143,7 @@ class Store:
 
     def publish(
         self,
-        tables: Mapping[str, DataFrame | Written] | None = None,
+        tables: Mapping[str, DataFrame | Written | Revision] | None = None,
         *,
         append: Mapping[str, DataFrame | Written] | None = None,
         drop: Sequence[str] = (),
@@ -108,6 +159,9 @@ class Store:
         gone = {*drop, *replacing}
         after = {name: table for name, table in self._state["tables"].items() if name not in gone}
         for name, rows in [*replacing.items(), *adding.items()]:
+            if isinstance(rows, Revision):
+                after[name] = {**self._state["tables"][name], "folders": rows.paths}
+                continue
             schema = rows.frame.schema.jsonValue()
             kept = after[name]["folders"] if name in after else []
             if kept and schema != after[name]["schema"]:
@@ -115,6 +169,10 @@ class Store:
             after[name] = {"schema": schema, "folders": kept + ([rows.path] if rows.rows else [])}
         self._advance(after, {**self._state["marks"], **(marks or {})})
 
+    def lacking(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of the rows, repeats counted, that a table does not hold yet."""
+        return rows.exceptAll(self.read(name)) if self.paths(name) else rows
+
     @contextmanager
     def staged(self, name: str, rows: DataFrame) -> Iterator[Written]:
         """Keep rows as a table for the length of a block, replacing any leftover of that name.
@@ -133,9 +191,14 @@ class Store:
 
         A reader may still be using one, so removing them is left to the owner's retention policy.
         """
-        used = {folder for name in self._state["tables"] for folder in self.folders(name)}
-        used |= {posixpath.dirname(folder) for folder in used}
-        return sorted(set(files.children(self.spark, f"{self.root}/data")) - used)
+        data = f"{self.root}/data/"
+        paths = (path for name in self._state["tables"] for path in self.paths(name))
+        used = {data + path.removeprefix(data).partition("/")[0] for path in paths}
+        return sorted(set(files.children(self.spark, data)) - used)
+
+    def _partitions(self, folder: str) -> list[str]:
+        inside = files.data_children(self.spark, folder)
+        return [path for path in inside if path != folder and "=" in posixpath.basename(path)]
 
     def _new_folder(self, label: str) -> files.FreshFolder:
         return files.FreshFolder(self.spark, f"{self.root}/data", label)

@@ -4,27 +4,29 @@ Each job returns its table when the stream ends. The result does not depend on t
 arrival or on where the micro-batches end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.functions.dates import parse_date, utc_day, utc_hour
 from lobbycard.functions.numbers import sum_or_zero
-from lobbycard.model import QUARANTINE
+from lobbycard.model import QUARANTINED_FILMS
 from lobbycard.operators.measured import stash
 from lobbycard.operators.rows import greatest_per_key, stack
 from lobbycard.plans.catalogue import usable_films
-from lobbycard.schemas import DAY, INSTANT, INT, LONG, TEXT, schema_of
+from lobbycard.schemas import DAY, DOUBLE, INSTANT, INT, LONG, TEXT, schema_of
 from lobbycard.sources.responses import decode_films, is_film_url, is_usable, url_kind
 from lobbycard.sources.store import Store
 from lobbycard.sources.tables import stream_table
 from lobbycard.streaming.runner import CATCH_UP, Changes, Pace, first_arrivals, run_stream
-from lobbycard.streaming.running import RunningTable
+from lobbycard.streaming.running import RunningTable, with_keys_of
 
 # A sale that is entered more than this many days after it was made is late.
 ON_TIME_DAYS = 1
 
 _HEALTH_COUNTS = ("requests", "unanswered", "bad_status")
-_INTAKE_COUNTS = ("deliveries", "entries", "undated", "late_entries")
+_INTAKE_COUNTS = ("entries", "redeliveries", "undated", "late_entries")
 
 
 def _fold_films(rows: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def _fold_films(rows: DataFrame) -> DataFrame:
 
 def _fold_health(rows: DataFrame) -> DataFrame:
     hours = rows.groupBy("hour_start", "kind")
-    return hours.agg(*(sum_or_zero(name).alias(name) for name in _HEALTH_COUNTS))
+    counts = hours.agg(*(sum_or_zero(name).alias(name) for name in _HEALTH_COUNTS))
+    return counts.withColumn("failure_rate", F.expr("(unanswered + bad_status) / requests"))
 
 
 def _fold_intake(rows: DataFrame) -> DataFrame:
@@ -48,10 +51,13 @@ LATEST_FILMS = RunningTable(
     "films",
     schema_of(film_url=TEXT, film_name=TEXT, release_date=DAY, fetched_at=INSTANT, fetch_id=LONG),
     _fold_films,
+    partial(with_keys_of, keys=["film_url"]),
 )
 RESPONSE_HEALTH = RunningTable(
     "response_health",
-    schema_of(hour_start=INSTANT, kind=TEXT, **dict.fromkeys(_HEALTH_COUNTS, LONG)),
+    schema_of(
+        hour_start=INSTANT, kind=TEXT, **dict.fromkeys(_HEALTH_COUNTS, LONG), failure_rate=DOUBLE
+    ),
     _fold_health,
 )
 ENTRY_INTAKE = RunningTable(
@@ -72,11 +78,11 @@ def stream_film_catalogue(
         films = stash(decode_films(responses)).frame
         unusable = films.where(~is_usable()).drop("film_name", "release_date")
         latest = LATEST_FILMS.add(store, _fold_films(usable_films(films)))
-        return latest | Changes(append={QUARANTINE: unusable})
+        return latest | Changes(append={QUARANTINED_FILMS: unusable})
 
     log = stream_table(spark, data_dir, "fetch_log", batch_bytes=pace.batch_bytes)
     run_stream(store, log.where(is_film_url()), handle, pace)
-    return LATEST_FILMS.read(store)
+    return store.read(LATEST_FILMS.name)
 
 
 def stream_response_health(
@@ -98,8 +104,7 @@ def stream_response_health(
         }
     )
     run_stream(store, counted, lambda rows: RESPONSE_HEALTH.add(store, _fold_health(rows)), pace)
-    failures = F.col("unanswered") + F.col("bad_status")
-    return RESPONSE_HEALTH.read(store).withColumn("failure_rate", failures / F.col("requests"))
+    return store.read(RESPONSE_HEALTH.name)
 
 
 def stream_entry_intake(
@@ -116,20 +121,15 @@ def stream_entry_intake(
         received_day.alias("received_day"),
         F.datediff(received_day, parse_date("sale_date")).alias("delay"),
     )
+    # Every delivery counts as a redelivery, and the first of each entry takes one back.
     entries = first_arrivals(deliveries).select(
         "received_day",
         F.lit(1).alias("entries"),
+        F.lit(-1).alias("redeliveries"),
         F.isnull("delay").cast("int").alias("undated"),
         (F.col("delay") > ON_TIME_DAYS).cast("int").alias("late_entries"),
         F.col("delay").alias("max_delay_days"),
     )
-    counted = stack(entries, deliveries.select("received_day", F.lit(1).alias("deliveries")))
+    counted = stack(entries, deliveries.select("received_day", F.lit(1).alias("redeliveries")))
     run_stream(store, counted, lambda rows: ENTRY_INTAKE.add(store, _fold_intake(rows)), pace)
-    return ENTRY_INTAKE.read(store).select(
-        "received_day",
-        "entries",
-        (F.col("deliveries") - F.col("entries")).alias("redeliveries"),
-        "undated",
-        "late_entries",
-        "max_delay_days",
-    )
+    return store.read(ENTRY_INTAKE.name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lobbycard.files import exists, scratch_step
 from lobbycard.operators.measured import Written, stash
 from lobbycard.session import using_settings
-from lobbycard.sources.store import Store
+from lobbycard.sources.store import Revision, Store
 
 _LAST_BATCH = "last_stream_batch"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -48,17 +48,13 @@ CATCH_UP = Pace()
 class Changes:
     """What one micro-batch publishes; the fields are the arguments of ``Store.publish``."""
 
-    tables: dict[str, DataFrame | Written] = field(default_factory=dict)
+    tables: dict[str, DataFrame | Written | Revision] = field(default_factory=dict)
     append: dict[str, DataFrame | Written] = field(default_factory=dict)
-    drop: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
 
     def __or__(self, other: "Changes") -> "Changes":
         return Changes(
-            self.tables | other.tables,
-            self.append | other.append,
-            self.drop + other.drop,
-            self.marks | other.marks,
+            self.tables | other.tables, self.append | other.append, self.marks | other.marks
         )
 
 
@@ -105,7 +101,7 @@ def run_stream(
         with scratch_step(spark):
             changes = handle(rows)
             marks = {**changes.marks, _LAST_BATCH: number}
-            store.publish(changes.tables, append=changes.append, drop=changes.drop, marks=marks)
+            store.publish(changes.tables, append=changes.append, marks=marks)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if pace.every_seconds is None:

@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -94,6 +96,35 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_scans(spark):
+    """Afterwards, the rows that the block read from files, by each scan's location."""
+    context, scanned = spark.sparkContext, Counter()
+    [log] = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(0, 2)
+        yield scanned
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        logged = [json.loads(line) for line in events if line.startswith(b'{"Event"')]
+
+    scans, nodes = {}, [event["sparkPlanInfo"] for event in logged if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        for metric in node["metrics"]:
+            if "ReadSchema" in node["metadata"] and metric["name"] == "number of output rows":
+                scans[metric["accumulatorId"]] = node["metadata"]["Location"]
+    for event in logged:
+        if event["Event"] == "SparkListenerTaskEnd":
+            for update in event["Task Info"]["Accumulables"]:
+                if update["ID"] in scans:
+                    scanned[scans[update["ID"]]] += int(update["Update"])
+
+
+def rows_scanned(scanned, folder):
+    return sum(rows for location, rows in scanned.items() if folder in location)
+
+
 def page_url(number, series=1):
     return f"{SITE}/series/{series}/ships/?page={number}"
 

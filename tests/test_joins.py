@@ -55,9 +55,9 @@ def test_a_key_that_is_crowded_on_the_side_is_spread_too(spark):
 def test_the_sieve_passes_every_match_and_little_else(shuffling_spark):
     table = shuffling_spark.range(50_000).selectExpr("id", "nullif(id % 3, 0) AS other")
     side = table.where("id % 10 = 0").withColumn("id", F.col("id").cast("int"))
-    candidates, others = sieve(table, measure(side), ["id", "other"])
-    assert others.where("id % 10 = 0").isEmpty()
-    assert candidates.count() == 50_000 - others.count() < 6500
+    candidates = sieve(table, measure(side), ["id", "other"], also=F.col("id") == 7)
+    assert candidates.where("id % 10 = 0 OR id = 7").count() == 5001
+    assert candidates.count() < 6500
 
 
 def test_a_side_is_broadcast_only_within_the_limit(spark):

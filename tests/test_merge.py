@@ -6,19 +6,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lobbycard.model import QUARANTINE, SALE_ORDER, WAREHOUSE, WAREHOUSE_KEY, WAREHOUSE_SCHEMA
+from lobbycard.model import QUARANTINED_FEED, SALE_ORDER, WAREHOUSE, WAREHOUSE_KEY, WAREHOUSE_SCHEMA
 from lobbycard.operators.measured import stash
 from lobbycard.operators.merge import (
     CHANGES,
     absent_rows,
+    apply_updates,
     latest_attributes,
-    merge,
     merge_into_empty,
     overwrite_on_version,
+    plan_merge,
     propagate,
     reduce_batch,
     stamp,
 )
+from lobbycard.operators.places import with_place
 from lobbycard.operators.rows import conform, stack
 from lobbycard.plans import batches, merges
 from lobbycard.plans.feed import read_feed, split_feed
@@ -29,12 +31,15 @@ from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
+    counting_scans,
     frame,
     nulls_least,
-    plan_of,
     read_dicts,
     rows_of,
+    rows_scanned,
     run_sql,
+    write_folder,
+    write_part,
 )
 
 TODAY = date(2025, 1, 15)
@@ -52,6 +57,11 @@ def differ(one, other):
     return None not in (one, other) and one != other
 
 
+def merge(target, batch, rules):
+    inserts, updates = plan_merge(with_place(target), batch, rules)
+    return stack(apply_updates(with_place(target), updates), inserts).fillna(False)
+
+
 def merge_by_hand(warehouse, rows, day):
     """The new warehouse and the numbers of rows inserted, overwritten and redated."""
     ascending = sorted(rows, key=lambda row: nulls_least(pick(row, SALE_ORDER)))
@@ -127,7 +137,6 @@ def test_a_batch_small_enough_to_sieve_the_warehouse(shuffling_spark, awkward_di
     staged = frame(shuffling_spark, WAREHOUSE_SCHEMA, as_tuples(rows))
     target = read_table(shuffling_spark, awkward_dir, "film_sales")
     merged = merge(target, stash(reduce_batch(staged, WAREHOUSE_RULES)), WAREHOUSE_RULES)
-    assert "bit_or" in plan_of(merged)
     stamped = stamp(merged, "load_date", TODAY).collect()
     assert_same_rows(as_tuples(stamped), as_tuples(merge_by_hand(warehouse, rows, TODAY)[0]))
 
@@ -173,7 +182,7 @@ def test_backfill_resumes_with_the_first_unpublished_batch(spark, awkward_dir, t
     assert_same_rows(batches.backfill_staged_batches(spark, awkward_dir, root), log)
     store = Store(spark, root)
     assert_same_rows(store.read(WAREHOUSE), warehouse)
-    assert store.read(QUARANTINE).count() == sum(entry[2] for entry in log)
+    assert store.read(QUARANTINED_FEED).count() == sum(entry[2] for entry in log)
 
 
 def test_backfill_writes_the_bulk_of_the_warehouse_only_once(spark, small_dir, tmp_path):
@@ -181,17 +190,79 @@ def test_backfill_writes_the_bulk_of_the_warehouse_only_once(spark, small_dir, t
 
     def note_folders(step):
         if step == PUBLISHED:
-            releases.append(Store(spark, str(tmp_path)).folders(WAREHOUSE))
+            releases.append(Store(spark, str(tmp_path)).paths(WAREHOUSE))
 
     batches.backfill_staged_batches(spark, small_dir, str(tmp_path), note_folders)
-    [shared] = set.intersection(*map(set, releases))
+    shared = set.intersection(*map(set, releases))
     assert len(releases) > 1
-    assert spark.read.parquet(shared).count() > len(read_dicts(small_dir, "film_sales")) / 2
+    assert spark.read.parquet(*shared).count() > len(read_dicts(small_dir, "film_sales")) / 2
     store = Store(spark, str(tmp_path))
-    assert not any(shared.startswith(folder) for folder in store.unused_folders())
+    assert not any(path.startswith(tuple(store.unused_folders())) for path in shared)
     assert_same_rows(store.read(WAREHOUSE), replay_by_hand(small_dir, strict=False)[0])
 
 
+def sale(customer, day=1, **changes):
+    """A made-up sale that serves as a staged row and as a stored one."""
+    names = {"film_name": "Tide", "ship_names": "Heron", "poster_content": "Heron"}
+    days = {"source_timestamp": date(2024, 1, 1), "staged_on": date(2025, 1, day)}
+    return {**names, **days, "cust_id": customer, **changes}
+
+
+@pytest.mark.parametrize(
+    ("staged", "kept_files", "written_rows"),
+    [
+        (sale(1), 4, 0),
+        (sale(99), 4, 1),
+        (sale(1, source_timestamp=date(2024, 2, 2)), 3, 10),
+    ],
+    ids=["rerun", "insert", "update"],
+)
+def test_a_merge_writes_only_what_changed(spark, tmp_path, staged, kept_files, written_rows):
+    stored = list(map(sale, range(40)))
+    folder = write_folder(tmp_path / "my data", files=4, film_sales=stored, staged_sales=[staged])
+    warehouse = merges.merge_warehouse(spark, folder, str(tmp_path / "store"))
+    assert sum("film_sales.parquet" in file for file in warehouse.inputFiles()) == kept_files
+    assert warehouse.count() == 10 * kept_files + written_rows
+
+
+def test_changed_rows_show_every_overwritten_value(spark, tmp_path):
+    old = sale(1, price=Decimal(1), sales_rep="ann", promo_code="tv")
+    new = sale(1, price=Decimal(2), sales_rep="bo", source_timestamp=date(2023, 1, 1))
+    folder = write_folder(tmp_path, film_sales=[old, old, sale(2)], staged_sales=[new, sale(2)])
+    [change] = merges.merge_changed_rows(spark, folder).collect()
+    assert (change.old_sales_rep, change.new_sales_rep, change.row_count) == ("ann", "bo", 2)
+    assert (change.old_promo_code, change.new_promo_code) == ("tv", None)
+
+
+@pytest.mark.parametrize(
+    "job", [batches.replay_batches_all_or_nothing, batches.backfill_staged_batches]
+)
+def test_a_refused_batch_loads_once_it_is_corrected(spark, tmp_path, job):
+    root, feed = str(tmp_path / "store"), [sale(1, 1), sale(2, 2, film_name=None), sale(3, 3)]
+    folder = write_folder(tmp_path / "data", staged_sales=feed)
+    assert batches.replay_batches_all_or_nothing(spark, folder, root).count() == 2
+    write_part(folder, "staged_sales", [sale(1, 1), sale(4, 1), sale(2, 2), sale(3, 3)])
+    job(spark, folder, root)
+    job(spark, folder, root)
+    store = Store(spark, root)
+    assert rows_of(store.read(WAREHOUSE).select("cust_id")) == [(1,), (2,), (3,)]
+    assert rows_of(store.read(batches.IRREGULAR_BATCHES)) == [
+        (date(2025, 1, 1), 2, "changed_after_loading"),
+        (date(2025, 1, 2), 1, "loaded_out_of_order"),
+    ]
+
+
+def test_backfill_reads_a_staged_row_equally_often_in_any_backlog(spark, tmp_path):
+    def reads_per_row(days):
+        feed = [sale(number, 1 + number % days) for number in range(20)]
+        folder = write_folder(tmp_path / str(days), staged_sales=feed, film_sales=[sale(-1)])
+        with counting_scans(spark) as scanned:
+            batches.backfill_staged_batches(spark, folder)
+        return (rows_scanned(scanned, "staged_sales") + rows_scanned(scanned, "/backlog-")) / 20
+
+    assert 0 < reads_per_row(4) <= reads_per_row(2)
+
+
 def test_summary_takes_a_merge_only_once(spark, awkward_dir, tmp_path):
     first = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
     second = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
@@ -201,7 +272,7 @@ def test_summary_takes_a_merge_only_once(spark, awkward_dir, tmp_path):
 
 def test_quarantine_holds_exactly_the_unused_rows(spark, awkward_dir, tmp_path):
     merges.merge_warehouse(spark, awkward_dir, str(tmp_path))
-    quarantine = Store(spark, str(tmp_path)).read(QUARANTINE)
+    quarantine = Store(spark, str(tmp_path)).read(QUARANTINED_FEED)
     used = "SELECT * EXCLUDE (poster_content, date_filmed) FROM used"
     unused = run_sql(awkward_dir, f"WITH {SOUND_FEED} FROM staged_sales EXCEPT ALL {used}")
     assert_same_rows(quarantine.drop("faults"), unused)

@@ -6,36 +6,44 @@ import pytest
 
 from lobbycard.jobs import JOBS
 from lobbycard.operators.measured import BROADCAST_SETTING, stash
-from lobbycard.operators.merge import merge, reduce_batch
+from lobbycard.operators.merge import apply_updates, plan_merge, reduce_batch
+from lobbycard.operators.places import with_place
 from lobbycard.plans.catalogue import read_films, read_pages, ship_links
 from lobbycard.plans.feed import read_feed, split_feed
 from lobbycard.plans.warehouse import WAREHOUSE_RULES
 from lobbycard.sources.tables import read_table
-from tests.support import plan_of, session_with
+from tests.support import counting_scans, plan_of, read_dicts, rows_scanned, session_with
 
 NO_ESTIMATED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def merge_plan(spark, folder, broadcast_bytes):
+def rewrite_plan(spark, folder, broadcast_bytes):
     session = session_with(spark, {**NO_ESTIMATED_BROADCAST, BROADCAST_SETTING: broadcast_bytes})
     batch = stash(reduce_batch(split_feed(read_feed(session, folder))[0], WAREHOUSE_RULES))
-    return plan_of(merge(read_table(session, folder, "film_sales"), batch, WAREHOUSE_RULES))
+    stored = with_place(read_table(session, folder, "film_sales"))
+    return plan_of(apply_updates(stored, plan_merge(stored, batch, WAREHOUSE_RULES)[1]))
 
 
-def test_a_small_batch_is_merged_without_a_shuffled_join(spark, medium_dir):
-    plan = merge_plan(spark, medium_dir, 2**25)
+def test_few_changes_are_applied_without_a_shuffled_join(spark, medium_dir):
+    plan = rewrite_plan(spark, medium_dir, 2**25)
     assert set(re.findall(r"\w+Join\b", plan)) == {"BroadcastHashJoin"}
 
 
-def test_a_large_batch_is_merged_with_one_shuffled_join(spark, medium_dir):
-    plan = merge_plan(spark, medium_dir, 2**15)
-    assert plan.count("SortMergeJoin") == 1
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+def test_many_changes_are_applied_with_one_shuffled_join_for_each_kind(spark, medium_dir):
+    plan = rewrite_plan(spark, medium_dir, 1)
+    assert re.findall(r"\w+Join\b", plan) == ["SortMergeJoin"] * 2 and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("name", ["merge_warehouse", "load_enriched_sales"])
+def test_a_load_passes_over_the_warehouse_at_most_three_times(shuffling_spark, small_dir, name):
+    with counting_scans(shuffling_spark) as scanned:
+        JOBS[name](shuffling_spark, small_dir)
+    assert 0 < rows_scanned(scanned, "film_sales") <= 3 * len(read_dicts(small_dir, "film_sales"))
 
 
 def test_each_body_is_parsed_once(spark, small_dir):
     for decoded in (ship_links(read_pages(spark, small_dir)), read_films(spark, small_dir)):
-        assert plan_of(decoded).count("from_json(") == 1
+        assert plan_of(decoded).count("from_json(ArrayType") == 1
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from lobbycard.model import QUARANTINE, RESPONSE_SCHEMA
+from lobbycard.model import QUARANTINED_PAGES, RESPONSE_SCHEMA
 from lobbycard.plans.catalogue import scan_ship_pages
 from lobbycard.sources.responses import decode_films, decode_pages, read_saved_json, save_as_json
 from lobbycard.sources.store import Store
-from tests.support import assert_same_rows, frame, page, page_url, rows_of
+from tests.support import assert_same_rows, frame, page, page_url, rows_of, session_with
 
 
 def answered(spark, bodies):
@@ -71,6 +71,16 @@ def test_an_odd_entry_does_not_spoil_its_page(spark):
     assert ships == [None, (None, None), ("a", ["f", None])]
 
 
+def test_repeated_keys_decode_alike_in_any_session(spark):
+    twice = '{"crew": 1, "crew": 2}'
+    page_body = f'{{"next": {twice}, "results": [{{"name": "a", "x": 1, "x": 2, "films": []}}]}}'
+    film_body = f'{{"title": {twice}, "release_date": null}}'
+    for allowed in ("true", "false"):
+        session = session_with(spark, {"spark.sql.variant.allowDuplicateKeys": allowed})
+        assert decode_pages(answered(session, [page_body])).first().ships == [("a", [])]
+        assert decode_films(answered(session, [film_body])).first().problem == "bad_value"
+
+
 def test_archive_gives_back_exactly_what_was_saved(spark, tmp_path):
     rows = [("a", 200, '{\r\n "x": "\\"é\u2028"}'), ("b", None, None), ("c", 500, "")]
     save_as_json(frame(spark, RESPONSE_SCHEMA, rows), str(tmp_path / "saved"))
@@ -86,5 +96,5 @@ def test_a_very_long_page_is_archived_and_decoded_whole(spark, tmp_path):
 
 def test_scan_quarantines_unusable_pages(spark, awkward_dir, tmp_path):
     scan_ship_pages(spark, awkward_dir, str(tmp_path))
-    quarantined = Store(spark, str(tmp_path)).read(QUARANTINE)
+    quarantined = Store(spark, str(tmp_path)).read(QUARANTINED_PAGES)
     assert rows_of(quarantined) == [(page_url(5), 404, "bad_status", '{"error": "gone"}')]

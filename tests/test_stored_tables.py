@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, QUARANTINE, WAREHOUSE
+from lobbycard.jobs import JOBS
+from lobbycard.model import (
+    DEFAULT_LOAD_DATE,
+    DIMENSION,
+    QUARANTINED_ENTRIES,
+    QUARANTINED_FEED,
+    QUARANTINED_PAGES,
+    WAREHOUSE,
+)
 from lobbycard.plans import audits, enrich, entries, merges, repairs
 from lobbycard.plans.sales import extract_sales
 from lobbycard.sources.store import Store
@@ -14,12 +22,31 @@ from tests.support import assert_same_rows, rows_of
 
 def test_each_entry_is_admitted_or_quarantined_once_without_email(spark, awkward_dir, tmp_path):
     admitted = entries.admit_sale_entries(spark, awkward_dir, str(tmp_path))
-    quarantined = Store(spark, str(tmp_path)).read(QUARANTINE)
+    quarantined = Store(spark, str(tmp_path)).read(QUARANTINED_ENTRIES)
     assert "email" not in admitted.columns + quarantined.columns
     all_ids = read_table(spark, awkward_dir, "sale_entries", "entry_id").distinct()
     assert_same_rows(admitted.select("entry_id").union(quarantined.select("entry_id")), all_ids)
 
 
+def test_jobs_that_share_a_store_lose_and_double_no_quarantined_row(spark, awkward_dir, tmp_path):
+    quarantines = {
+        "admit_sale_entries": QUARANTINED_ENTRIES,
+        "scan_ship_pages": QUARANTINED_PAGES,
+        "merge_warehouse": QUARANTINED_FEED,
+        "upsert_film_dimension": QUARANTINED_FEED,
+        "backfill_staged_batches": QUARANTINED_FEED,
+    }
+    first_seen = {}
+    for name, table in 2 * list(quarantines.items()):
+        JOBS[name](spark, awkward_dir, str(tmp_path))
+        first_seen.setdefault(table, Store(spark, str(tmp_path)).read(table))
+    for table, rows in first_seen.items():
+        assert not rows.isEmpty()
+        assert sorted(map(str, Store(spark, str(tmp_path)).read(table).collect())) == sorted(
+            map(str, rows.collect())
+        )
+
+
 def test_every_sale_is_matched_or_rejected_once(spark, awkward_dir, tmp_path):
     rejected = enrich.split_unmatched_sales(spark, awkward_dir, str(tmp_path))
     matched = Store(spark, str(tmp_path)).read(enrich.MATCHED)

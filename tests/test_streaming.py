@@ -1,9 +1,11 @@
 """Streams end in the same table however their rows arrive and wherever they are stopped."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from lobbycard.sources.store import Store
 from lobbycard.streaming import sales as streams
 from lobbycard.streaming.monitors import ENTRY_INTAKE, stream_entry_intake
 from lobbycard.streaming.runner import Pace
-from lobbycard.streaming.running import RunningTable
+from lobbycard.streaming.running import RunningTable, with_keys_of
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
@@ -42,11 +44,24 @@ STREAMED_TABLES = {
     "stream_response_health": "fetch_log",
     "stream_entry_intake": "sale_entries",
 }
+STORED_TABLES = {
+    "stream_starship_sales": streams.SHIP_SALES,
+    "stream_load_warehouse": WAREHOUSE,
+    "stream_film_monthly_sales": streams.MONTHLY_SALES.name,
+    "stream_merge_staged": WAREHOUSE,
+    "stream_film_catalogue": "films",
+    "stream_response_health": "response_health",
+    "stream_entry_intake": ENTRY_INTAKE.name,
+}
 
 
 @pytest.fixture(scope="module")
 def interrupted(spark, tmp_path_factory):
-    """Each stream over four batches, stopped once just before and once just after publishing."""
+    """Each stream over four batches, stopped once just before and once just after publishing.
+
+    The last two batches are small, and the file of the very last is dated a year back. Gives the
+    returned, the stored and the stated rows after each of those two.
+    """
     stops, publish = {}, Store.publish
 
     def publish_or_stop(store, *tables, **changes):
@@ -66,9 +81,14 @@ def interrupted(spark, tmp_path_factory):
             stops[Store(session, root).root] = stop
             with pytest.raises(StreamingQueryException, match=f"InterruptedError: {stop}"):
                 JOBS[name](session, folder, root)
-        write_part(folder, table, rows[-12:-6], part=2)
-        write_part(folder, table, rows[-6:], part=3)
-        return rows_of(JOBS[name](session, folder, root, pace=FILE_BY_FILE)), folder, root
+        outcomes = []
+        for part, late_rows, age in ((2, rows[-12:-6], 0), (3, rows[-6:], 365 * 86400)):
+            write_part(folder, table, late_rows, part)
+            os.utime(f"{folder}/{table}.parquet/part-{part}.parquet", 2 * (time.time() - age,))
+            returned = JOBS[name](session, folder, root, pace=FILE_BY_FILE)
+            stored = Store(session, root).read(STORED_TABLES[name])
+            outcomes.append((returned, stored, run_sql(folder, STATED_RESULTS[name])))
+        return outcomes, folder, root
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
         patch.setattr(Store, "publish", publish_or_stop)
@@ -80,8 +100,17 @@ def interrupted(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_no_row_is_lost_or_doubled(interrupted, name):
-    rows, folder, _ = interrupted[name].result()
-    assert_same_rows(rows, run_sql(folder, STATED_RESULTS[name]))
+    for returned, stored, stated in interrupted[name].result()[0]:
+        assert_same_rows(returned, stated)
+        assert_same_rows(stored, stated)
+
+
+@pytest.mark.parametrize("name", ["stream_load_warehouse", "stream_merge_staged"])
+def test_reports_see_the_whole_streamed_warehouse(spark, interrupted, tmp_path, name):
+    outcomes, folder, root = interrupted[name].result()
+    stated = write_folder(tmp_path, film_sales=outcomes[-1][-1].to_pylist())
+    summary = JOBS["summary_by_film"](spark, folder, root)
+    assert_same_rows(summary, run_sql(stated, STATED_RESULTS["summary_by_film"]))
 
 
 def test_every_sale_is_a_ship_sale_or_another_one(spark, interrupted):
@@ -94,8 +123,7 @@ def test_every_sale_is_a_ship_sale_or_another_one(spark, interrupted):
 def test_streamed_rejects_equal_those_of_the_batch_job(spark, interrupted):
     _, folder, root = interrupted["stream_load_warehouse"].result()
     store, expected = Store(spark, root), run_sql(folder, REJECTED_SALES_SQL)
-    assert store.exists(REJECTS)
-    assert_same_rows(streams.STREAMED_REJECTS.read(store).select(expected.column_names), expected)
+    assert_same_rows(store.read(REJECTS).select(expected.column_names), expected)
 
 
 def test_only_rows_that_change_are_stamped_again(spark, tmp_path):
@@ -121,16 +149,17 @@ def test_small_changes_are_visible_without_rewriting_the_table(spark, tmp_path):
         "totals",
         schema_of(id=LONG, total=LONG),
         lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")),
+        partial(with_keys_of, keys=["id"]),
     )
-    store, oldest_layers = Store(spark, str(tmp_path)), []
+    store, files = Store(spark, str(tmp_path)), []
     table.create_in(store)
-    for number, size in enumerate([100, 20, 2, 2, 30], 1):
-        changes = table.add(store, spark.range(size).withColumn("total", F.lit(1)))
-        store.publish(changes.tables, drop=changes.drop, marks=changes.marks)
-        assert rows_of(table.read(store).where("id IN (0, 99)")) == [(0, number), (99, 1)]
-        oldest_layers.append(store.folders("totals"))
-    assert oldest_layers[0] == oldest_layers[3] != oldest_layers[4]
-    assert table.is_settled(store) and not store.exists("totals_pending_1")
+    for ids in (spark.range(0, 100, 1, 4), spark.range(100, 101), spark.range(2)):
+        changes = table.add(store, ids.withColumn("total", F.lit(1)))
+        store.publish(changes.tables, marks=changes.marks)
+        files.append(set(store.read("totals").inputFiles()))
+    assert files[0] < files[1] and len(files[1] - files[2]) == 1
+    stored = Store(spark, str(tmp_path)).read("totals")
+    assert rows_of(stored) == [(number, 1 + (number < 2)) for number in range(101)]
 
 
 def test_a_stream_does_not_take_over_another_warehouse(spark, small_dir, tmp_path):
@@ -157,8 +186,8 @@ def test_a_continuous_stream_picks_up_files_that_arrive_later(spark, tmp_path):
         deadline = time.monotonic() + 120
         while time.monotonic() < deadline and not running.done():
             store = Store(spark, root)
-            if store.folders(ENTRY_INTAKE.name):
-                if ENTRY_INTAKE.read(store).first().deliveries == count:
+            if store.paths(ENTRY_INTAKE.name):
+                if store.read(ENTRY_INTAKE.name).first().redeliveries == count - 1:
                     return
             time.sleep(0.2)
 
