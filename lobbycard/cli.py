@@ -12,7 +12,13 @@ from lobbycard.errors import LoadRefused
 from lobbycard.jobs import JOBS
 from lobbycard.model import DIMENSION, WAREHOUSE
 from lobbycard.plans.crawl import url_table
-from lobbycard.plans.live import LiveSystems, import_table, load_live_dimension, load_live_sales
+from lobbycard.plans.live import (
+    LiveSystems,
+    export_table,
+    import_table,
+    load_live_dimension,
+    load_live_sales,
+)
 from lobbycard.session import build_session
 from lobbycard.sources.jdbc import Database
 from lobbycard.sources.store import Store
@@ -82,7 +88,8 @@ def _import(arguments: argparse.Namespace) -> None:
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    _database(arguments).replace(arguments.table, _store(arguments).read(arguments.name))
+    store, database = _store(arguments), _database(arguments)
+    export_table(store, arguments.name, database, arguments.table, arguments.date_column)
 
 
 def _list_unused(arguments: argparse.Namespace) -> None:
@@ -148,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
 
     giving = commands.add_parser("export", help="copy a published table to a database")
     giving.set_defaults(command=_export)
-    _add_database(giving, "the table to replace")
+    _add_database(giving, "the table whose rows to replace, in one transaction")
+    giving.add_argument("--date-column", default="load_date", help="the column with the load date")
 
     unused = commands.add_parser("unused", help="name a store's folders that no table uses")
     unused.set_defaults(command=_list_unused)

@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lobbycard.files import scratch_step
-from lobbycard.model import DIMENSION, WAREHOUSE, WAREHOUSE_SCHEMA
+from lobbycard.model import DIMENSION, WAREHOUSE, WAREHOUSE_SCHEMA, WIDTHS
 from lobbycard.operators.measured import stash
 from lobbycard.plans.crawl import crawl_catalogue
 from lobbycard.plans.loads import run_dimension_load, run_sales_load
 from lobbycard.plans.sales import read_database_sales
 from lobbycard.schemas import schema_of
-from lobbycard.sources.jdbc import Database
+from lobbycard.sources.jdbc import Database, table_definition
 from lobbycard.sources.store import Store
 from lobbycard.sources.web import Service
 
@@ -58,9 +58,22 @@ def import_table(
 
     ``date_column`` is the database's name for the load date. A table with rows is never replaced.
     """
-    if store.folders(name):
+    if store.paths(name):
         raise ValueError(f"the store's {name} has rows already")
     names = [date_column if column == "load_date" else column for column in WAREHOUSE_SCHEMA.names]
     schema = schema_of(**{column: own.dataType for column, own in zip(names, WAREHOUSE_SCHEMA)})
     rows = database.read(store.spark, table, schema, "date_filmed", "cust_id")
     store.publish({name: rows.toDF(*WAREHOUSE_SCHEMA.names)})
+
+
+def export_table(
+    store: Store, name: str, database: Database, table: str, date_column: str = "load_date"
+) -> None:
+    """Deliver a store's warehouse or dimension into a database table, all or nothing.
+
+    ``date_column`` is the database's name for the load date. An absent table is created with the
+    declared widths and a required title, which in the dimension is the primary key.
+    """
+    rows = store.read(name).withColumnRenamed("load_date", date_column)
+    key = ["film_name"] if name == DIMENSION else []
+    database.deliver(table, rows, table_definition(rows.schema, WIDTHS, ["film_name"], key))

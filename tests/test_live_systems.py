@@ -10,16 +10,26 @@ from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lobbycard.cli import main
-from lobbycard.model import DEFAULT_LOAD_DATE, DIMENSION, RESPONSE_SCHEMA, WAREHOUSE
+from lobbycard.model import (
+    DEFAULT_LOAD_DATE,
+    DIMENSION,
+    RESPONSE_SCHEMA,
+    WAREHOUSE,
+    WAREHOUSE_SCHEMA,
+)
+from lobbycard.operators.rows import conform
 from lobbycard.plans import crawl
 from lobbycard.plans.crawl import crawl_pages, url_table
+from lobbycard.plans.live import export_table
 from lobbycard.plans.loads_sql import LOADED_DIMENSION_SQL, LOADED_WAREHOUSE_SQL
 from lobbycard.plans.sales import read_database_sales, read_sales, stage_extract_in_database
 from lobbycard.sources.jdbc import Database, balanced_predicates
+from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 from lobbycard.sources.web import RecordedService, WebService
 from tests.support import (
@@ -186,5 +196,26 @@ def test_import_load_and_export(spark, awkward_dir, tmp_path, monkeypatch, name,
     starts = [f"--start-url={page_url(*first)}" for first in ((1, 1), (1, 2), (7, 3))]
     dates = ["--date-column=timestamp", f"--load-date={DEFAULT_LOAD_DATE}"]
     assert command("load-live", "poster_sales", *starts, *dates) == 0
-    command("export", start)
-    assert_same_rows(spark.read.jdbc(database.url, start), run_sql(awkward_dir, expected))
+    command("export", start, "--date-column=timestamp")
+    exported = spark.read.jdbc(database.url, start)
+    assert "timestamp" in exported.columns
+    assert_same_rows(exported, run_sql(awkward_dir, expected))
+
+
+def test_an_exported_table_keeps_its_constraints_and_after_a_failure_its_rows(spark):
+    database, store = embedded_database(spark), Store(spark)
+
+    def export(*titles):
+        rows = conform(frame(spark, "film_name string", zip(titles)), WAREHOUSE_SCHEMA)
+        store.publish({DIMENSION: rows})
+        export_table(store, DIMENSION, database, "films", "timestamp")
+
+    export("Fog")
+    export("Tide", "Salt")
+    for broken in (["Ebb", None], ["Ebb", "x" * 201], ["Ebb", "Ebb"]):
+        with pytest.raises(Py4JJavaError):
+            export(*broken)
+        titles = spark.read.jdbc(database.url, "films").select("film_name", "timestamp")
+        assert rows_of(titles) == [("Salt", None), ("Tide", None)]
+    own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    assert rows_of(spark.read.jdbc(database.url, own_tables)) == [("FILMS",)]
