@@ -49,8 +49,9 @@ def glued(fragments: pa.Array) -> list[str]:
 
 
 def by_fragment(parts: np.ndarray | pa.Array, sizes, fragments: pa.Array) -> pa.ListArray:
-    """Deal the consecutive parts of ``glued`` texts, of these sizes in bytes, to their fragments."""
-    return lists_of(parts, np.searchsorted(bounds_of(sizes), bounds_of(pc.binary_length(fragments))))
+    """Deal consecutive parts of ``glued`` texts, of these sizes in bytes, to their fragments."""
+    cuts = bounds_of(pc.binary_length(fragments))
+    return lists_of(parts, np.searchsorted(bounds_of(sizes), cuts))
 
 
 def encode_once(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:

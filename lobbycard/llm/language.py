@@ -82,7 +82,8 @@ class LanguageFilters:
     @classmethod
     def of_profiles(cls, profiles: dict[str, np.ndarray]) -> "LanguageFilters":
         """The filters that hold each language's n-gram codes."""
-        slot_count = 1 << (max(map(len, profiles.values()), default=0) * _SLOTS_PER_GRAM).bit_length()
+        largest = max(map(len, profiles.values()), default=0)
+        slot_count = 1 << (largest * _SLOTS_PER_GRAM).bit_length()
         slices, rates = np.zeros((-(-len(profiles) // 8), slot_count), np.uint8), []
         for number, grams in enumerate(profiles.values()):
             row, bit = slices[number // 8], 1 << number % 8
@@ -92,7 +93,7 @@ class LanguageFilters:
         return cls(tuple(profiles), slices, np.array(rates))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the estimated share of n-grams it contains; NaN without letters."""
+        """The estimated share of each text's n-grams in each language; NaN without letters."""
         codes, bounds = _letters(texts)
         cells, spare = owners(np.diff(bounds)) * 256, len(texts) * 256
         masks_seen = np.zeros((len(self.slices), spare + 1), np.int64)
@@ -168,7 +169,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float) -> DataFrame:
-    """The rows with letters that score ``min_score`` or more; with no language, all with letters."""
+    """The rows with letters that reach ``min_score``; with no language, all with letters."""
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(filters.predict("text")["score"] >= max(min_score, np.finfo(float).tiny))

@@ -60,8 +60,10 @@ class FuzzyLexicon:
         while len(words):
             which, distinct = pd.factorize(states * self._symbol_count + symbols[at])
             states, at = np.array(list(map(self._follow, distinct.tolist())))[which], at + 1
+            # Only the ending of a stem leads back to the same state, and it does so for any letter.
+            undecided = (states != _DEAD) & (states != last_states[words])
             last_states[words] = states
-            going = np.flatnonzero((states != _DEAD) & (at < ends[words]))
+            going = np.flatnonzero(undecided & (at < ends[words]))
             words, at, states = words[going], at[going], states[going]
         survivors = np.flatnonzero(last_states != _DEAD)
         which, distinct = pd.factorize(last_states[survivors])

@@ -72,7 +72,9 @@ class _PieceCutter:
         return pa.array(map(self._pieces, documents), pa.list_(pa.binary()))
 
 
-def cut_pieces(docs: DataFrame, ranks: Mapping[bytes, int], capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, ranks: Mapping[bytes, int], capacity: int, end_id: int
+) -> DataFrame:
     """Tokenise documents (doc_id, text), end each with ``end_id``, and cut the too long ones.
 
     Only a document's first piece can be shorter than ``capacity``. Returns ``doc_id``, ``piece``
@@ -113,7 +115,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity``, is a ValueError.
     """
     # Each length is numbered in many lanes, as a third of all pieces may be full ones.
-    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(pieces) * 4))
+    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), 4 * shuffle_partitions(pieces))
     laned = stash(wrapped(pieces, F.col("length").cast("long"), lane.alias("lane"))).frame
     lanes = stash(laned.groupBy("length", "lane").count()).frame
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -140,7 +142,5 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``offsets`` at which attention should restart."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        in_order["offset"].alias("offsets"),
-    )
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda earlier, more: F.concat(earlier, more))
+    return packed.groupBy("sequence_id").agg(ids.alias("ids"), in_order["offset"].alias("offsets"))

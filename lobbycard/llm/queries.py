@@ -72,7 +72,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word repeats, and a digest of those it keeps."""
     cut = remove_repeats(ids_and_texts(read_documents(spark, data_dir)), 50)
     single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Byte-pair merging with a queue of one bucket per rank under a hierarchical bitmap.
 
 The symbols of many pre-tokens form one doubly linked list. Every mergeable pair waits in the bucket
-of its rank. Find-first-set on the bitmap names the least occupied rank, and all its pairs are merged
-at once. Entries are never withdrawn; those that a merge made stale are skipped when their bucket is
+of its rank. Find-first-set on the bitmap names the least occupied rank, and all its pairs merge at
+once. Entries are never withdrawn; those that a merge made stale are skipped when their bucket is
 opened. No step rescans a pre-token, so one of a million bytes costs no more than many short ones.
 """
 
@@ -78,7 +78,7 @@ class SymbolChain:
         self._offer(positions)
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        """Merge least rank first, then leftmost first. Returns the ids and each pre-token's bounds."""
+        """Merge by rank, leftmost first. Returns the ids and the bounds of each pre-token."""
         for rank, entries in self._queue.drain():
             current = np.sort(entries[self._rank_at[entries] == rank])
             if len(current):

@@ -34,7 +34,8 @@ class InvertedLists:
 
     def __init__(self, shingles: np.ndarray, sizes: np.ndarray):
         order = np.argsort(shingles)
-        self._shingles, self._holders, self._count = shingles[order], owners(sizes)[order], len(sizes)
+        self._shingles, self._holders = shingles[order], owners(sizes)[order]
+        self._count = len(sizes)
 
     def overlaps(self, shingles: np.ndarray) -> np.ndarray:
         """How many of these distinct shingles each member holds."""
@@ -92,7 +93,8 @@ def answer_family_pairs(
             rows = []
             for probing, indexed in zip(*batch.slice(start, _TILES_PER_BATCH).columns):
                 family = Family(indexed.values)
-                rows += _answer(Family(probing.values) if probing.is_valid else family, family, threshold)
+                asking = Family(probing.values) if probing.is_valid else family
+                rows += _answer(asking, family, threshold)
             node, links, other = np.array(rows, np.int64).reshape(-1, 3).T.copy()
             edges = pa.array(other, mask=other == _NO_NODE)
             yield pa.record_batch({"node": node, "links": links, "other": edges})

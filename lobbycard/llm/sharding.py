@@ -110,7 +110,7 @@ def histogram_sort(
 
     ``size`` must be positive. Each boundary is within ``tolerance`` times a shard's size of its
     ideal place, or else within half the largest row. Rows of one ``group`` are parted only where
-    that bound demands it, as it does for a hot group, and rows that also agree in ``tie`` never are.
+    that bound demands it, as it does for a hot group; rows that also agree in ``tie`` never are.
     Nulls sort first. With few rows some shards stay empty. Input columns named like the added ones
     are replaced. ``rows`` is read twice and must give the same rows both times.
     """

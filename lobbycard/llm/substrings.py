@@ -142,7 +142,7 @@ def _seeds(touched: DataFrame, window: int) -> DataFrame:
     )
     sources = stash_bulky(earliest.where("source_id < last_id").drop("last_id"))
     later = lookup(windows, sources, ["hash"]).where("source_id < doc_id")
-    aligned = later.groupBy("doc_id", "source_id", (F.col("source_at") - F.col("at")).alias("shift"))
+    aligned = later.groupBy("doc_id", "source_id", F.expr("source_at - at AS shift"))
     return aligned.agg(F.min("at").alias("start"), (F.max("at") + window).alias("stop"))
 
 

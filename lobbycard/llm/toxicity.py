@@ -32,10 +32,11 @@ from lobbycard.llm.levenshtein import MOST_EDITS, STEM, FuzzyLexicon
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import stash
 
-CONTEXT_WORDS = 8
+# How far the context of a hit reaches on either side.
+CONTEXT_WORDS, CONTEXT_CHARACTERS = 8, 200
 # What a hit's count is multiplied by in each kind of context.
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 2.0
-_OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(:])["'](?=\S|$)|[“„«‘])(?:[^"'”“»’]|(?<=\w)['’](?=\w))*$""")
+_OPEN_QUOTE = re.compile(r"""(?:(?<![^\s(:])["'](?!\s)|[“„«‘])(?:[^"'”“»’]|(?<=\w)['’](?=\w))*$""")
 _CLOSING_QUOTE = re.compile(r"""["”“»]|['’](?!\w)""")
 # Words that report speech, and words that address someone, in English, German, French and Spanish.
 _REPORTING = re.compile(
@@ -93,6 +94,8 @@ def find_hits(lexicon: FuzzyLexicon, texts: pa.Array) -> Hits:
     reach = CONTEXT_WORDS + 1
     since = np.maximum(np.append(np.zeros(reach, int), ends)[word], bounds[text])
     until = np.minimum(np.append(starts, [len(codes)] * reach)[word + reach], bounds[text + 1])
+    since = np.maximum(since, starts[word] - CONTEXT_CHARACTERS)
+    until = np.minimum(until, ends[word] + CONTEXT_CHARACTERS)
     windows = zip(since, starts[word], ends[word], until)
     weights = [context_weight(joined[a:b], joined[c:d]) for a, b, c, d in windows]
     kinds, kind = np.unique([text, term, edits], axis=1, return_inverse=True)
@@ -246,7 +249,8 @@ def fit_toxicity(
     by_term[text, term] = count
     shared = np.ones(len(toxic)), np.log1p(hits.n_words / _TYPICAL_WORDS), by_term.sum(axis=1)
     penalties = np.append(_PENALTIES, [_TERM_PENALTY] * len(terms))
-    bias, length, common, *own = _fit_logistic(np.column_stack([*shared, by_term]), toxic, penalties)
+    features = np.column_stack([*shared, by_term])
+    bias, length, common, *own = _fit_logistic(features, toxic, penalties)
     # Length may excuse a stray hit, but is never evidence by itself.
     return ToxicityModel(terms, trust, np.maximum(common + np.array(own), 0), bias, min(length, 0))
 

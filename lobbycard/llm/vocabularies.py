@@ -1,4 +1,4 @@
-"""Reading byte-level BPE vocabularies as ranks by token. The files are read where the job starts."""
+"""Reading byte-level BPE vocabularies as ranks by token, from files where the job starts."""
 
 import base64
 import json
