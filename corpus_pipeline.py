@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.3
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the corpus's languages.
 
-    The languages are learned from the rows that name one. If none does, all texts with letters stay.
+    Languages are learned from the rows that name one. If none does, all texts with letters stay.
     """
     return drop_unidentified(docs, fit_languages(docs), MIN_LANGUAGE_SCORE)
 
