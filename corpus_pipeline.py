@@ -1,24 +1,28 @@
 """From a raw corpus to packed training sequences. Part of ``lobbycard.llm``.
 
 Each stage takes all that the one before it kept. All but the last return the documents' columns.
+As a script it takes a data folder and a new folder for the packed pieces.
 """
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lobbycard.files import scratch_folder, scratch_step
 from lobbycard.llm.exact_dedup import drop_exact_copies
-from lobbycard.llm.frames import settled, unwrapped, wrapped
+from lobbycard.llm.frames import unwrapped, wrapped
 from lobbycard.llm.jaccard import drop_near_copies
 from lobbycard.llm.language import drop_unidentified, fit_languages
 from lobbycard.llm.packing import pack_pieces
 from lobbycard.llm.queries import SEQUENCE_TOKENS, token_pieces
 from lobbycard.llm.substrings import remove_repeats
 from lobbycard.llm.tables import read_documents
+from lobbycard.operators.measured import write_measured
+from lobbycard.session import build_session
 
-# Prose finds most of its n-grams in its language; another script or random letters find few.
-MIN_LANGUAGE_SCORE = 0.3
+# Prose finds most of its n-grams in its language; a text in another script finds few.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +71,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result to the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(spark, partial(stage, spark, docs, sf_dir)).frame
+    """Apply the stages to a data folder's documents.
+
+    Each result is written to the shared folder, and removed again once the next one is written.
+    """
+    docs, earlier = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_step(spark):
+            docs = write_measured(stage(spark, docs, sf_dir), folder.path).frame
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
