@@ -6,6 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from lobbycard.errors import LoadRefused
@@ -36,6 +37,11 @@ _JOB_OPTIONS = {
     "start_urls": "--start-url",
     "pace": "--every",
 }
+_CRAWL_LIMITS = {
+    "tasks": "how many tasks send requests at once",
+    "threads": "how many requests each of them has open",
+    "guesses_per_page": "how many page numbers are tried ahead for each page found",
+}
 _LIVE_LOADS = {WAREHOUSE: load_live_sales, DIMENSION: load_live_dimension}
 
 
@@ -43,6 +49,12 @@ def _today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _store(arguments: argparse.Namespace) -> Store:
     return Store(build_session(), arguments.store_dir)
 
@@ -74,7 +86,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _load_live(arguments: argparse.Namespace) -> None:
     store = _store(arguments)
-    service = WebService.for_sites_of(arguments.start_urls)
+    limits = {name: getattr(arguments, name) for name in _CRAWL_LIMITS}
+    service = replace(WebService.for_sites_of(arguments.start_urls), **limits)
     first_pages = url_table(store.spark, arguments.start_urls)
     systems = LiveSystems(
         _database(arguments), arguments.table, service, first_pages, arguments.date_column
@@ -147,6 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_database(live, "the sales table")
     live.add_argument("--date-column", default="sale_date", help="the column with the sale date")
     _add_load_options(live, live=True)
+    for name, meaning in _CRAWL_LIMITS.items():
+        flag = f"--{name.replace('_', '-')}"
+        live.add_argument(flag, type=_positive, default=getattr(WebService, name), help=meaning)
 
     taking = commands.add_parser("import", help="start a store from a database's warehouse")
     taking.set_defaults(command=_import)

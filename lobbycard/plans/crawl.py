@@ -21,9 +21,6 @@ PAGE_RESPONSES = "ship_pages"
 FILM_RESPONSES = "film_docs"
 
 _NUMBERED_PAGE = r"\A(.*[?&]page=)([0-9]{1,15})\z"
-# Each usable page earns its series this many guesses in the next wave. That bounds the wasted
-# requests by the useful ones, however the pages are numbered.
-_GUESSES_PER_PAGE = 4
 # One series' guesses are an array, which must stay small.
 _MOST_GUESSES = 1 << 20
 # Before more guesses than this, a link must be shown to be reachable. Otherwise a service that
@@ -56,11 +53,11 @@ def _with_guesses(owed: DataFrame) -> DataFrame:
     return stack(owed.select("url"), guessed).distinct()
 
 
-def _owed(links: DataFrame, fetched: DataFrame, last_wave: DataFrame) -> Written:
+def _owed(links: DataFrame, fetched: DataFrame, last_wave: DataFrame, per_page: int) -> Written:
     """The linked URLs that are not fetched yet, with the guesses that their series has earned."""
     open_links = links.distinct().join(fetched, "url", "anti").select("url", _series())
     tallies = stack(open_links, last_wave.where(is_usable()).select(_series())).groupBy("series")
-    earned = F.try_divide(_GUESSES_PER_PAGE * F.count_if(F.isnull("url")), F.count("url"))
+    earned = F.try_divide(per_page * F.count_if(F.isnull("url")), F.count("url"))
     guesses = F.least(F.greatest(F.ceil(earned), F.lit(1)), F.lit(_MOST_GUESSES)).alias("guesses")
     return stash(open_links.join(tallies.agg(guesses), "series"), most_guesses=F.max("guesses"))
 
@@ -72,8 +69,8 @@ def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
     therefore also guesses the following page numbers, the more the better that worked before. No
     URL is requested twice, and guessed pages that no link turns out to reach are left out.
     """
-    starts = first_pages.select("url").dropna().distinct()
-    wanted = _with_guesses(starts.withColumn("guesses", F.lit(_GUESSES_PER_PAGE)))
+    starts, per_page = first_pages.select("url").dropna().distinct(), service.guesses_per_page
+    wanted = _with_guesses(starts.withColumn("guesses", F.lit(per_page)))
     waves: list[DataFrame] = []
     while True:
         if len(waves) == _MOST_WAVES_APART:
@@ -81,10 +78,10 @@ def crawl_pages(service: Service, first_pages: DataFrame) -> DataFrame:
         answers = decode_pages(service.fetch(wanted).withColumn("raw_body", F.col("body")))
         waves.append(wave := stash(answers.drop("ships")).frame)
         fetched = stack(*waves)
-        owed = _owed(wave.selectExpr("next_url AS url").dropna(), fetched, wave)
+        owed = _owed(wave.selectExpr("next_url AS url").dropna(), fetched, wave, per_page)
         if not owed.rows or owed.metrics["most_guesses"] > _UNPROVEN_GUESSES:
             reached = _walk(starts, fetched).frame.selectExpr("node AS url").distinct()
-            owed = _owed(reached, fetched, wave)
+            owed = _owed(reached, fetched, wave, per_page)
             if not owed.rows:
                 return fetched.join(reached, "url").selectExpr("url", "status", "raw_body AS body")
         wanted = _with_guesses(owed.frame).join(fetched, "url", "anti")

@@ -16,10 +16,15 @@ from lobbycard.model import RESPONSE_SCHEMA
 
 # How many responses a task holds in memory before it hands them to Spark.
 _BODIES_AT_ONCE = 500
+# Each usable page earns its series this many guesses in a crawl's next wave. That bounds the wasted
+# requests by the useful ones, however the pages are numbered.
+_GUESSES_PER_PAGE = 4
 
 
 class Service(Protocol):
-    """Something that answers URLs."""
+    """Something that answers URLs, and tolerates so many guessed ones for each page found."""
+
+    guesses_per_page: int
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """One row (url, status, body) per distinct non-null ``url``, null where no answer came.
@@ -37,6 +42,7 @@ class RecordedService:
     """Answers from a saved crawl, which has at most one row per URL."""
 
     responses: DataFrame
+    guesses_per_page: int = _GUESSES_PER_PAGE
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """See ``Service.fetch``."""
@@ -59,6 +65,7 @@ class WebService:
     timeout_seconds: float = 30.0
     allowed: tuple[str, ...] = ("https://", "http://")
     opener: Callable = urlopen
+    guesses_per_page: int = _GUESSES_PER_PAGE
 
     @classmethod
     def for_sites_of(cls, urls: Iterable[str]) -> "WebService":

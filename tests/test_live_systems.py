@@ -161,6 +161,7 @@ def test_crawl_stops_guessing_where_guesses_fail(spark, tmp_path, monkeypatch):
 def test_a_long_series_takes_few_waves(spark):
     linked = [page(number, number + 1).values() for number in range(1, 1500)]
     service = Mock(wraps=RecordedService(frame(spark, RESPONSE_SCHEMA, linked)))
+    service.guesses_per_page = RecordedService.guesses_per_page
     crawled = crawl_pages(service, url_table(spark, [page_url(1)]))
     assert_same_rows(crawled, [*linked, (page_url(1500), None, None)])
     assert service.fetch.call_count <= 5
@@ -195,7 +196,7 @@ def test_import_load_and_export(spark, awkward_dir, tmp_path, monkeypatch, name,
     monkeypatch.setattr(WebService, "for_sites_of", lambda _: answering(saved, tmp_path / "log"))
     starts = [f"--start-url={page_url(*first)}" for first in ((1, 1), (1, 2), (7, 3))]
     dates = ["--date-column=timestamp", f"--load-date={DEFAULT_LOAD_DATE}"]
-    assert command("load-live", "poster_sales", *starts, *dates) == 0
+    assert command("load-live", "poster_sales", *starts, *dates, "--guesses-per-page=2") == 0
     command("export", start, "--date-column=timestamp")
     exported = spark.read.jdbc(database.url, start)
     assert "timestamp" in exported.columns
