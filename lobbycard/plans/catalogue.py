@@ -13,9 +13,11 @@ from lobbycard.operators.graphs import connected_components
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash, stash_all
 from lobbycard.plans.sales import poster_row_counts, read_sales
+from lobbycard.operators.rows import greatest_per_key
 from lobbycard.sources.responses import (
     decode_films,
     decode_pages,
+    is_film_url,
     is_usable,
     read_saved_json,
     save_as_json,
@@ -48,6 +50,18 @@ class Catalogue:
         """The catalogue that raw responses describe."""
         return cls(*stash_all(decode_pages(crawl.pages), decode_films(crawl.films)))
 
+    @classmethod
+    def latest_in(cls, log: DataFrame) -> "Catalogue":
+        """The catalogue of each URL's latest logged response. Only decoded values are shuffled."""
+
+        def latest(decoded: DataFrame) -> DataFrame:
+            when = ["fetched_at", "fetch_id"]
+            values = decoded.drop("url", *when).columns
+            return greatest_per_key(decoded, ["url"], when + values).drop(*when)
+
+        pages, films = log.where(~is_film_url()), log.where(is_film_url())
+        return cls(*stash_all(latest(decode_pages(pages)), latest(decode_films(films))))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
         """The catalogue of a data folder's current crawl."""
