@@ -78,12 +78,14 @@ def _build_filter(bucket: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _seal(docs: DataFrame, index: Written, bucket_digests: int) -> Snapshot:
+def seal(batch: DataFrame, verdicts: DataFrame, bucket_digests: int = BUCKET_DIGESTS) -> Snapshot:
+    """The snapshot of the texts that ``check_batch`` found to be new in a batch."""
+    index = stash(verdicts.where("is_new").selectExpr("digest", "keeper AS row_key").distinct())
     buckets = max(math.ceil(index.rows / bucket_digests), 1)
     grouped = _in_buckets(index.frame, buckets).select("bucket", "key").groupBy("bucket")
     schema = "bucket long, seed long, segment_length long, slots binary"
     filters = stash(grouped.applyInArrow(_build_filter, schema))
-    return Snapshot(docs, index.frame, filters.frame, buckets)
+    return Snapshot(batch, index.frame, filters.frame, buckets)
 
 
 def _passing(incoming: pa.Table, filters: pa.Table) -> pa.Table:
@@ -132,17 +134,17 @@ def _group_batch(rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest(
+def check_batch(
     batch: DataFrame,
     snapshots: Sequence[Snapshot] = (),
     digest: Digest = sha256,
     bucket_digests: int = BUCKET_DIGESTS,
-) -> tuple[DataFrame, Snapshot]:
-    """Check a batch (doc_id, text) against the snapshots that earlier calls returned.
+) -> DataFrame:
+    """Check a batch (doc_id, text) against the snapshots of all earlier batches.
 
-    Returns (row_key, digest, keeper, is_new) for each row, and the snapshot of the new texts. The
-    keeper is the row key of a stored document with the same text, or else of the batch's one with
-    the largest id. All calls must use the same ``digest``.
+    Returns (row_key, digest, keeper, is_new) for each row. The keeper is the row key of a stored
+    document with the same text, or else of the batch's one with the largest id. All batches must
+    use the same ``digest``.
     """
 
     def judge() -> DataFrame:
@@ -159,9 +161,7 @@ def ingest(
             "row_key", "digest", "coalesce(stored, leader) AS keeper", "stored IS NULL AS is_new"
         )
 
-    verdicts = settled(batch.sparkSession, judge).frame
-    new = verdicts.where("is_new").selectExpr("digest", "keeper AS row_key").distinct()
-    return verdicts, _seal(batch, stash(new), bucket_digests)
+    return settled(batch.sparkSession, judge).frame
 
 
 def _generations(docs: DataFrame, count: int) -> list[DataFrame]:
@@ -193,11 +193,11 @@ def find_exact_copies(
     docs = ids_and_texts(docs)
 
     def judge() -> DataFrame:
-        snapshots, verdicts = [], []
-        for batch in _generations(docs, generations):
-            found, snapshot = ingest(batch, snapshots, digest, bucket_digests)
-            verdicts.append(found)
-            snapshots.append(snapshot)
+        batches, snapshots, verdicts = _generations(docs, generations), [], []
+        for batch in batches:
+            verdicts.append(check_batch(batch, snapshots, digest, bucket_digests))
+            if batch is not batches[-1]:
+                snapshots.append(seal(batch, verdicts[-1], bucket_digests))
         rows = stash(stack(*verdicts).withColumn("row", F.monotonically_increasing_id())).frame
         groups = rows.groupBy("keeper").agg(
             F.count("*").alias("group_size"),
