@@ -5,6 +5,7 @@ far from every candidate, the next pass probes inside the cell around it. The ro
 after all splitters are known, and the counts also tell each range where its slots begin.
 """
 
+import math
 from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
@@ -29,6 +30,8 @@ _BEYOND_ALL_KEYS = "F" * 2 * _DIGITS
 _PROBES_PER_CELL = 32
 # A shard is sorted as several ranges, one per task. Those need only be roughly equal.
 _RANGE_TOLERANCE = 0.2
+# However many partitions the session asks for, this bounds the ranges and so each histogram.
+_MOST_RANGES = 1 << 14
 
 
 class Splitter(NamedTuple):
@@ -117,7 +120,7 @@ def histogram_sort(
     if shards < 1:
         raise ValueError("shards must be at least 1")
     key = F.concat(_sortable(group), _sortable(tie)).alias("key")
-    per_shard = -(-shuffle_partitions(rows) // shards)
+    per_shard = math.ceil(min(shuffle_partitions(rows), _MOST_RANGES) / shards)
     keyed = stash(rows.select(key, size.cast("long").alias("size"))).frame
     splitters = find_splitters(keyed, shards, per_shard, tolerance)
 
