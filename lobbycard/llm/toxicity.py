@@ -57,6 +57,8 @@ _MIN_LIFT, _MIN_EVIDENCE = 10, 8
 _MISSPELLING_RATE = 0.25
 # Ridge penalties on the bias, on the length, on all terms together, and on each term's own weight.
 _PENALTIES, _TERM_PENALTY = (0.01, 1.0, 0.02), 1.0
+# What the first three are pulled towards. Without labels, one plain hit then scores above 0.7.
+_PRIORS = (-3.0, 0.0, 6.0)
 _TYPICAL_WORDS = 500
 _HITS = "n_words long, hits array<struct<term: long, edits: long, weight: double>>"
 
@@ -202,13 +204,16 @@ def _trust(hits: Hits, toxic: np.ndarray, term_count: int) -> np.ndarray:
     return trust
 
 
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Newton's method, with steps short enough not to overshoot on separable data."""
-    weights = np.zeros(features.shape[1])
+    weights, terms = np.zeros(features.shape[1]), features.shape[1] - len(_PRIORS)
+    penalties = np.append(_PENALTIES, [_TERM_PENALTY] * terms)
+    priors = np.append(_PRIORS, np.zeros(terms))
     for _ in range(100):
         predicted = _probability(features @ weights)
         curvature = (features.T * (predicted * (1 - predicted))) @ features + np.diag(penalties)
-        step = np.linalg.solve(curvature, features.T @ (toxic - predicted) - penalties * weights)
+        slope = features.T @ (toxic - predicted) - penalties * (weights - priors)
+        step = np.linalg.solve(curvature, slope)
         weights += step / max(1, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break
@@ -227,7 +232,7 @@ def fit_toxicity(
     It is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id, and
     mines at most ``max_terms`` terms beside the lower-case ``known_terms``. Only their hit counts
     are collected. Null ids and labels are ignored. An id or a text with several labels counts once,
-    as toxic if any says so. Without toxic and clean examples no terms are mined.
+    as toxic if any says so. Without toxic and clean examples only the known terms count.
     """
     judged = labels.select(F.col("doc_id").cast("long"), "toxic").dropna().groupBy("doc_id")
     judged = judged.agg((F.max("toxic").cast("int") == 1).alias("toxic"))
@@ -248,9 +253,7 @@ def fit_toxicity(
     by_term = np.zeros((len(toxic), len(terms)))
     by_term[text, term] = count
     shared = np.ones(len(toxic)), np.log1p(hits.n_words / _TYPICAL_WORDS), by_term.sum(axis=1)
-    penalties = np.append(_PENALTIES, [_TERM_PENALTY] * len(terms))
-    features = np.column_stack([*shared, by_term])
-    bias, length, common, *own = _fit_logistic(features, toxic, penalties)
+    bias, length, common, *own = _fit_logistic(np.column_stack([*shared, by_term]), toxic)
     # Length may excuse a stray hit, but is never evidence by itself.
     return ToxicityModel(terms, trust, np.maximum(common + np.array(own), 0), bias, min(length, 0))
 

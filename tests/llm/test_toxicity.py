@@ -87,3 +87,9 @@ def test_too_few_labels_give_a_model_that_flags_no_term(spark, labels):
     docs = documents(spark, ODD_ROWS)
     scored = score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, labels)))
     assert scored.where("score BETWEEN 0 AND 1 AND size(terms) = 0").count() == len(ODD_ROWS)
+
+
+def test_known_terms_work_without_any_label(spark):
+    unlabelled = fit_toxicity(documents(spark, []), frame(spark, LABELS, []), ["nitwit*"])
+    found = scores(spark, unlabelled, ["hello", "nitwits", "nitwit" + "s" * 1_000_000])
+    assert found[0] < 0.1 and (found[1:] >= 0.7).all()
