@@ -3,9 +3,9 @@
 A repeat of ``window`` words contains one of the earlier document's non-overlapping blocks of half
 that length. So only those blocks are indexed, and every rolling run of that length probes them.
 
-A hit is then extended in both directions. A common passage has thousands of references, and trying
+A hit is then extended in both directions. A common passage has thousands of holders, and trying
 them all would be quadratic. Instead each window around a hit names its earliest holder, and windows
-that agree on holder and alignment make one seed. The seed's excerpt of the reference travels to the
+that agree on holder and alignment make one seed. The seed's excerpt of the source travels to the
 document, where comparing the words themselves gives the maximal exact repeats.
 """
 
@@ -147,7 +147,7 @@ def _seeds(touched: DataFrame, window: int) -> DataFrame:
 
 
 def _excerpts(touched: DataFrame, seeds: Written) -> DataFrame:
-    """For each document with seeds: those words of its references, and where each lines up."""
+    """For each document with seeds: those words of its sources, and where each lines up."""
     cited = seeds.reshape(seeds.frame.select("source_id").distinct())
     texts = lookup(touched.selectExpr("doc_id AS source_id", "text"), cited, ["source_id"], "semi")
     split = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
