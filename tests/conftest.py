@@ -11,19 +11,13 @@ FAST_START = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": FAST_START,
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.maxMetadataStringLength": "1000",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )

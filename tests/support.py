@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from lobbycard.model import TABLES
 from lobbycard.operators.measured import BROADCAST_SETTING
 from lobbycard.operators.rows import literal_table
+from lobbycard.session import using_settings
 
 NO_BROADCAST = {
     BROADCAST_SETTING: "-1",
@@ -97,16 +98,28 @@ def plan_of(rows):
 
 
 @contextmanager
-def counting_scans(spark):
-    """Afterwards, the rows that the block read from files, by each scan's location."""
-    context, scanned = spark.sparkContext, Counter()
-    [log] = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    with log.open("rb") as events:
-        events.seek(0, 2)
-        yield scanned
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        logged = [json.loads(line) for line in events if line.startswith(b'{"Event"')]
+def counting_scans(spark, log_dir):
+    """Afterwards, the rows that the block read from files, by each scan's location.
+
+    They are taken from an event log that is written to a new folder for just this block.
+    """
+    context, jvm, scanned = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    log_dir.mkdir()
+    one_plain_file = jvm.SparkConf().set("spark.eventLog.compress", "false")
+    one_plain_file.set("spark.eventLog.rolling.enabled", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), one_plain_file
+    )
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            yield scanned
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    logged = list(map(json.loads, (log_dir / "events").read_bytes().splitlines()))
 
     scans, nodes = {}, [event["sparkPlanInfo"] for event in logged if "sparkPlanInfo" in event]
     for node in nodes:

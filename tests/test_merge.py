@@ -256,7 +256,7 @@ def test_backfill_reads_a_staged_row_equally_often_in_any_backlog(spark, tmp_pat
     def reads_per_row(days):
         feed = [sale(number, 1 + number % days) for number in range(20)]
         folder = write_folder(tmp_path / str(days), staged_sales=feed, film_sales=[sale(-1)])
-        with counting_scans(spark) as scanned:
+        with counting_scans(spark, tmp_path / f"log{days}") as scanned:
             batches.backfill_staged_batches(spark, folder)
         return (rows_scanned(scanned, "staged_sales") + rows_scanned(scanned, "/backlog-")) / 20
 

@@ -35,8 +35,8 @@ def test_many_changes_are_applied_with_one_shuffled_join_for_each_kind(spark, me
 
 
 @pytest.mark.parametrize("name", ["merge_warehouse", "load_enriched_sales"])
-def test_a_load_passes_over_the_warehouse_at_most_three_times(shuffling_spark, small_dir, name):
-    with counting_scans(shuffling_spark) as scanned:
+def test_a_load_reads_the_warehouse_at_most_thrice(shuffling_spark, small_dir, tmp_path, name):
+    with counting_scans(shuffling_spark, tmp_path / "log") as scanned:
         JOBS[name](shuffling_spark, small_dir)
     assert 0 < rows_scanned(scanned, "film_sales") <= 3 * len(read_dicts(small_dir, "film_sales"))
 
