@@ -30,9 +30,9 @@ from lobbycard.llm.frames import (
     kept_rows,
     row_key,
     settled,
-    shuffle_partitions,
     slab_column,
     slab_rows,
+    stash_bulky,
 )
 from lobbycard.llm.set_relations import answer_family_pairs
 from lobbycard.llm.words import Words
@@ -61,7 +61,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _set_summaries(width: int, texts: pa.Array) -> pa.StructArray:
     shingles, bounds = _shingle_sets(texts, width)
-    digests = [blake2b(members, digest_size=16).digest() for members in np.split(shingles, bounds[1:-1])]
+    sets = np.split(shingles, bounds[1:-1])
+    digests = [blake2b(members, digest_size=16).digest() for members in sets]
     return struct_of(size=np.diff(bounds), set_id=pa.array(digests, pa.binary()))
 
 
@@ -73,7 +74,8 @@ def _witnesses(width: int, share: float, ids: pa.Array, texts: pa.Array) -> dict
 
 def _at_least(share: Fraction, count: str) -> Column:
     """The least integer that is at least this share of an SQL expression."""
-    return F.expr(f"({share.numerator}L * ({count}) + {share.denominator - 1}) div {share.denominator}")
+    above, below = share.as_integer_ratio()
+    return F.expr(f"({above}L * ({count}) + {below - 1}) div {below}")
 
 
 def _loners(docs: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -96,8 +98,8 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     The look is a min-hash of the set's commoner shingles, which near copies mostly agree on.
     """
-    members = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("id"))
-    shared = stash(members.groupBy("id").count().where("count > 1"))
+    members = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS id")
+    shared = stash_bulky(members.groupBy("id").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "id"))).alias("ranked")
     ranked = lookup(members, shared, ["id"]).groupBy("node", "size").agg(rarest_first)
     ranked = ranked.withColumn("length", F.size("ranked") - _at_least(threshold, "size") + 1)
@@ -129,20 +131,20 @@ def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
         F.ceil(F.count("*") / _BLOCK_ENTRIES).alias("shards"),
         (F.min("family") < F.max("family")).alias("mixed"),
     )
-    probes = stash(lookup(entries, stash(lists.where("mixed")), ["shingle"])).frame
+    probes = stash(lookup(entries, stash_bulky(lists.where("mixed")), ["shingle"])).frame
 
     # Linked sets share this part of their summed sizes. A probe looks only at sets up to its size.
     overlap = threshold / (1 + threshold)
     indexed = probes.where(F.col("size") - F.col("position") >= _at_least(overlap, "2 * size"))
-    shard = F.pmod(F.xxhash64("family"), "shards")
+    shard = F.pmod(F.xxhash64("family"), "shards").alias("shard")
     in_order = F.sort_array(F.collect_list(F.struct("position", "family")))
-    blocks = indexed.groupBy("shingle", F.col("size").alias("block_size"), shard.alias("shard")).agg(
+    blocks = indexed.groupBy("shingle", F.col("size").alias("block_size"), shard).agg(
         in_order["position"].alias("positions"), in_order["family"].alias("families")
     )
 
     needed = _at_least(overlap, "size + block_size")
     last_useful = F.col("block_size") - needed
-    opened = fan_out(probes, stash(blocks), ["shingle"]).where(
+    opened = fan_out(probes, stash_bulky(blocks), ["shingle"]).where(
         (F.col("block_size") <= F.col("size"))
         & (F.col("position") <= F.col("size") - needed)
         & (F.col("positions")[0] <= last_useful)
@@ -158,15 +160,19 @@ def _answers(sets: DataFrame, threshold: Fraction, family_shingles: int) -> Data
     prefixes = stash(_prefixes(sets, threshold)).frame
     placed = stash(_in_families(prefixes, family_shingles)).frame
     members = F.collect_list(F.struct("node", "weight", "shingles")).alias("members")
-    families = stash(placed.select("node", "family").join(sets, "node").groupBy("family").agg(members))
+    grouped = placed.select("node", "family").join(sets, "node").groupBy("family")
+    families = stash(grouped.agg(members)).frame
 
-    pairs = stash(_family_pairs(placed, threshold)).frame
-    tiles = pairs.repartition(shuffle_partitions(pairs), "light", "heavy")
+    pairs = stash(_family_pairs(placed, threshold))
+    named = pairs.derive(pairs.frame.selectExpr("explode(array(*)) AS family").distinct(), growth=2)
+    paired, tiles = stash_bulky(lookup(families, named, ["family"], "semi")), pairs.frame
     for side, role in (("light", "probing"), ("heavy", "indexed")):
-        tiles = lookup(tiles, families.reshape(families.frame.toDF(side, role)), [side], keys_like=pairs)
-    within = families.frame.where("size(members) > 1").selectExpr("members AS indexed")
-    tiles = stack(tiles.select("probing", "indexed"), within)
-    return tiles.mapInArrow(partial(answer_family_pairs, threshold), "node long, links long, other long")
+        described = paired.reshape(paired.frame.toDF(side, role))
+        tiles = lookup(tiles, described, [side], keys_like=pairs.frame)
+    within = families.where("size(members) > 1").selectExpr("members AS indexed")
+    return stack(tiles.select("probing", "indexed"), within).mapInArrow(
+        partial(answer_family_pairs, threshold), "node long, links long, other long"
+    )
 
 
 def _join(docs: DataFrame, width: int, threshold: Fraction, family_shingles: int) -> DataFrame:
@@ -174,17 +180,18 @@ def _join(docs: DataFrame, width: int, threshold: Fraction, family_shingles: int
     summaries = docs.select(row_key(), summary.alias("set")).select("row_key", "set.*")
     rows = stash(summaries.withColumn("row", F.monotonically_increasing_id())).frame
     # The order in which rows stand for their component: by id, with null ids last.
-    rows = rows.withColumn("rank", F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key", "row"))
+    rows = rows.selectExpr("*", "struct(row_key.doc_id IS NULL AS unnamed, row_key, row) AS rank")
 
     loners = stash(_loners(docs, rows, width, threshold))
-    hopeful = lookup(rows.where("size > 0").select("*", "row_key.doc_id"), loners, ["doc_id"], "anti")
-    equal = hopeful.groupBy("set_id").agg(F.min("rank").alias("first"), F.count("*").alias("weight"))
+    worded = rows.where("size > 0").select("*", "row_key.doc_id")
+    hopeful = lookup(worded, loners, ["doc_id"], "anti")
+    equal = hopeful.groupBy("set_id").agg(F.min("rank").alias("first"), F.expr("count(*) weight"))
     nodes = stash(equal.withColumn("node", F.monotonically_increasing_id()))
 
     wanted = nodes.reshape(nodes.frame.select("first.row_key", "node", "weight"))
     texts = lookup(docs.select(row_key(), "text"), wanted, ["row_key"], keys_like=rows).distinct()
-    shingles = slab_column(lambda slab: lists_of(*_shingle_sets(slab, width)), "array<long>", "text")
-    sets = stash(texts.select("node", "weight", shingles.alias("shingles"))).frame
+    hashes = slab_column(lambda slab: lists_of(*_shingle_sets(slab, width)), "array<long>", "text")
+    sets = stash(texts.select("node", "weight", hashes.alias("shingles"))).frame
     answers = stash(_answers(sets, threshold, family_shingles)).frame
 
     components = connected_components(answers.dropna().selectExpr("node AS a", "other AS b"))
@@ -211,12 +218,12 @@ def jaccard_components(
     threshold: float = 0.8,
     family_shingles: int = FAMILY_SHINGLES,
 ) -> DataFrame:
-    """Link the documents (doc_id, text) whose shingle sets have a Jaccard index of ``threshold`` up.
+    """Link the documents (doc_id, text) whose shingle sets reach a Jaccard ``threshold``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle. Returns one row per input row: ``doc_id``, ``n_shingles``, the least id
-    that links reach as ``component_id``, the number of directly linked rows as ``n_links``, ``kept``
-    for exactly one row per component, which has that least id, and ``row_key``.
+    that links reach as ``component_id``, the number of directly linked rows as ``n_links``,
+    ``kept`` for exactly one row per component, which has that least id, and ``row_key``.
 
     A null text, or one without words, links with nothing. Rows with a null or repeated id link like
     any other, and ``component_id`` is null only if no member has an id. Other columns are ignored,
