@@ -10,6 +10,9 @@ It follows Wang et al., "Leveraging Set Relations in Exact Set Similarity Join",
 5. ``set_relations`` answers a pair of families incrementally. It returns link counts and a spanning
    forest, so the pairs within a large group of near copies never become rows.
 
+Counting the links within such a group takes all pairs of its families. Where only the components
+are wanted, the group is first connected through one hub family, and then skipped in the index.
+
 Shingles are compared by 64-bit hashes. No step caps or samples the candidates.
 """
 
@@ -38,13 +41,15 @@ from lobbycard.llm.set_relations import answer_family_pairs
 from lobbycard.llm.words import Words
 from lobbycard.operators.graphs import connected_components
 from lobbycard.operators.joins import fan_out, lookup
-from lobbycard.operators.measured import stash
+from lobbycard.operators.measured import Written, stash
 from lobbycard.operators.rows import stack
 
 # A family holds about this many shingles, where each member counts for some more.
 FAMILY_SHINGLES = 1 << 18
 _MEMBER_OVERHEAD = 128
 _BLOCK_ENTRIES = 4096
+# From this many families of one look on, connecting them first costs less than pairing them all.
+_CROWD_FAMILIES = 16
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,20 +118,31 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _in_families(prefixes: DataFrame, family_shingles: int) -> DataFrame:
-    """Add ``family``, a key that sorts light families first. It decides cost, not results."""
-    loads = prefixes.groupBy("look").agg(F.sum(F.col("size") + _MEMBER_OVERHEAD).alias("load"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / family_shingles))
-    weight_class = F.shiftleft(F.ceil(F.log2("load")), 56)
-    family = weight_class + F.shiftrightunsigned(F.xxhash64("look", part), 8)
-    return lookup(prefixes, stash(loads), ["look"]).withColumn("family", family)
+def _load() -> Column:
+    return F.sum(F.col("size") + _MEMBER_OVERHEAD).alias("load")
+
+
+def _in_families(prefixes: DataFrame, family_shingles: int) -> Written:
+    """Add ``family``, a key that sorts light families first, and the first of its look as ``hub``.
+
+    Families decide the cost, not the result. The sets of one agree in ``crowd``.
+    """
+    prefixes = prefixes.withColumn("look", F.xxhash64("look", "crowd"))
+    loaded = lookup(prefixes, stash(prefixes.groupBy("look").agg(_load())), ["look"])
+    parts, weight_class = F.ceil(F.col("load") / family_shingles), F.ceil(F.log2("load"))
+
+    def family(part: Column) -> Column:
+        return F.shiftleft(weight_class, 56) + F.shiftrightunsigned(F.xxhash64("look", part), 8)
+
+    keys = {"family": family(F.pmod(F.xxhash64("node"), parts)), "hub": family(F.expr("0L"))}
+    return stash(loaded.withColumns(keys), most_parts=F.zeroifnull(F.max(parts)))
 
 
 def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (light, heavy) of different families that may hold a link."""
-    postings = placed.selectExpr("family", "size", "own", "posexplode(prefix) AS (place, shingle)")
+    """The pairs (light, heavy) of families that may hold a link, none within a crowd."""
+    postings = placed.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
     position = F.min(F.col("own") + F.col("place")).alias("position")
-    entries = stash(postings.groupBy("shingle", "size", "family").agg(position)).frame
+    entries = stash(postings.groupBy("shingle", "size", "family", "crowd").agg(position)).frame
     lists = entries.groupBy("shingle").agg(
         F.ceil(F.count("*") / _BLOCK_ENTRIES).alias("shards"),
         (F.min("family") < F.max("family")).alias("mixed"),
@@ -138,7 +154,8 @@ def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
     indexed = probes.where(F.col("size") - F.col("position") >= _at_least(overlap, "2 * size"))
     shard = F.pmod(F.xxhash64("family"), "shards").alias("shard")
     in_order = F.sort_array(F.collect_list(F.struct("position", "family")))
-    blocks = indexed.groupBy("shingle", F.col("size").alias("block_size"), shard).agg(
+    header = F.col("size").alias("block_size"), F.col("crowd").alias("block_crowd")
+    blocks = indexed.groupBy("shingle", *header, shard).agg(
         in_order["position"].alias("positions"), in_order["family"].alias("families")
     )
 
@@ -148,6 +165,7 @@ def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
         (F.col("block_size") <= F.col("size"))
         & (F.col("position") <= F.col("size") - needed)
         & (F.col("positions")[0] <= last_useful)
+        & F.expr("crowd IS NULL OR NOT crowd <=> block_crowd")
     )
     head = F.slice("families", 1, count_at_most(F.col("positions"), last_useful, 2**20))
     met = opened.select("family", F.explode(head).alias("other")).where("family != other")
@@ -155,27 +173,51 @@ def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.distinct()
 
 
-def _answers(sets: DataFrame, threshold: Fraction, family_shingles: int) -> DataFrame:
-    """Rows of (node, links, other): counts of linked documents, and edges that span all links."""
-    prefixes = stash(_prefixes(sets, threshold)).frame
-    placed = stash(_in_families(prefixes, family_shingles)).frame
+def _answers(sets: DataFrame, placed: DataFrame, pairs: Written, threshold: Fraction) -> DataFrame:
+    """Rows of (node, links, other) for the links within each family and each of the pairs.
+
+    They hold counts of linked documents, and edges that span those links.
+    """
     members = F.collect_list(F.struct("node", "weight", "shingles")).alias("members")
     grouped = placed.select("node", "family").join(sets, "node").groupBy("family")
     families = stash(grouped.agg(members)).frame
 
-    pairs = stash(_family_pairs(placed, threshold))
     named = pairs.derive(pairs.frame.selectExpr("explode(array(*)) AS family").distinct(), growth=2)
     paired, tiles = stash_bulky(lookup(families, named, ["family"], "semi")), pairs.frame
     for side, role in (("light", "probing"), ("heavy", "indexed")):
         described = paired.reshape(paired.frame.toDF(side, role))
         tiles = lookup(tiles, described, [side], keys_like=pairs.frame)
     within = families.where("size(members) > 1").selectExpr("members AS indexed")
-    return stack(tiles.select("probing", "indexed"), within).mapInArrow(
+    answers = stack(tiles.select("probing", "indexed"), within).mapInArrow(
         partial(answer_family_pairs, threshold), "node long, links long, other long"
     )
+    return stash(answers).frame
+
 
+def _components(answers: DataFrame) -> DataFrame:
+    return connected_components(answers.dropna().selectExpr("node AS a", "other AS b"))
 
-def _join(docs: DataFrame, width: int, threshold: Fraction, family_shingles: int) -> DataFrame:
+
+def _link(sets: DataFrame, threshold: Fraction, family_shingles: int, count: bool) -> DataFrame:
+    """Answers whose edges span all links. Their counts are complete only with ``count``."""
+    prefixes = stash(_prefixes(sets, threshold)).frame
+    dealt = _in_families(prefixes.withColumn("crowd", F.lit(None).cast("long")), family_shingles)
+    placed, early = dealt.frame, []
+    if not count and dealt.metrics["most_parts"] >= _CROWD_FAMILIES:
+        spokes = placed.where("family != hub").selectExpr("family AS light", "hub AS heavy")
+        pairs = stack(spokes.distinct(), _family_pairs(placed.where("family = hub"), threshold))
+        early.append(_answers(sets, placed, stash(pairs), threshold))
+        connected = stash(prefixes.join(_components(*early), "node", "left")).frame
+        large = connected.groupBy("component").agg(_load()).where(F.col("load") > family_shingles)
+        crowds = stash(large.selectExpr("component", "component AS crowd"))
+        marked = lookup(connected, crowds, ["component"], "left")
+        placed = _in_families(marked, family_shingles).frame
+    return stack(_answers(sets, placed, stash(_family_pairs(placed, threshold)), threshold), *early)
+
+
+def _join(
+    docs: DataFrame, width: int, threshold: Fraction, family_shingles: int, count: bool
+) -> DataFrame:
     summary = slab_column(partial(_set_summaries, width), "size long, set_id binary", "text")
     summaries = docs.select(row_key(), summary.alias("set")).select("row_key", "set.*")
     rows = stash(summaries.withColumn("row", F.monotonically_increasing_id())).frame
@@ -192,11 +234,10 @@ def _join(docs: DataFrame, width: int, threshold: Fraction, family_shingles: int
     texts = lookup(docs.select(row_key(), "text"), wanted, ["row_key"], keys_like=rows).distinct()
     hashes = slab_column(lambda slab: lists_of(*_shingle_sets(slab, width)), "array<long>", "text")
     sets = stash(texts.select("node", "weight", hashes.alias("shingles"))).frame
-    answers = stash(_answers(sets, threshold, family_shingles)).frame
+    answers = _link(sets, threshold, family_shingles, count)
 
-    components = connected_components(answers.dropna().selectExpr("node AS a", "other AS b"))
     links = answers.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.frame.join(components, "node", "left").join(links, "node", "left")
+    linked = nodes.frame.join(_components(answers), "node", "left").join(links, "node", "left")
     linked = stash(linked.withColumn("component", F.coalesce("component", "node"))).frame
     heads = stash(linked.groupBy("component").agg(F.min("first").alias("head")))
     by_set = lookup(linked, heads, ["component"]).selectExpr(
@@ -217,13 +258,14 @@ def jaccard_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     family_shingles: int = FAMILY_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents (doc_id, text) whose shingle sets reach a Jaccard ``threshold``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle. Returns one row per input row: ``doc_id``, ``n_shingles``, the least id
-    that links reach as ``component_id``, the number of directly linked rows as ``n_links``,
-    ``kept`` for exactly one row per component, which has that least id, and ``row_key``.
+    that links reach as ``component_id``, with ``count_links`` the number of directly linked rows as
+    ``n_links``, ``kept`` for exactly one row per component, which has that id, and ``row_key``.
 
     A null text, or one without words, links with nothing. Rows with a null or repeated id link like
     any other, and ``component_id`` is null only if no member has an id. Other columns are ignored,
@@ -232,10 +274,11 @@ def jaccard_components(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle at least one word")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    joined = partial(_join, ids_and_texts(docs), shingle_words, exact, family_shingles)
-    return settled(docs.sparkSession, joined).frame
+    joined = partial(_join, ids_and_texts(docs), shingle_words, exact, family_shingles, count_links)
+    components = settled(docs.sparkSession, joined).frame
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that ``jaccard_components`` keeps, with all their columns."""
-    return kept_rows(docs, jaccard_components(docs, shingle_words, threshold))
+    return kept_rows(docs, jaccard_components(docs, shingle_words, threshold, count_links=False))

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from lobbycard.llm import jaccard
 from lobbycard.llm.jaccard import jaccard_components
 from lobbycard.llm.set_relations import InvertedLists, incremental_overlaps
 from tests.llm.corpora import (
@@ -76,6 +77,23 @@ def test_the_join_equals_comparing_all_pairs(request, session, width, threshold,
     assert len(kept) == components and all(row.doc_id == row.component_id for row in kept)
 
 
+def test_a_crowd_is_connected_without_pairing_all_its_families(spark, monkeypatch):
+    tiles, answer = [], jaccard._answers
+
+    def counting(sets, placed, pairs, threshold):
+        tiles.append(pairs.rows)
+        return answer(sets, placed, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_answers", counting)
+    # About 150 families of four, and a few texts that are edited too much to belong for certain.
+    texts = [edited(prose("hot", 150), seed, 1 if seed % 100 else 4) for seed in range(600)]
+    rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
+    found = jaccard_components(documents(spark, rows), family_shingles=900, count_links=False)
+    expected, _ = compare_all_pairs(rows, 5, Fraction("0.8"))
+    assert_same_rows(found.drop("kept", "row_key"), [row[:3] for row in expected])
+    assert sum(tiles) < 2000
+
+
 def test_a_similar_set_reads_only_the_lists_of_its_difference():
     sets = [np.arange(100), np.arange(2, 103), np.arange(500, 520), np.arange(501, 520)]
     lists = Mock(wraps=InvertedLists(np.concatenate(sets), np.array([100, 101, 20, 19])))
