@@ -1,19 +1,8 @@
-"""An exact Jaccard self-join on word shingles that skips work through relations between sets.
+"""Groups of near copies: the components of an exact Jaccard join on word shingles.
 
-It follows Wang et al., "Leveraging Set Relations in Exact Set Similarity Join", 2017:
-
-1. A document with too many shingles of its own can have no link, and equal sets become one node.
-2. Shingles are ordered rarest first; linked sets share one within a short prefix of that order.
-3. Sets that look alike are dealt into families of bounded size.
-4. Index lists are blocks of one set size, sorted by position. A probe skips whole blocks, and the
-   tail of the others, where too few shingles remain. What it meets are pairs of families.
-5. ``set_relations`` answers a pair of families incrementally. It returns link counts and a spanning
-   forest, so the pairs within a large group of near copies never become rows.
-
-Counting the links within such a group takes all pairs of its families. Where only the components
-are wanted, the group is first connected through one hub family, and then skipped in the index.
-
-Shingles are compared by 64-bit hashes. No step caps or samples the candidates.
+A first pass dismisses the documents with too many shingles of their own to have any link, and makes
+one node of those with equal sets. ``set_join`` links the nodes that are left. Shingles are compared
+by 64-bit hashes, and no step caps or samples the candidates.
 """
 
 from fractions import Fraction
@@ -23,33 +12,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lobbycard.llm.arrays import bounds_of, lists_of, owners, ranges, run_starts, struct_of
-from lobbycard.llm.frames import (
-    count_at_most,
-    ids_and_texts,
-    kept_rows,
-    row_key,
-    settled,
-    slab_column,
-    slab_rows,
-    stash_bulky,
-)
-from lobbycard.llm.set_relations import answer_family_pairs
+from lobbycard.llm.frames import ids_and_texts, kept_rows, row_key, settled, slab_column, slab_rows
+from lobbycard.llm.set_join import FAMILY_SHINGLES, at_least, components_of, link_sets
 from lobbycard.llm.words import Words
-from lobbycard.operators.graphs import connected_components
-from lobbycard.operators.joins import fan_out, lookup
+from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Written, stash
-from lobbycard.operators.rows import stack
-
-# A family holds about this many shingles, where each member counts for some more.
-FAMILY_SHINGLES = 1 << 18
-_MEMBER_OVERHEAD = 128
-_BLOCK_ENTRIES = 4096
-# From this many families of one look on, connecting them first costs less than pairing them all.
-_CROWD_FAMILIES = 16
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,12 +48,6 @@ def _witnesses(width: int, share: float, ids: pa.Array, texts: pa.Array) -> dict
     return {"doc_id": ids.take(owners(np.diff(bounds))[chosen]), "shingle": shingles[chosen]}
 
 
-def _at_least(share: Fraction, count: str) -> Column:
-    """The least integer that is at least this share of an SQL expression."""
-    above, below = share.as_integer_ratio()
-    return F.expr(f"({above}L * ({count}) + {below - 1}) div {below}")
-
-
 def _loners(docs: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ids of documents that provably have more shingles of their own than a link allows.
 
@@ -94,150 +59,38 @@ def _loners(docs: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -
     own = holders.agg(F.count("*").alias("n"), F.max("doc_id").alias("doc_id")).where("n = 1")
     sizes = rows.groupBy("row_key.doc_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
     counted = sizes.where("n = 1").join(own.groupBy("doc_id").count(), "doc_id")
-    too_few_left = F.col("size") - F.col("count") < _at_least(threshold, "size")
+    too_few_left = F.col("size") - F.col("count") < at_least(threshold, "size")
     return counted.where(too_few_left).select("doc_id")
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set that can still link: its ``prefix`` after its ``own`` shingles, and a ``look``.
-
-    The look is a min-hash of the set's commoner shingles, which near copies mostly agree on.
-    """
-    members = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS id")
-    shared = stash_bulky(members.groupBy("id").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "id"))).alias("ranked")
-    ranked = lookup(members, shared, ["id"]).groupBy("node", "size").agg(rarest_first)
-    ranked = ranked.withColumn("length", F.size("ranked") - _at_least(threshold, "size") + 1)
-    commoner = "filter(ranked, it -> 2 * it.count >= ranked[size(ranked) div 2].count).id"
-    return ranked.where("length > 0").selectExpr(
-        "node",
-        "size",
-        "size - size(ranked) AS own",
-        "slice(ranked.id, 1, length) AS prefix",
-        f"xxhash64(slice(sort_array({commoner}), 1, 2)) AS look",
-    )
-
-
-def _load() -> Column:
-    return F.sum(F.col("size") + _MEMBER_OVERHEAD).alias("load")
-
-
-def _in_families(prefixes: DataFrame, family_shingles: int) -> Written:
-    """Add ``family``, a key that sorts light families first, and the first of its look as ``hub``.
-
-    Families decide the cost, not the result. The sets of one agree in ``crowd``.
-    """
-    prefixes = prefixes.withColumn("look", F.xxhash64("look", "crowd"))
-    loaded = lookup(prefixes, stash(prefixes.groupBy("look").agg(_load())), ["look"])
-    parts, weight_class = F.ceil(F.col("load") / family_shingles), F.ceil(F.log2("load"))
-
-    def family(part: Column) -> Column:
-        return F.shiftleft(weight_class, 56) + F.shiftrightunsigned(F.xxhash64("look", part), 8)
-
-    keys = {"family": family(F.pmod(F.xxhash64("node"), parts)), "hub": family(F.expr("0L"))}
-    return stash(loaded.withColumns(keys), most_parts=F.zeroifnull(F.max(parts)))
-
-
-def _family_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (light, heavy) of families that may hold a link, none within a crowd."""
-    postings = placed.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-    position = F.min(F.col("own") + F.col("place")).alias("position")
-    entries = stash(postings.groupBy("shingle", "size", "family", "crowd").agg(position)).frame
-    lists = entries.groupBy("shingle").agg(
-        F.ceil(F.count("*") / _BLOCK_ENTRIES).alias("shards"),
-        (F.min("family") < F.max("family")).alias("mixed"),
-    )
-    probes = stash(lookup(entries, stash_bulky(lists.where("mixed")), ["shingle"])).frame
-
-    # Linked sets share this part of their summed sizes. A probe looks only at sets up to its size.
-    overlap = threshold / (1 + threshold)
-    indexed = probes.where(F.col("size") - F.col("position") >= _at_least(overlap, "2 * size"))
-    shard = F.pmod(F.xxhash64("family"), "shards").alias("shard")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "family")))
-    header = F.col("size").alias("block_size"), F.col("crowd").alias("block_crowd")
-    blocks = indexed.groupBy("shingle", *header, shard).agg(
-        in_order["position"].alias("positions"), in_order["family"].alias("families")
-    )
-
-    needed = _at_least(overlap, "size + block_size")
-    last_useful = F.col("block_size") - needed
-    opened = fan_out(probes, stash_bulky(blocks), ["shingle"]).where(
-        (F.col("block_size") <= F.col("size"))
-        & (F.col("position") <= F.col("size") - needed)
-        & (F.col("positions")[0] <= last_useful)
-        & F.expr("crowd IS NULL OR NOT crowd <=> block_crowd")
-    )
-    head = F.slice("families", 1, count_at_most(F.col("positions"), last_useful, 2**20))
-    met = opened.select("family", F.explode(head).alias("other")).where("family != other")
-    pairs = met.selectExpr("least(family, other) AS light", "greatest(family, other) AS heavy")
-    return pairs.distinct()
-
-
-def _answers(sets: DataFrame, placed: DataFrame, pairs: Written, threshold: Fraction) -> DataFrame:
-    """Rows of (node, links, other) for the links within each family and each of the pairs.
-
-    They hold counts of linked documents, and edges that span those links.
-    """
-    members = F.collect_list(F.struct("node", "weight", "shingles")).alias("members")
-    grouped = placed.select("node", "family").join(sets, "node").groupBy("family")
-    families = stash(grouped.agg(members)).frame
-
-    named = pairs.derive(pairs.frame.selectExpr("explode(array(*)) AS family").distinct(), growth=2)
-    paired, tiles = stash_bulky(lookup(families, named, ["family"], "semi")), pairs.frame
-    for side, role in (("light", "probing"), ("heavy", "indexed")):
-        described = paired.reshape(paired.frame.toDF(side, role))
-        tiles = lookup(tiles, described, [side], keys_like=pairs.frame)
-    within = families.where("size(members) > 1").selectExpr("members AS indexed")
-    answers = stack(tiles.select("probing", "indexed"), within).mapInArrow(
-        partial(answer_family_pairs, threshold), "node long, links long, other long"
-    )
-    return stash(answers).frame
-
-
-def _components(answers: DataFrame) -> DataFrame:
-    return connected_components(answers.dropna().selectExpr("node AS a", "other AS b"))
-
-
-def _link(sets: DataFrame, threshold: Fraction, family_shingles: int, count: bool) -> DataFrame:
-    """Answers whose edges span all links. Their counts are complete only with ``count``."""
-    prefixes = stash(_prefixes(sets, threshold)).frame
-    dealt = _in_families(prefixes.withColumn("crowd", F.lit(None).cast("long")), family_shingles)
-    placed, early = dealt.frame, []
-    if not count and dealt.metrics["most_parts"] >= _CROWD_FAMILIES:
-        spokes = placed.where("family != hub").selectExpr("family AS light", "hub AS heavy")
-        pairs = stack(spokes.distinct(), _family_pairs(placed.where("family = hub"), threshold))
-        early.append(_answers(sets, placed, stash(pairs), threshold))
-        connected = stash(prefixes.join(_components(*early), "node", "left")).frame
-        large = connected.groupBy("component").agg(_load()).where(F.col("load") > family_shingles)
-        crowds = stash(large.selectExpr("component", "component AS crowd"))
-        marked = lookup(connected, crowds, ["component"], "left")
-        placed = _in_families(marked, family_shingles).frame
-    return stack(_answers(sets, placed, stash(_family_pairs(placed, threshold)), threshold), *early)
-
-
-def _join(
-    docs: DataFrame, width: int, threshold: Fraction, family_shingles: int, count: bool
-) -> DataFrame:
+def _summarised(docs: DataFrame, width: int) -> DataFrame:
+    """Each row's set by ``size`` and ``set_id``, and its ``rank``: by id, with null ids last."""
     summary = slab_column(partial(_set_summaries, width), "size long, set_id binary", "text")
     summaries = docs.select(row_key(), summary.alias("set")).select("row_key", "set.*")
     rows = stash(summaries.withColumn("row", F.monotonically_increasing_id())).frame
-    # The order in which rows stand for their component: by id, with null ids last.
-    rows = rows.selectExpr("*", "struct(row_key.doc_id IS NULL AS unnamed, row_key, row) AS rank")
+    return rows.selectExpr("*", "struct(row_key.doc_id IS NULL AS unnamed, row_key, row) AS rank")
 
-    loners = stash(_loners(docs, rows, width, threshold))
+
+def _nodes(rows: DataFrame, loners: Written) -> Written:
+    """A ``node`` for each distinct set that may link, with the ``first`` of its ``weight`` rows."""
     worded = rows.where("size > 0").select("*", "row_key.doc_id")
-    hopeful = lookup(worded, loners, ["doc_id"], "anti")
-    equal = hopeful.groupBy("set_id").agg(F.min("rank").alias("first"), F.expr("count(*) weight"))
-    nodes = stash(equal.withColumn("node", F.monotonically_increasing_id()))
+    equal = lookup(worded, loners, ["doc_id"], "anti").groupBy("set_id")
+    nodes = equal.agg(F.min("rank").alias("first"), F.count("*").alias("weight"))
+    return stash(nodes.withColumn("node", F.monotonically_increasing_id()))
+
 
+def _sets(docs: DataFrame, rows: DataFrame, nodes: Written, width: int) -> DataFrame:
+    """The shingles of each node, from the text of its first row."""
     wanted = nodes.reshape(nodes.frame.select("first.row_key", "node", "weight"))
     texts = lookup(docs.select(row_key(), "text"), wanted, ["row_key"], keys_like=rows).distinct()
     hashes = slab_column(lambda slab: lists_of(*_shingle_sets(slab, width)), "array<long>", "text")
-    sets = stash(texts.select("node", "weight", hashes.alias("shingles"))).frame
-    answers = _link(sets, threshold, family_shingles, count)
+    return stash(texts.select("node", "weight", hashes.alias("shingles"))).frame
+
 
+def _verdicts(rows: DataFrame, nodes: Written, answers: DataFrame) -> DataFrame:
+    """Hand each node's links and the first row of its component back to the rows."""
     links = answers.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = nodes.frame.join(_components(answers), "node", "left").join(links, "node", "left")
+    linked = nodes.frame.join(components_of(answers), "node", "left").join(links, "node", "left")
     linked = stash(linked.withColumn("component", F.coalesce("component", "node"))).frame
     heads = stash(linked.groupBy("component").agg(F.min("first").alias("head")))
     by_set = lookup(linked, heads, ["component"]).selectExpr(
@@ -274,7 +127,14 @@ def jaccard_components(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and a shingle at least one word")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    joined = partial(_join, ids_and_texts(docs), shingle_words, exact, family_shingles, count_links)
+    docs = ids_and_texts(docs)
+
+    def joined() -> DataFrame:
+        rows = _summarised(docs, shingle_words)
+        nodes = _nodes(rows, stash(_loners(docs, rows, shingle_words, exact)))
+        sets = _sets(docs, rows, nodes, shingle_words)
+        return _verdicts(rows, nodes, link_sets(sets, exact, family_shingles, count_links))
+
     components = settled(docs.sparkSession, joined).frame
     return components if count_links else components.drop("n_links")
 

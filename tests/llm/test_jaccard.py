@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from lobbycard.llm import jaccard
+from lobbycard.llm import set_join
 from lobbycard.llm.jaccard import jaccard_components
 from lobbycard.llm.set_relations import InvertedLists, incremental_overlaps
 from tests.llm.corpora import (
@@ -78,13 +78,13 @@ def test_the_join_equals_comparing_all_pairs(request, session, width, threshold,
 
 
 def test_a_crowd_is_connected_without_pairing_all_its_families(spark, monkeypatch):
-    tiles, answer = [], jaccard._answers
+    tiles, answer = [], set_join._answers
 
     def counting(sets, placed, pairs, threshold):
         tiles.append(pairs.rows)
         return answer(sets, placed, pairs, threshold)
 
-    monkeypatch.setattr(jaccard, "_answers", counting)
+    monkeypatch.setattr(set_join, "_answers", counting)
     # About 150 families of four, and a few texts that are edited too much to belong for certain.
     texts = [edited(prose("hot", 150), seed, 1 if seed % 100 else 4) for seed in range(600)]
     rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
