@@ -169,9 +169,9 @@ class Store:
             after[name] = {"schema": schema, "folders": kept + ([rows.path] if rows.rows else [])}
         self._advance(after, {**self._state["marks"], **(marks or {})})
 
-    def lacking(self, name: str, rows: DataFrame) -> DataFrame:
-        """Those of the rows, repeats counted, that a table does not hold yet."""
-        return rows.exceptAll(self.read(name)) if self.paths(name) else rows
+    def lacking(self, name: str, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """Those of the rows, repeats counted, that a table, or that part of it, does not hold."""
+        return rows.exceptAll(self.read(name).where(among)) if self.paths(name) else rows
 
     @contextmanager
     def staged(self, name: str, rows: DataFrame) -> Iterator[Written]:
