@@ -27,17 +27,24 @@ _COMPARISON = (
 )
 
 
+def _reduced(values: np.ndarray, modulus: int) -> np.ndarray:
+    """The remainders, in place. NumPy divides by a constant much faster than it takes them."""
+    values -= values // modulus * modulus
+    return values
+
+
 class PowerTable:
     """Powers of the bases, extended by doubling as a task meets longer slabs."""
 
     def __init__(self):
-        self._powers = np.ones_like(_BASES)
+        self._powers = np.ones_like(_BASES, np.int32)
 
     def first(self, count: int) -> np.ndarray:
         """The powers from 0 to ``count`` - 1, one row per modulus."""
         while self._powers.shape[1] < count:
             leap = self._powers[:, -1:] * _BASES % _MODULI
-            self._powers = np.hstack([self._powers, self._powers * leap % _MODULI])
+            further = (self._powers * leap % _MODULI).astype(np.int32)
+            self._powers = np.hstack([self._powers, further])
         return self._powers[:, :count]
 
 
@@ -49,12 +56,11 @@ class PrefixHashes:
         self.lengths = np.diff(bounds)
         self._origins = bounds[:-1]
         self._powers = table.first(self.lengths.max(initial=0) + 1)
-        terms = np.hstack([self._powers[:, :length] for length in (0, *self.lengths)])
-        terms *= codes + 1
-        for row, modulus in zip(terms, _MODULI.ravel().tolist()):
-            row -= row // modulus * modulus
-        self._sums = np.zeros((len(_MODULI), len(codes) + 1), np.int64)
-        np.cumsum(terms, axis=1, out=self._sums[:, 1:])
+        self._sums = np.zeros((len(_MODULI), len(codes) + 1), np.int32)
+        for sums, powers, modulus in zip(self._sums, self._powers, _MODULI.ravel().tolist()):
+            terms = np.concatenate([powers[:size] for size in (0, *self.lengths)], dtype=np.int64)
+            terms *= codes + 1
+            sums[1:] = _reduced(np.cumsum(_reduced(terms, modulus), out=terms), modulus)
 
     def _span(self, start: np.ndarray | int, length: np.ndarray) -> np.ndarray:
         """A span's hash, still multiplied by the base to the power of ``start``."""
