@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from lobbycard.llm.arrays import bounds_of, lists_of
 
 # Large slabs repeat more of their fragments.
-ENCODING_SLAB_BYTES = 12 << 20
+ENCODING_SLAB_BYTES = 8 << 20
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_NO_SPACE = ~np.isin(np.arange(256), _SPACE_LEADS)
@@ -31,7 +31,8 @@ def cut_fragments(texts: pa.Array) -> pa.ListArray:
     """The fragments of each text."""
     data, bounds = bytes_and_bounds(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == 0x20) & _IS_NO_SPACE[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces] = _IS_NO_SPACE[data[1:][spaces]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

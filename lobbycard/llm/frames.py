@@ -20,9 +20,10 @@ from lobbycard.session import using_settings
 # on the longest single document, but not on the size of batches or partitions.
 SLAB_BYTES = 1 << 19
 _BYTES_PER_ROW = 128
-_STEP_SETTINGS = {
+# For steps that end in a written table: their shuffle files can go at once.
+STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -135,12 +136,9 @@ def stash_bulky(rows: DataFrame) -> Measured:
 
 
 def settled(spark: SparkSession, compute: Callable[[], DataFrame]) -> Written:
-    """Run a job of many steps into the shared folder, and keep nothing but its result.
-
-    Every step ends in a written table, so its shuffle files can go as soon as it has ended.
-    """
+    """Run a job of many steps into the shared folder, and keep nothing but its result."""
     target = scratch_folder(spark, "result").path
-    with scratch_step(spark), using_settings(spark, _STEP_SETTINGS):
+    with scratch_step(spark), using_settings(spark, STEP_SETTINGS):
         return write_measured(compute(), target)
 
 

@@ -25,7 +25,9 @@ from lobbycard.llm.fragments import (
     glued,
 )
 from lobbycard.llm.frames import (
+    STEP_SETTINGS,
     ids_and_texts,
+    literal_array,
     shuffle_partitions,
     slab_column,
     unwrapped,
@@ -35,6 +37,7 @@ from lobbycard.llm.vocabularies import SPLIT_PATTERN
 from lobbycard.operators.measured import stash
 from lobbycard.operators.rows import literal_table
 from lobbycard.schemas import LONG, schema_of
+from lobbycard.session import using_settings
 
 _PLACES = schema_of(
     planned=LONG, first=LONG, stop=LONG, first_sequence=LONG, times=LONG, first_offset=LONG
@@ -114,15 +117,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rows are each placed, and no rows give no rows. A null length, or one that is not from 1 to
     ``capacity``, is a ValueError.
     """
-    # Each length is numbered in many lanes, as a third of all pieces may be full ones.
-    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), 4 * shuffle_partitions(pieces))
-    laned = stash(wrapped(pieces, F.col("length").cast("long"), lane.alias("lane"))).frame
-    lanes = stash(laned.groupBy("length", "lane").count()).frame
+    ticket = F.hash(F.monotonically_increasing_id()).alias("ticket")
+    with using_settings(pieces.sparkSession, STEP_SETTINGS):
+        stored = stash(wrapped(pieces, F.col("length").cast("long"), ticket))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(lanes.groupBy(fitting).sum("count").collect())
+    counts = Counter(dict(stored.frame.groupBy(fitting).count().collect()))
     if None in counts:
         raise ValueError(f"{counts[None]} piece(s) have no length from 1 to {capacity}")
 
+    # A common length is numbered in several lanes, as a third of all pieces may be full ones.
+    lane_rows = stored.rows // (2 * shuffle_partitions(pieces)) + 1
+    lane_counts = literal_array([counts[n] // lane_rows + 1 for n in range(capacity + 1)], "int")
+    lane = F.pmod("ticket", F.get(lane_counts, F.col("length").cast("int")))
+    laned = stored.frame.withColumn("lane", lane)
+    lanes = laned.groupBy("length", "lane").count()
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     shifts = lanes.select("length", "lane", (through_lane - F.col("count")).alias("shift"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("length")) - 1
