@@ -1,7 +1,7 @@
 """What the corpus operators share on the Spark side."""
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobbycard.files import scratch_folder, scratch_step
-from lobbycard.llm.arrays import bounds_of, run_starts
+from lobbycard.llm.arrays import bounds_of, list_lengths, run_starts
 from lobbycard.operators.joins import lookup
 from lobbycard.operators.measured import Measured, Written, stash, write_measured
 from lobbycard.session import using_settings
@@ -27,16 +27,23 @@ STEP_SETTINGS = {
 }
 
 
-def _slabs(batch: pa.RecordBatch, slab_bytes: int) -> Iterator[list[pa.Array]]:
+def _row_sizes(batch: pa.RecordBatch) -> np.ndarray:
     sizes = np.full(batch.num_rows, _BYTES_PER_ROW)
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
-            sizes += pc.list_value_length(column).fill_null(0).to_numpy()
-    firsts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // slab_bytes))
-    for start, stop in pairwise([*firsts, batch.num_rows]):
-        yield batch[start:stop].columns
+            sizes += list_lengths(column)
+    return sizes
+
+
+def _slabs(batches: Iterable[pa.RecordBatch], slab_bytes: int) -> Iterator[list[pa.Array]]:
+    for batch in batches:
+        firsts = np.flatnonzero(run_starts(bounds_of(_row_sizes(batch))[:-1] // slab_bytes))
+        for start, stop in pairwise([*firsts, batch.num_rows]):
+            yield batch[start:stop].columns
+    # The worker process outlives the task, and would otherwise stay at its peak size.
+    pa.default_memory_pool().release_unused()
 
 
 def slab_column(
@@ -45,22 +52,21 @@ def slab_column(
     """A column of type ``kind`` that ``compute`` derives from slabs of the input columns."""
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for slab in _slabs(pa.RecordBatch.from_struct_array(batch), slab_bytes):
-                yield compute(*slab)
+        for slab in _slabs(map(pa.RecordBatch.from_struct_array, batches), slab_bytes):
+            yield compute(*slab)
 
     columns = (F.col(given) if isinstance(given, str) else given for given in inputs)
     packed = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
-    return F.arrow_udf(computed, kind)(packed)
+    # Otherwise Spark would push a filter on the result below it, and so compute it twice.
+    return F.arrow_udf(computed, kind).asNondeterministic()(packed)
 
 
 def slab_rows(rows: DataFrame, compute: Callable[..., dict], schema: str) -> DataFrame:
     """The rows that ``compute`` returns, as named arrays, for each slab of the frame's columns."""
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in _slabs(batch, SLAB_BYTES):
-                yield pa.record_batch(compute(*slab))
+        for slab in _slabs(batches, SLAB_BYTES):
+            yield pa.record_batch(compute(*slab))
 
     return rows.mapInArrow(computed, schema)
 
