@@ -255,7 +255,8 @@ def test_a_refused_batch_loads_once_it_is_corrected(spark, tmp_path, job):
 def test_backfill_reads_a_staged_row_equally_often_in_any_backlog(spark, tmp_path):
     def reads_per_row(days):
         feed = [sale(number, 1 + number % days) for number in range(20)]
-        folder = write_folder(tmp_path / str(days), staged_sales=feed, film_sales=[sale(-1)])
+        # The feed reaches the stored row, or else the first day would be spared its comparisons.
+        folder = write_folder(tmp_path / str(days), staged_sales=feed, film_sales=[sale(0)])
         with counting_scans(spark, tmp_path / f"log{days}") as scanned:
             batches.backfill_staged_batches(spark, folder)
         return (rows_scanned(scanned, "staged_sales") + rows_scanned(scanned, "/backlog-")) / 20
