@@ -1,4 +1,5 @@
 import os
+import signal
 
 import pytest
 
@@ -54,3 +55,12 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(autouse=True)
+def time_limit():
+    """A test that hangs fails with its traceback, and does not hold up the others."""
+    signal.signal(signal.SIGALRM, lambda *_: pytest.fail("no result after four minutes"))
+    signal.alarm(240)
+    yield
+    signal.alarm(0)
