@@ -264,6 +264,19 @@ def test_backfill_reads_a_staged_row_equally_often_in_any_backlog(spark, tmp_pat
     assert 0 < reads_per_row(4) <= reads_per_row(2)
 
 
+def test_backfill_reads_the_bulk_of_the_warehouse_equally_often_in_any_backlog(spark, tmp_path):
+    stored = list(map(sale, range(1000)))
+
+    def passes(days):
+        feed = [sale(day, day, source_timestamp=date(2024, 2, 2)) for day in range(1, days + 1)]
+        folder = write_folder(tmp_path / str(days), staged_sales=feed, film_sales=stored)
+        with counting_scans(spark, tmp_path / f"log{days}") as scanned:
+            batches.backfill_staged_batches(spark, folder)
+        return scanned.total() // len(stored)
+
+    assert 0 < passes(4) <= passes(2)
+
+
 def test_summary_takes_a_merge_only_once(spark, awkward_dir, tmp_path):
     first = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
     second = merges.refresh_film_summary(spark, awkward_dir, str(tmp_path))
