@@ -34,7 +34,7 @@ def read_database_sales(
 ) -> DataFrame:
     """``read_sales`` from a database. Every action on the frame queries the database again."""
     schema = StructType([SALES_SCHEMA[name] for name in EXTRACT_COLUMNS if name != "sale_date"])
-    sales = source.read(spark, table, schema.add(date_column, DAY), date_column, "cust_id")
+    sales = source.read(spark, table, schema.add(date_column, DAY), date_column, "cust_id", "price")
     return _versioned(sales.withColumnRenamed(date_column, "sale_date"))
 
 
@@ -58,4 +58,4 @@ def stage_extract_in_database(
     sales = read_database_sales(spark, source, sales_table)
     extract = sales.groupBy(sales.columns).agg(F.count("*").alias("copies"))
     target.replace(staging_table, extract)
-    return target.read(spark, staging_table, extract.schema, "source_timestamp", "cust_id")
+    return target.read(spark, staging_table, extract.schema, "source_timestamp", "cust_id", "price")

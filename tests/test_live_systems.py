@@ -105,6 +105,19 @@ def test_rows_doubled_by_a_retried_task_are_written_anew(spark, monkeypatch):
     assert_same_rows(spark.read.jdbc(database.url, "numbers"), spark.range(5))
 
 
+@pytest.mark.parametrize("customer", [None, -7])
+def test_a_day_of_guests_or_of_one_customer_uses_all_connections(spark, small_dir, customer):
+    sales = read_table(spark, small_dir, "poster_sales").withColumns(
+        {"cust_id": F.lit(customer).cast("long"), "sale_date": F.lit(date(2024, 1, 10))}
+    )
+    database = embedded_database(spark)
+    database.replace("sales", sales)
+    parts = read_database_sales(spark, database, "sales").groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in parts.collect()]
+    assert len(sizes) == database.connections
+    assert sum(sizes) == sales.count() and max(sizes) < sum(sizes) / 4
+
+
 def test_a_crowded_day_is_cut_again():
     counts = {date(2024, 1, day): 10 for day in range(1, 21)} | {date(2024, 1, 10): 200}
     predicates = balanced_predicates(counts, "day", "id", parts=8)
