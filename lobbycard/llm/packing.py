@@ -39,6 +39,9 @@ from lobbycard.operators.rows import literal_table
 from lobbycard.schemas import LONG, schema_of
 from lobbycard.session import using_settings
 
+# The same matches, but a run of white space is taken in strides. Noting a way back for each of a
+# million characters would overflow the stack of tiktoken's regular expressions.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?>\s{1,1000}(?!\S))+")
 _PLACES = schema_of(
     planned=LONG, first=LONG, stop=LONG, first_sequence=LONG, times=LONG, first_offset=LONG
 )
@@ -56,7 +59,7 @@ class _PieceCutter:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
@@ -115,9 +118,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequence ids and offsets are gapless from 0, and columns of those names are replaced. Repeated
     rows are each placed, and no rows give no rows. A null length, or one that is not from 1 to
-    ``capacity``, is a ValueError.
+    ``capacity``, is a ValueError. Each piece is stored with a unique ticket that decides its place,
+    so a task that is run again after the loss of an executor places it as before.
     """
-    ticket = F.hash(F.monotonically_increasing_id()).alias("ticket")
+    ticket = F.monotonically_increasing_id().alias("ticket")
     with using_settings(pieces.sparkSession, STEP_SETTINGS):
         stored = stash(wrapped(pieces, F.col("length").cast("long"), ticket))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -128,12 +132,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # A common length is numbered in several lanes, as a third of all pieces may be full ones.
     lane_rows = stored.rows // (2 * shuffle_partitions(pieces)) + 1
     lane_counts = literal_array([counts[n] // lane_rows + 1 for n in range(capacity + 1)], "int")
-    lane = F.pmod("ticket", F.get(lane_counts, F.col("length").cast("int")))
+    lane = F.pmod(F.hash("ticket"), F.get(lane_counts, F.col("length").cast("int")))
     laned = stored.frame.withColumn("lane", lane)
     lanes = laned.groupBy("length", "lane").count()
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     shifts = lanes.select("length", "lane", (through_lane - F.col("count")).alias("shift"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("length")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket")) - 1
     numbered = laned.withColumn("number", in_lane).join(shifts, ["length", "lane"])
     numbered = numbered.withColumn("number", F.col("number") + F.col("shift"))
 

@@ -12,6 +12,7 @@ from lobbycard.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lobbycard.llm.queries import PACKING_VOCABULARY
 from lobbycard.llm.tables import vocabulary_path
 from lobbycard.llm.vocabularies import read_tokenizer_json
+from lobbycard.session import using_settings
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -90,6 +91,21 @@ def test_sequences_hold_exactly_the_ids_of_the_tokenizer(shuffling_spark):
     assert len(sequences) <= sum(len(piece[-1]) for piece in expected) // 64 + 2
 
 
+def test_a_very_long_run_of_white_space_is_tokenised(spark):
+    path, text = vocabulary_path(PACKING_VOCABULARY), "a" + "\n" * 1_100_000 + "b"
+    pieces = cut_pieces(documents(spark, [(1, text)]), read_tokenizer_json(path), 1024, 2)
+    ids = np.frombuffer(b"".join(row.ids for row in sorted(pieces.collect())), "<u4")
+    assert np.array_equal(ids, [*Tokenizer.from_file(path).encode(text).ids, 2])
+
+
+def test_a_piece_gets_the_same_place_in_whatever_order_a_retry_meets_the_rows(spark):
+    pieces = spark.range(0, 3000, 1, 8).where("id % 375 < id / 8").selectExpr("id", "3 AS length")
+    packed = pack_pieces(pieces, 8)
+    places = packed.select("*").collect()
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        assert_same_rows(packed.select("*"), places)
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 piece"):
