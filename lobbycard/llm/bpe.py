@@ -6,22 +6,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lobbycard.llm.arrays import bounds_of, list_lengths, lists_of
 from lobbycard.llm.fragments import (
     ENCODING_SLAB_BYTES,
-    by_fragment,
     bytes_and_bounds,
     cut_fragments,
     encode_once,
-    glued,
 )
 from lobbycard.llm.frames import slab_column
+from lobbycard.llm.pre_tokens import PreTokenizer
 from lobbycard.llm.rank_queue import NO_RANK, SymbolChain
-from lobbycard.llm.vocabularies import SPLIT_PATTERN
 
 # Above every id, and irregular so that the keys of pairs spread well in a hash table.
 _PAIR_STRIDE = 2654435761
@@ -45,6 +42,7 @@ class BytePairCodec:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
+        self._splitter = PreTokenizer()
         self._pairs = pd.Index(merges, np.int64)
         self._merged_ids = np.array([*merges.values(), NO_RANK], np.int32)
 
@@ -69,10 +67,7 @@ class BytePairCodec:
         return pc.if_else(ids.is_valid(), spelled, None)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = pa.concat_arrays([pa.array(split(run), pa.binary()) for run in glued(fragments)])
-        pre_tokens = by_fragment(matches, pc.binary_length(matches), fragments)
-        return encode_once(pre_tokens, self._encode_pre_tokens)
+        return encode_once(self._splitter.split(fragments), self._encode_pre_tokens)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         data, bounds = bytes_and_bounds(pre_tokens)
