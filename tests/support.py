@@ -138,6 +138,13 @@ def rows_scanned(scanned, folder):
     return sum(rows for location, rows in scanned.items() if folder in location)
 
 
+def rows_shuffled(log_dir):
+    """The rows that a finished ``counting_scans`` block wrote to shuffles."""
+    logged = map(json.loads, (log_dir / "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in logged if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def page_url(number, series=1):
     return f"{SITE}/series/{series}/ships/?page={number}"
 

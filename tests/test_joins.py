@@ -60,6 +60,19 @@ def test_the_sieve_passes_every_match_and_little_else(shuffling_spark):
     assert candidates.count() < 6500
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "full", "anti"])
+def test_a_sieved_lookup_of_the_greatest_facts_equals_the_plain_join(either_spark, how):
+    facts = either_spark.range(3000).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 101, 7)) AS key",
+        "if(id % 4 = 0, null, id % 5) AS buyer",
+        "id AS version",
+    )
+    side = either_spark.range(80).selectExpr("id % 40 * 3 AS key", "id AS label")
+    joined = lookup(facts, measure(side), ["key"], how, sieved=True, one_per=["key", "buyer"])
+    greatest = facts.groupBy("key", "buyer").agg(F.max("version").alias("version"))
+    assert_same_rows(joined, greatest.join(side, "key", how))
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     session = session_with(spark, {BROADCAST_SETTING: "5000"})
     facts = session.range(10)

@@ -19,12 +19,14 @@ from lobbycard.sources.store import Store
 from lobbycard.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
+    counting_scans,
     film,
     film_url,
     page,
     page_url,
     response,
     rows_of,
+    rows_shuffled,
     ship,
     write_folder,
 )
@@ -191,6 +193,25 @@ def test_unmatched_sales_are_rejected_or_refuse_the_load(spark, shop, root):
     assert reasons == [(None, "no_poster"), ("Idle", "no_film"), ("m" * 30, "not_a_ship")]
 
 
+def test_a_load_without_broadcasts_shuffles_each_row_once(shuffling_spark, shop, root, tmp_path):
+    names = [f"Heron {number}" for number in range(40)]
+    pages = [page(1, None, ship("Idle"), *(ship(name, 0, 1, 2) for name in names))]
+    bought = [{"poster_content": names[number % 40], "cust_id": number} for number in range(2000)]
+    sales = [{**SALE, **purchase} for purchase in bought]
+    sales += [{**SALE, "poster_content": name} for name in (None, "Idle", "Moon")] * 2
+    before = [row for purchase in bought[:1000] for row in stored(**purchase)]
+    added = [{**row, "cust_id": row["cust_id"] + 1000, "load_date": TODAY} for row in before]
+    folder = shop(poster_sales=sales, ship_pages=pages, film_sales=before)
+    with counting_scans(shuffling_spark, tmp_path / "log"):
+        warehouse = loads.load_enriched_sales(shuffling_spark, folder, root, TODAY, True)
+    assert_holds(warehouse, before + added)
+    reasons = Store(shuffling_spark, root).read(REJECTS).select("poster_content", "reason")
+    assert rows_of(reasons) == [(None, "no_poster"), ("Idle", "no_film"), ("Moon", "not_a_ship")]
+    # Each staged key may also add one word to the shuffle that builds the sieve.
+    staged = len(before + added)
+    assert 0 < rows_shuffled(tmp_path / "log") < len(sales) + len(before) + 2 * staged
+
+
 def test_dimension_with_a_repeated_title_is_not_published(spark, shop, root):
     before = stored()[:1] * 2
     with pytest.raises(LoadRefused) as refusal:
