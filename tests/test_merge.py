@@ -37,6 +37,7 @@ from tests.support import (
     read_dicts,
     rows_of,
     rows_scanned,
+    rows_shuffled,
     run_sql,
     write_folder,
     write_part,
@@ -225,6 +226,19 @@ def test_a_merge_writes_only_what_changed(spark, tmp_path, staged, kept_files, w
     assert warehouse.count() == 10 * kept_files + written_rows
 
 
+def test_a_merge_without_broadcasts_shuffles_few_unchanged_rows(shuffling_spark, tmp_path):
+    stored = [*map(sale, range(5000)), sale(1, film_name="Fog", date_filmed=date(1990, 1, 1))]
+    newer = {"source_timestamp": date(2024, 2, 2)}
+    feed = [sale(1, **newer), sale(1, film_name="Fog", release_date="1991-07-22"), sale(-1)]
+    folder = write_folder(tmp_path / "data", files=2, film_sales=stored, staged_sales=feed)
+    with counting_scans(shuffling_spark, tmp_path / "log"):
+        warehouse = merges.merge_warehouse(shuffling_spark, folder, str(tmp_path / "store"))
+    assert_same_rows(warehouse, run_sql(folder, MERGED_WAREHOUSE_SQL))
+    assert 0 < rows_shuffled(tmp_path / "log") < len(stored) / 10
+    on_disk = {file.as_posix() for file in (tmp_path / "store").rglob("*.parquet")}
+    assert on_disk <= {file.removeprefix("file://") for file in warehouse.inputFiles()}
+
+
 def test_changed_rows_show_every_overwritten_value(spark, tmp_path):
     old = sale(1, price=Decimal(1), sales_rep="ann", promo_code="tv")
     new = sale(1, price=Decimal(2), sales_rep="bo", source_timestamp=date(2023, 1, 1))
